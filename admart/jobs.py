@@ -10,11 +10,13 @@ returned rows are exactly what was stored.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from admart.model import DAY
-from admart.plans import detail, loyalty, marts
-from admart.runtime import table_path
+from admart.plans import approx, backfill, detail, identity, landing, late, loyalty, marts, quality, reports
+from admart.runtime import shared_dir, table_path
 from admart.sources import read_partitions, read_table, write_partitions
+from admart.sources.tables import read_table as _read
 
 
 def sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,4 +113,288 @@ def user_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(df, spark, data_dir, "user_tiers")
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in ("DataFrame", "SparkSession", "DAY")]
+
+# Reports --------------------------------------------------------------------
+
+
+def _cd(spark: SparkSession, data_dir: str) -> DataFrame:
+    return detail.customer_detail(sessions(spark, data_dir))
+
+
+def code_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per funnel stage code with the stage's name and description."""
+    return reports.code_labels(sessions(spark, data_dir), _read(spark, data_dir, "release_stages"))
+
+
+def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten-row preview of the channel customer table in key order."""
+    return reports.preview_rows(marts.customers_by_channel(sessions(spark, data_dir)))
+
+
+def session_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.session_spans(sessions(spark, data_dir))
+
+
+def midnight_crossing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.midnight_crossing_sessions(sessions(spark, data_dir))
+
+
+def late_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.late_row_report(sessions(spark, data_dir))
+
+
+def session_funnel_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.session_funnel_by_channel(sessions(spark, data_dir))
+
+
+def funnel_conversion_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.funnel_conversion_by_channel(sessions(spark, data_dir))
+
+
+def click_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = sessions(spark, data_dir)
+    return reports.click_rate_by_segment(s, detail.customer_detail(s))
+
+
+def creative_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.creative_performance(sessions(spark, data_dir))
+
+
+def ad_reach_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.ad_reach_frequency(sessions(spark, data_dir))
+
+
+def channel_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.channel_daily_kpis(sessions(spark, data_dir))
+
+
+def exposure_frequency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.exposure_frequency_histogram(sessions(spark, data_dir))
+
+
+def top_channels_by_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_channels_by_reach(sessions(spark, data_dir))
+
+
+def top_areas_by_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_areas_by_customers(_cd(spark, data_dir))
+
+
+def hot_device_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.hot_device_report(sessions(spark, data_dir))
+
+
+def geo_grid_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.geo_grid_customers(_cd(spark, data_dir))
+
+
+def model_mix_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.model_mix_by_channel(_cd(spark, data_dir))
+
+
+def source_share_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.source_share_change(_cd(spark, data_dir))
+
+
+def rolling_reach_7d(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.rolling_reach_7d(sessions(spark, data_dir))
+
+
+def new_customer_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.new_customer_devices(sessions(spark, data_dir))
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.customer_retention(sessions(spark, data_dir))
+
+
+# Quality ----------------------------------------------------------------------
+
+def idcard_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.idcard_quality_report(_cd(spark, data_dir))
+
+
+def payload_keys_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.payload_keys_inventory(sessions(spark, data_dir))
+
+
+def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer rows with unreadable payloads; stored by day."""
+    df = quality.payload_quarantine(sessions(spark, data_dir))
+    return store(df, spark, data_dir, "payload_quarantine")
+
+
+def action_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Action rows with a malformed user id or action code; stored by day."""
+    df = quality.action_log_quarantine(actions(spark, data_dir))
+    cols = df.columns
+    stored_df = store(df.select(*[c for c in cols if c != DAY], DAY), spark, data_dir, "action_log_quarantine")
+    return stored_df.select(*cols)
+
+
+def dedup_session_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dedup_session_log(sessions(spark, data_dir))
+
+
+def device_multi_idcard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.device_multi_idcard(_cd(spark, data_dir))
+
+
+def session_log_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.session_log_validation(sessions(spark, data_dir))
+
+
+# Loyalty reports ------------------------------------------------------------
+
+def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loyalty.user_scores(loyalty.user_action_counts(actions(spark, data_dir)))
+
+
+def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loyalty.daily_active_users(actions(spark, data_dir))
+
+
+def action_mix_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loyalty.action_mix_by_day(actions(spark, data_dir))
+
+
+def tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loyalty.tier_distribution(loyalty.user_tiers(_scores(spark, data_dir)))
+
+
+def cumulative_user_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loyalty.cumulative_user_scores(_scores(spark, data_dir))
+
+
+def user_tier_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current tier per user, upserted from the daily tiers into a table keyed by user.
+
+    An existing current-tier table is merged with the daily tiers (the later
+    day wins), so re-applying days changes nothing.
+    """
+    scores = _scores(spark, data_dir)
+    daily = scores.where(F.col("user").isNotNull()).select("user", loyalty.tier_of("score").alias("ulevel"), "score", DAY)
+    path = table_path(spark, data_dir, "user_tier_current")
+    if _exists(spark, path):
+        current = spark.read.parquet(path)
+        merged = loyalty.upsert_current_tiers(current, daily).checkpoint()
+    else:
+        merged = loyalty.user_tier_current(daily)
+    merged.write.mode("overwrite").parquet(path)
+    return spark.read.schema(merged.schema).parquet(path)
+
+
+def user_tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loyalty.user_tier_history(loyalty.user_tiers(_scores(spark, data_dir)))
+
+
+def user_tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loyalty.user_tier_transitions(loyalty.user_tiers(_scores(spark, data_dir)))
+
+
+def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_score_quantiles(_scores(spark, data_dir))
+
+
+# Approximate marts and sampling ----------------------------------------------
+
+def approx_customers_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_customers_by_channel(sessions(spark, data_dir))
+
+
+def approx_customer_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_customer_cube(_cd(spark, data_dir))
+
+
+def approx_heavy_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_heavy_devices(sessions(spark, data_dir))
+
+
+def approx_rolling_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_rolling_reach(sessions(spark, data_dir))
+
+
+def sample_sessions_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.sample_sessions(sessions(spark, data_dir))
+
+
+# Identity graph ---------------------------------------------------------------
+
+def device_identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    shared_dir(spark)
+    return identity.device_components(_cd(spark, data_dir))
+
+
+def persons_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    shared_dir(spark)
+    cd = _cd(spark, data_dir)
+    return identity.persons_by_channel(cd, identity.device_components(cd)).select(
+        DAY, "sources", "channels", "device_type", "devices", "persons"
+    )
+
+
+# Loading ----------------------------------------------------------------------
+
+def load_action_log_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse landing lines into typed action rows (stored by day) and quarantine bad lines."""
+    lines = _read(spark, data_dir, "action_log_lines")
+    store(landing.quarantined_lines(lines), spark, data_dir, "action_log_lines_quarantine")
+    return store(landing.typed_actions(lines), spark, data_dir, "action_log_typed")
+
+
+def late_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return late.late_batch_summary(sessions(spark, data_dir), _read(spark, data_dir, "release_session_late"))
+
+
+def apply_late_session_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the late batch into the warehouse copy of the log and refresh the affected days.
+
+    The first run copies the input log into the warehouse; each run then
+    rewrites only the days that gain rows and rebuilds the seven release
+    tables for those days.
+    """
+    path = table_path(spark, data_dir, "release_session_log")
+    log_df = sessions(spark, data_dir)
+    if not _exists(spark, path):
+        write_partitions(log_df, path, rebalance=False)
+    current = read_partitions(spark, path, log_df.schema)
+    batch = _read(spark, data_dir, "release_session_late")
+    shared_dir(spark)
+    added = late.new_late_rows(current, batch).checkpoint()
+    days = [r[DAY] for r in added.select(DAY).distinct().collect()]
+    if days:
+        affected = current.where(F.col(DAY).isin(days)).unionByName(added).checkpoint()
+        write_partitions(affected, path, rebalance=False)
+        refreshed = read_partitions(spark, path, log_df.schema).where(F.col(DAY).isin(days))
+        backfill.refresh_release_days(spark, refreshed, days, lambda name: table_path(spark, data_dir, name))
+    return read_partitions(spark, path, log_df.schema)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+
+
+# Backfills ---------------------------------------------------------------------
+
+def _whole_range(df: DataFrame) -> tuple[str, str]:
+    row = df.agg(F.min(DAY).alias("b"), F.date_format(F.date_add(F.to_date(F.max(DAY)), 1), "yyyy-MM-dd").alias("e")).first()
+    return row["b"], row["e"]
+
+
+def backfill_release_marts(spark: SparkSession, data_dir: str, begin: str | None = None, end: str | None = None) -> DataFrame:
+    """Build the seven release tables for [begin, end); by default every day of the log."""
+    s = sessions(spark, data_dir)
+    if begin is None or end is None:
+        begin, end = _whole_range(s)
+    return backfill.backfill_release_marts(spark, s, begin, end, lambda name: table_path(spark, data_dir, name))
+
+
+def backfill_user_tiers(spark: SparkSession, data_dir: str, begin: str | None = None, end: str | None = None) -> DataFrame:
+    """Build action counts, scores and tiers for [begin, end); by default every day of the log."""
+    a = actions(spark, data_dir)
+    if begin is None or end is None:
+        begin, end = _whole_range(a)
+    return backfill.backfill_user_tiers(spark, a, begin, end, lambda name: table_path(spark, data_dir, name))
