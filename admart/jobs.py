@@ -17,6 +17,8 @@ from admart.plans import approx, backfill, detail, identity, landing, late, loya
 from admart.runtime import shared_dir, table_path
 from admart.sources import read_partitions, read_table, write_partitions
 from admart.sources.tables import read_table as _read
+from admart.streaming import streams
+from admart.streaming.sources import run_to_end
 
 
 def sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -398,3 +400,71 @@ def backfill_user_tiers(spark: SparkSession, data_dir: str, begin: str | None =
     if begin is None or end is None:
         begin, end = _whole_range(a)
     return backfill.backfill_user_tiers(spark, a, begin, end, lambda name: table_path(spark, data_dir, name))
+
+
+# Streaming ---------------------------------------------------------------------
+#
+# Each streaming job treats the input folder as a landing folder and the
+# table's file as the files that have arrived; it processes everything
+# available, stops, and returns its output as it then stands. Output and
+# checkpoint sit at stable paths in the warehouse, so running a job again
+# resumes from its checkpoint instead of starting over.
+
+SESSION_FILES = "release_session_log.parquet"
+ACTION_FILES = "user_action_log.parquet"
+ACTION_LINE_FILES = "action_log_lines.parquet"
+
+
+def _stream_paths(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    return table_path(spark, data_dir, name), table_path(spark, data_dir, f"_checkpoints/{name}")
+
+
+def stream_exposure_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exposure rows appended by a restartable stream over the session log."""
+    out, ckpt = _stream_paths(spark, data_dir, "stream_exposure_detail")
+    run_to_end(streams.start_exposure_detail(spark, data_dir, out, ckpt, SESSION_FILES))
+    return streams.current_exposure_detail(spark, out)
+
+
+def stream_customers_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channel customer counts kept current by a stream over the session log."""
+    out, ckpt = _stream_paths(spark, data_dir, "stream_customers_by_channel")
+    run_to_end(streams.start_customer_counts(spark, data_dir, out, ckpt, SESSION_FILES))
+    return streams.current_customer_counts(spark, out)
+
+
+def stream_hourly_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exposures and distinct devices per event hour and channel key, kept current by a stream."""
+    out, ckpt = _stream_paths(spark, data_dir, "stream_hourly_exposures")
+    run_to_end(streams.start_hourly_exposures(spark, data_dir, out, ckpt, SESSION_FILES))
+    return streams.current_hourly_exposures(spark, out)
+
+
+def stream_session_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session's funnel progress, kept current by a stream over the session log."""
+    out, ckpt = _stream_paths(spark, data_dir, "stream_session_state")
+    run_to_end(streams.start_session_state(spark, data_dir, out, ckpt, SESSION_FILES))
+    return streams.current_session_state(spark, out)
+
+
+def stream_dedup_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session log streamed onward with exact repeats removed."""
+    out, ckpt = _stream_paths(spark, data_dir, "stream_dedup_sessions")
+    run_to_end(streams.start_dedup_sessions(spark, data_dir, out, ckpt, SESSION_FILES))
+    return streams.current_dedup_sessions(spark, out)
+
+
+def stream_user_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily user scores kept current by a stream over the action log."""
+    out, ckpt = _stream_paths(spark, data_dir, "stream_user_scores")
+    run_to_end(streams.start_user_scores(spark, data_dir, out, ckpt, ACTION_FILES))
+    return streams.current_user_scores(spark, out)
+
+
+def stream_action_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing lines loaded continuously into typed rows; malformed lines go to a quarantine."""
+    out, ckpt = _stream_paths(spark, data_dir, "stream_action_log_typed")
+    quarantine = table_path(spark, data_dir, "stream_action_log_quarantine")
+    for q in streams.start_action_log_load(spark, data_dir, out, quarantine, ckpt, ACTION_LINE_FILES):
+        run_to_end(q)
+    return streams.current_typed_actions(spark, out)
