@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admart.model import DAY
-from admart.plans import approx, backfill, detail, identity, landing, late, loyalty, marts, quality, reports
+from admart.plans import approx, attribution, backfill, detail, identity, landing, late, loyalty, marts, quality, reports
 from admart.runtime import shared_dir, table_path
 from admart.sources import read_partitions, read_table, write_partitions
 from admart.sources.tables import read_table as _read
@@ -468,3 +468,10 @@ def stream_action_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
     for q in streams.start_action_log_load(spark, data_dir, out, quarantine, ckpt, ACTION_LINE_FILES):
         run_to_end(q)
     return streams.current_typed_actions(spark, out)
+
+
+# Attribution ---------------------------------------------------------------------
+
+def registration_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registrations credited to the source and channel of the device's first exposure in the prior week."""
+    return attribution.registration_attribution(sessions(spark, data_dir))
