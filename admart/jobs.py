@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admart.model import DAY
-from admart.plans import approx, attribution, backfill, detail, identity, landing, late, loyalty, marts, quality, reports
+from admart.plans import approx, attribution, backfill, detail, identity, landing, late, loyalty, marts, models, quality, reports
 from admart.runtime import shared_dir, table_path
 from admart.sources import read_partitions, read_table, write_partitions
 from admart.sources.tables import read_table as _read
@@ -475,3 +475,32 @@ def stream_action_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def registration_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registrations credited to the source and channel of the device's first exposure in the prior week."""
     return attribution.registration_attribution(sessions(spark, data_dir))
+
+
+# Predictive jobs -------------------------------------------------------------------
+
+def click_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click probability of the last week's exposed target sessions, learned from earlier days."""
+    return models.click_propensity(sessions(spark, data_dir))
+
+
+def tier_upgrade_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each user's next active day earns a higher tier, for the last week's user-days."""
+    a = actions(spark, data_dir)
+    counts = loyalty.user_action_counts(a)
+    return models.tier_upgrades(counts, loyalty.user_scores(counts))
+
+
+def invalid_traffic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invalid-traffic score of every device from its volume, id-card rotation and anomaly shares."""
+    return models.invalid_traffic_scores(sessions(spark, data_dir))
+
+
+def device_behavior_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Behaviour cluster of every device from funnel, channel and timing features."""
+    return models.device_behavior_clusters(sessions(spark, data_dir))
+
+
+def reach_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-day exposure reach per channel key from the trend of the previous week, beside the actual."""
+    return models.reach_forecast(sessions(spark, data_dir))
