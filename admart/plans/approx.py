@@ -23,13 +23,18 @@ def _estimate(sketch):
     return F.hll_sketch_estimate(sketch).cast("double")
 
 
+def _sketched(column: str):
+    """The value as sketch input: prefixed, because the sketch skips empty strings; null stays null."""
+    return F.concat(F.lit("#"), F.col(column))
+
+
 def approx_customers_by_channel(sessions: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Channel customer counts with the distinct devices estimated; row counts exact."""
     return (
         filter_stage(sessions, STAGE_TARGET)
         .groupBy(DAY, *CHANNEL_KEY)
         .agg(
-            F.hll_sketch_agg("device_num", lg_k).alias("sk"),
+            F.hll_sketch_agg(_sketched("device_num"), lg_k).alias("sk"),
             F.count("device_num").alias("total_count"),
         )
         .select(*CHANNEL_KEY, _estimate("sk").alias("user_count_est"), "total_count", DAY)
@@ -46,7 +51,7 @@ def approx_customer_cube(customer_detail: DataFrame, lg_k: int = HLL_LG_K) -> Da
     leaf = (
         segment_rows(customer_detail)
         .groupBy(DAY, *SEGMENT_KEY)
-        .agg(F.hll_sketch_agg("device_num", lg_k).alias("sk"), F.count("device_num").alias("n"))
+        .agg(F.hll_sketch_agg(_sketched("device_num"), lg_k).alias("sk"), F.count("device_num").alias("n"))
     )
     cube = cube_with_grouping_id(
         leaf,
@@ -104,7 +109,7 @@ def approx_rolling_reach(sessions: DataFrame, days: int = 7, lg_k: int = HLL_LG_
         filter_stage(sessions, STAGE_EXPOSURE)
         .where(F.col("device_num").isNotNull())
         .groupBy(DAY, *CHANNEL_KEY)
-        .agg(F.hll_sketch_agg("device_num", lg_k).alias("sk"))
+        .agg(F.hll_sketch_agg(_sketched("device_num"), lg_k).alias("sk"))
     )
     forward = daily.select(
         F.explode(F.sequence(F.to_date(F.col(DAY)), F.date_add(F.to_date(F.col(DAY)), days - 1))).alias("target_date"),
