@@ -13,6 +13,7 @@ from admart.functions.identity import (
     idcard_class,
     register_age_band,
 )
+from admart.functions.rows import row_digest
 from admart.functions.payload import is_json_object, payload_field, payload_fields, payload_state
 from admart.functions.scoring import action_weight, rounded_rate, tier_of
 
@@ -30,5 +31,6 @@ __all__ = [
     "payload_state",
     "register_age_band",
     "rounded_rate",
+    "row_digest",
     "tier_of",
 ]

@@ -77,8 +77,7 @@ def customer_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exposure_rate_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exposed devices per channel key and their ratio to customer devices; stored by day."""
-    s = sessions(spark, data_dir)
-    df = marts.exposure_rate_by_channel(s, marts.customers_by_channel(s))
+    df = marts.exposure_rate_by_channel_from_log(sessions(spark, data_dir))
     return store(df, spark, data_dir, "exposure_rate_by_channel")
 
 
@@ -287,7 +286,16 @@ def user_tier_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loyalty.user_tier_history(loyalty.user_tiers(_scores(spark, data_dir)))
+    """Tier periods per user, kept as a history table keyed by user and valid_from.
+
+    The history is rebuilt from every day's tiers and replaces the stored
+    table; rows are hash-partitioned by user and sorted by (user,
+    valid_from) within each file, so a user's periods sit together.
+    """
+    history = loyalty.user_tier_history(loyalty.user_tiers(_scores(spark, data_dir)))
+    path = table_path(spark, data_dir, "user_tier_history")
+    history.repartition("user").sortWithinPartitions("user", "valid_from").write.mode("overwrite").parquet(path)
+    return spark.read.schema(history.schema).parquet(path)
 
 
 def user_tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Reusable DataFrame operators: day selection, cubes, distinct counting, ranking."""
 
-from admart.operators.cube import cube_with_grouping_id, grouping_sets_all
+from admart.operators.cube import cube_with_grouping_id, exact_distinct_cube, grouping_sets_all
 from admart.operators.days import (
     calendar_days,
     day_range_bounds,
@@ -13,6 +13,7 @@ from admart.operators.rank import top_k_per_group
 __all__ = [
     "calendar_days",
     "cube_with_grouping_id",
+    "exact_distinct_cube",
     "day_range_bounds",
     "filter_day",
     "filter_day_range",

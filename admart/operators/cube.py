@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from admart.model import DAY
@@ -38,3 +38,46 @@ def cube_with_grouping_id(
     # grouping_id() counts the day as the top bit; it is never set, so mask it off.
     gid = (F.grouping_id(day, *columns).bitwiseAND(F.lit((1 << n) - 1))).cast("long").alias(gid_name)
     return df.groupingSets(sets, day, *columns).agg(*aggs, gid)
+
+
+def exact_distinct_cube(
+    per_item: DataFrame,
+    columns: list[str],
+    item: str,
+    weight: str | None = None,
+    distinct_name: str = "distinct_count",
+    weight_name: str = "weight",
+    day: str = DAY,
+    gid_name: str = "grouping_id",
+) -> DataFrame:
+    """Exact distinct count of ``item`` (and optionally a summed ``weight``) per day for every subset of ``columns``.
+
+    ``per_item`` holds one row per (day, columns..., item). Distinct counts are
+    not additive, but they are for an item found in only one full cell on a
+    day: it is counted exactly in the cells containing that cell. So items are
+    split by the number of full cells they occupy that day:
+
+    * items in one cell (almost all) are first counted per full cell, and those
+      counts are summed across the cube, so this side expands one row per full
+      cell, a number bounded by the dimensions rather than by the items;
+    * items in several cells (shared or rotating devices) keep their rows and
+      are counted distinctly in each cube cell.
+
+    Null items never count but keep their cells present (with count 0).
+    """
+    n_cells = F.count(F.lit(1)).over(Window.partitionBy(day, item))
+    known = per_item.where(F.col(item).isNotNull()).withColumn("_cells", n_cells)
+    w = F.col(weight) if weight else F.lit(0)
+    single = known.where(F.col("_cells") == 1).select(day, *columns, F.col(item), w.alias("_w"))
+    empty = per_item.where(F.col(item).isNull()).select(day, *columns, F.lit(None).cast("string").alias(item), w.alias("_w"))
+    leaf = (
+        single.unionByName(empty)
+        .groupBy(day, *columns)
+        .agg(F.count(item).alias("_single"), F.sum("_w").alias("_w"))
+        .select(day, *columns, F.lit(None).cast("string").alias(item), "_single", "_w")
+    )
+    shared = known.where(F.col("_cells") > 1).select(day, *columns, item, F.lit(0).cast("long").alias("_single"), w.alias("_w"))
+    aggs = [(F.sum("_single") + F.count_distinct(item)).cast("long").alias(distinct_name)]
+    if weight:
+        aggs.append(F.sum("_w").cast("long").alias(weight_name))
+    return cube_with_grouping_id(leaf.unionByName(shared), columns, aggs, day=day, gid_name=gid_name)

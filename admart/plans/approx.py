@@ -87,13 +87,15 @@ def approx_heavy_devices(sessions: DataFrame, min_share: float = 0.01) -> DataFr
     Counts are exact: a distributed hash aggregation holds one counter per
     device and partition and spills when needed, so memory per task stays
     bounded while the result meets any error bound. The day totals have one
-    row per day and are broadcast.
+    row per day; adaptive execution broadcasts them once their measured size
+    is under the broadcast threshold and falls back to a sort-merge join
+    otherwise.
     """
     rows = filter_stage(sessions, STAGE_EXPOSURE).where(F.col("device_num").isNotNull())
     per_device = rows.groupBy(DAY, "device_num").agg(F.count(F.lit(1)).alias("exposures_est"))
     per_day = rows.groupBy(DAY).agg(F.count(F.lit(1)).alias("n"))
     return (
-        per_device.join(F.broadcast(per_day), DAY)
+        per_device.join(per_day, DAY)
         .where(F.col("exposures_est") >= F.col("n") * F.lit(min_share))
         .select(DAY, "device_num", "exposures_est")
     )
@@ -119,7 +121,7 @@ def approx_rolling_reach(sessions: DataFrame, days: int = 7, lg_k: int = HLL_LG_
     forward = forward.withColumn("target_day", F.date_format("target_date", "yyyy-MM-dd")).drop("target_date")
     table_days = sessions.select(F.col(DAY).alias("target_day")).distinct()
     return (
-        forward.join(F.broadcast(table_days), "target_day")
+        forward.join(table_days, "target_day")
         .groupBy("target_day", *CHANNEL_KEY)
         .agg(F.hll_union_agg("sk").alias("sk"))
         .select(F.col("target_day").alias(DAY), *CHANNEL_KEY, _estimate("sk").alias("reach_7d_est"))

@@ -1,66 +1,58 @@
 """Late batches of session rows: what is new, and merging it into the log without repeats.
 
-Rows compare on all nine log columns with null equal to null. The log is
-restricted to the batch's days before comparing, so the work is bounded by
-the days a batch touches rather than by the whole log.
+Rows compare on all nine log columns with null equal to null, through a
+SHA-256 digest of the row, so the comparison shuffles 32-byte digests of
+the log rather than whole rows with their payloads. The log is restricted
+to the batch's days before comparing, so the work is bounded by the days a
+batch touches rather than by the whole log.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from admart.functions import row_digest
 from admart.model import DAY, SESSION_COLUMNS
 
+DIGEST = "_row_digest"
 
-def _null_safe_on(left: DataFrame, right: DataFrame, columns: list[str]):
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
 
+def log_digests_on_batch_days(log: DataFrame, batch: DataFrame) -> DataFrame:
+    """Distinct row digests of the log rows on the days present in the batch.
 
-def log_rows_on_batch_days(log: DataFrame, batch: DataFrame) -> DataFrame:
-    """Distinct log rows of the days present in the batch (one row per day list entry, broadcast)."""
+    The batch's day list is small, so adaptive execution turns the semi-join
+    into a broadcast after measuring it; a Parquet log partitioned by day is
+    also pruned to those days by dynamic partition pruning.
+    """
     days = batch.select(DAY).distinct()
-    return log.join(F.broadcast(days), DAY, "left_semi").select(*SESSION_COLUMNS).distinct()
+    return log.join(days, DAY, "left_semi").select(row_digest(SESSION_COLUMNS).alias(DIGEST)).distinct()
 
 
 def mark_present(log: DataFrame, batch: DataFrame) -> DataFrame:
-    """Batch rows with ``present``: true when some log row equals the row in all nine columns."""
-    known = log_rows_on_batch_days(log, batch).withColumn("_present", F.lit(True))
-    b = batch.alias("b")
-    k = known.alias("k")
-    joined = b.join(k, _null_safe_on(b, k, SESSION_COLUMNS), "left")
-    return joined.select(
-        *[F.col(f"b.{c}").alias(c) for c in batch.columns],
-        F.coalesce(F.col("k._present"), F.lit(False)).alias("present"),
-    )
+    """Batch rows with their digest and ``present``: true when some log row equals the row in all nine columns."""
+    known = log_digests_on_batch_days(log, batch).withColumn("_present", F.lit(True))
+    rows = batch.withColumn(DIGEST, row_digest(SESSION_COLUMNS))
+    joined = rows.join(known, DIGEST, "left")
+    return joined.select(*batch.columns, DIGEST, F.coalesce(F.col("_present"), F.lit(False)).alias("present"))
 
 
 def new_late_rows(log: DataFrame, batch: DataFrame) -> DataFrame:
     """Distinct batch rows (nine log columns) that are not already in the log."""
     marked = mark_present(log, batch)
-    return marked.where(~F.col("present")).select(*SESSION_COLUMNS).distinct()
+    return marked.where(~F.col("present")).dropDuplicates([DIGEST]).select(*SESSION_COLUMNS)
 
 
 def late_batch_summary(log: DataFrame, batch: DataFrame) -> DataFrame:
     """Per batch day: batch rows, rows already in the log, distinct new rows and the load-time span."""
     marked = mark_present(log, batch)
-    totals = marked.groupBy(DAY).agg(
+    return marked.groupBy(DAY).agg(
         F.count(F.lit(1)).alias("batch_rows"),
         F.count(F.when(F.col("present"), 1)).alias("present_rows"),
+        F.count_distinct(F.when(~F.col("present"), F.col(DIGEST))).alias("new_distinct"),
         F.min("load_ts").alias("first_load"),
         F.max("load_ts").alias("last_load"),
-    )
-    new = (
-        marked.where(~F.col("present")).select(*SESSION_COLUMNS).distinct()
-        .groupBy(DAY).agg(F.count(F.lit(1)).alias("new_distinct"))
-    )
-    return totals.join(new, DAY, "left").select(
-        DAY, "batch_rows", "present_rows",
-        F.coalesce(F.col("new_distinct"), F.lit(0)).cast("long").alias("new_distinct"),
-        "first_load", "last_load",
-    )
+    ).select(DAY, "batch_rows", "present_rows", "new_distinct", "first_load", "last_load")
 
 
 def merge_late_rows(log: DataFrame, batch: DataFrame) -> DataFrame:

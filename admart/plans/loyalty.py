@@ -77,7 +77,7 @@ def action_mix_by_day(actions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("actions"), F.count_distinct("users").alias("users")
     )
     per_day = per_action.groupBy(DAY).agg(F.sum("actions").alias("day_actions"))
-    return per_action.join(F.broadcast(per_day), DAY).select(
+    return per_action.join(per_day, DAY).select(
         DAY, "action", "actions", "users", (F.col("actions") / F.col("day_actions")).alias("share")
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from admart.functions import age_band, rounded_rate
 from admart.model import CHANNEL_KEY, DAY, SEGMENT_KEY, STAGE_EXPOSURE, STAGE_TARGET
-from admart.operators import cube_with_grouping_id, filter_stage
+from admart.operators import exact_distinct_cube, filter_stage
 
 CUSTOMERS_BY_CHANNEL_COLUMNS = CHANNEL_KEY + ["user_count", "total_count", DAY]
 CUSTOMER_CUBE_COLUMNS = SEGMENT_KEY + ["user_count", "total_count", "grouping_id", DAY]
@@ -47,18 +47,18 @@ def segment_rows(customer_detail: DataFrame) -> DataFrame:
 def customer_cube(customer_detail: DataFrame) -> DataFrame:
     """Per day, distinct devices and device rows for all 64 subsets of the segment key.
 
-    Distinct counts cannot be summed from finer cells, so the cube expands
-    rows. To keep the expansion small, rows are first reduced to one per day,
-    segment and device with the row count ``n`` (null-device rows kept with
-    n = 0 so that all-null cells still appear), then the cube counts distinct
-    devices and sums ``n``.
+    Rows are first reduced to one per day, segment and device with the row
+    count ``n`` (null-device rows kept with n = 0 so that all-null cells still
+    appear). Devices seen in a single segment that day are then counted per
+    segment and summed up the cube; only devices seen in several segments
+    that day are expanded into the cube and counted distinctly (see
+    ``exact_distinct_cube``), which keeps the 64-way expansion bounded by the
+    segment dimensions instead of by the number of devices.
     """
     seg = segment_rows(customer_detail)
     per_device = seg.groupBy(DAY, *SEGMENT_KEY, "device_num").agg(F.count("device_num").alias("n"))
-    cube = cube_with_grouping_id(
-        per_device,
-        SEGMENT_KEY,
-        [F.count_distinct("device_num").alias("user_count"), F.sum("n").cast("long").alias("total_count")],
+    cube = exact_distinct_cube(
+        per_device, SEGMENT_KEY, "device_num", weight="n", distinct_name="user_count", weight_name="total_count"
     )
     return cube.select(*CUSTOMER_CUBE_COLUMNS)
 
@@ -91,6 +91,39 @@ def exposure_rate_by_channel(exposures: DataFrame, channel_customers: DataFrame)
     )
 
 
+def exposure_rate_by_channel_from_log(sessions: DataFrame) -> DataFrame:
+    """``exposure_rate_by_channel`` computed in one pass over the session log.
+
+    Equal to joining the exposure reach with ``customers_by_channel``, but the
+    log is scanned once: target and exposure rows are reduced to distinct
+    (day, channel key, stage, device) rows, and one aggregation per day and
+    key counts exposed and customer devices with conditional counts. As in
+    the join, a key with a null value never finds its customers, so its rate
+    is null.
+    """
+    status = F.col("release_status")
+    per_device = (
+        filter_stage(sessions, STAGE_TARGET, STAGE_EXPOSURE)
+        .select(DAY, *CHANNEL_KEY, "release_status", "device_num")
+        .distinct()
+    )
+    counts = per_device.groupBy(DAY, *CHANNEL_KEY).agg(
+        F.count(F.when(status == STAGE_EXPOSURE, F.col("device_num"))).alias("exposure_count"),
+        F.max((status == STAGE_EXPOSURE).cast("int")).alias("has_exposure"),
+        F.count(F.when(status == STAGE_TARGET, F.col("device_num"))).alias("user_count"),
+        F.max((status == STAGE_TARGET).cast("int")).alias("has_customers"),
+    )
+    matched = F.col("has_customers") == 1
+    for c in [DAY, *CHANNEL_KEY]:
+        matched = matched & F.col(c).isNotNull()
+    return counts.where(F.col("has_exposure") == 1).select(
+        *CHANNEL_KEY,
+        "exposure_count",
+        F.when(matched, rounded_rate("exposure_count", "user_count")).alias("exposure_rates"),
+        DAY,
+    )
+
+
 def exposure_segment_pairs(sessions: DataFrame, customer_detail: DataFrame) -> DataFrame:
     """Distinct (day, exposure channel key, customer segment, exposed device) of joined pairs.
 
@@ -143,7 +176,7 @@ def exposure_cube_subtotals(
     customer subtotal.
     """
     pairs = exposure_segment_pairs(sessions, customer_detail).distinct()
-    reach = cube_with_grouping_id(pairs, SEGMENT_KEY, [F.count_distinct("device_num").alias("exposure_count")])
+    reach = exact_distinct_cube(pairs, SEGMENT_KEY, "device_num", distinct_name="exposure_count")
     cust = cube.select(DAY, "grouping_id", *SEGMENT_KEY, "user_count")
     r, c = reach.alias("r"), cust.alias("c")
     keys = [DAY, "grouping_id", *SEGMENT_KEY]

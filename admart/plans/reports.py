@@ -299,7 +299,8 @@ def hot_device_report(sessions: DataFrame, min_share: float = 0.01) -> DataFrame
     """Per day, devices producing at least ``min_share`` of all that day's rows.
 
     Per-device counts are joined to per-day totals; the totals have one row
-    per day, a size bounded by the calendar, so they are broadcast.
+    per day, which adaptive execution broadcasts after measuring them
+    (a sort-merge join is the fallback beyond the broadcast threshold).
     """
     per_device = (
         sessions.where(F.col("device_num").isNotNull())
@@ -307,7 +308,7 @@ def hot_device_report(sessions: DataFrame, min_share: float = 0.01) -> DataFrame
         .agg(F.count(F.lit(1)).alias("row_count"))
     )
     per_day = sessions.groupBy(DAY).agg(F.count(F.lit(1)).alias("day_rows"))
-    joined = per_device.join(F.broadcast(per_day), DAY)
+    joined = per_device.join(per_day, DAY)
     return joined.where(F.col("row_count") >= F.col("day_rows") * F.lit(min_share)).select(
         DAY, "device_num", "row_count", (F.col("row_count") / F.col("day_rows")).alias("share")
     )
@@ -352,10 +353,10 @@ def source_share_change(customer_detail: DataFrame) -> DataFrame:
     per_source = rows.groupBy(DAY, "sources").agg(F.count_distinct("device_num").alias("devices"))
     per_day = rows.groupBy(DAY).agg(F.count_distinct("device_num").alias("day_devices"))
     days = per_day.select(DAY, F.lag(DAY).over(Window.orderBy(DAY)).alias("prev_day"))
-    shares = per_source.join(F.broadcast(per_day), DAY).select(
+    shares = per_source.join(per_day, DAY).select(
         DAY, "sources", "devices", (F.col("devices") / F.col("day_devices")).alias("share")
     )
-    cur = shares.join(F.broadcast(days), DAY)
+    cur = shares.join(days, DAY)
     prev = shares.select(
         F.col(DAY).alias("prev_day"), F.col("sources").alias("prev_sources"), F.col("share").alias("prev_share")
     )
@@ -391,7 +392,7 @@ def rolling_reach_7d(sessions: DataFrame, days: int = 7) -> DataFrame:
     forward = forward.withColumn("target_day", F.date_format("target_date", "yyyy-MM-dd")).drop("target_date")
     table_days = sessions.select(F.col(DAY).alias("target_day")).distinct()
     return (
-        forward.join(F.broadcast(table_days), "target_day")
+        forward.join(table_days, "target_day")
         .groupBy("target_day", *CHANNEL_KEY)
         .agg(F.count_distinct("device_num").alias("reach_7d"))
         .select(F.col("target_day").alias(DAY), *CHANNEL_KEY, "reach_7d")

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from admart.functions import action_weight
+from admart.functions import action_weight, row_digest
 from admart.model import (
     ACTION_LINES_SCHEMA,
     ACTION_LOG_SCHEMA,
@@ -51,18 +51,6 @@ from admart.streaming.sources import (
 ROW_DIGEST = "_row_digest"
 
 
-def row_digest(columns: list[str]) -> F.Column:
-    """SHA-256 of a row's values (null distinct from every text), a compact key for exact row identity.
-
-    The values are serialised as a JSON object of the fixed columns, in
-    which a null field is left out, so two rows share a digest exactly when
-    they are equal with null equal to null (up to a SHA-256 collision).
-    Keeping 32 bytes per row in the deduplication state instead of the row
-    itself matters because payloads can be several kilobytes.
-    """
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
-
-
 # Session log -----------------------------------------------------------------
 
 def exposure_rows(sessions: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from admart import jobs
+from admart.functions import row_digest
 from admart.plans import detail, landing, loyalty, marts, quality
 from admart.plans import reference_sql
 from admart.sources import read_table
@@ -151,5 +152,5 @@ def test_row_digest_tells_null_from_text(spark):
     rows = spark.createDataFrame(
         [("a", None), ("a", "null"), ("a", ""), ("a", None)], "x string, y string"
     )
-    digests = rows.select(streams.row_digest(["x", "y"]).alias("d"))
+    digests = rows.select(row_digest(["x", "y"]).alias("d"))
     assert digests.distinct().count() == 3
