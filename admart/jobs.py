@@ -9,14 +9,19 @@ returned rows are exactly what was stored.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from admart.model import DAY
+from admart import functions as functions_mod
+from admart import operators
+from admart.model import DAY, PAYLOAD_KEYS
 from admart.plans import approx, attribution, backfill, detail, identity, landing, late, loyalty, marts, models, quality, reports
 from admart.runtime import shared_dir, table_path
 from admart.sources import read_partitions, read_table, write_partitions
 from admart.sources.tables import read_table as _read
+from admart.sources.tables import scan_project as scan_project_exprs
 from admart.streaming import streams
 from admart.streaming.sources import run_to_end
 
@@ -512,3 +517,117 @@ def device_behavior_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def reach_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-day exposure reach per channel key from the trend of the previous week, beside the actual."""
     return models.reach_forecast(sessions(spark, data_dir))
+
+
+# Building blocks -------------------------------------------------------------------
+#
+# The scans, filters, column functions and sinks the jobs above are made of,
+# each runnable on its own over the whole session log.
+
+def _latest_day(df: DataFrame) -> str:
+    return df.agg(F.max(DAY).alias("d")).first()["d"]
+
+
+def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session log read by its declared column names and types."""
+    return sessions(spark, data_dir)
+
+
+def scan_project(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session log scanned through a list of SQL expressions."""
+    return scan_project_exprs(
+        spark, data_dir, "release_session_log",
+        ["release_session", "release_status", "device_num", "lower(trim(sources)) AS source_name",
+         "ct DIV 1000 AS ct_seconds", "bdp_day"],
+    )
+
+
+def filter_day(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+    """Session-log rows of one day (by default the latest day in the log)."""
+    s = sessions(spark, data_dir)
+    return operators.filter_day(s, day or _latest_day(s))
+
+
+def filter_day_range(
+    spark: SparkSession, data_dir: str, begin: str | None = None, end: str | None = None
+) -> DataFrame:
+    """Session-log rows of the days in [begin, end); by default the log's first seven days."""
+    s = sessions(spark, data_dir)
+    if begin is None or end is None:
+        first = s.agg(F.min(DAY).alias("d")).first()["d"]
+        begin = first
+        end = (dt.date.fromisoformat(first) + dt.timedelta(days=7)).isoformat()
+    return operators.filter_day_range(s, begin, end)
+
+
+def filter_stage(spark: SparkSession, data_dir: str, stage: str = "04") -> DataFrame:
+    """Session-log rows of one funnel stage (by default the clicks)."""
+    return operators.filter_stage(sessions(spark, data_dir), stage)
+
+
+def _target_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return detail.with_payload(operators.filter_stage(sessions(spark, data_dir), "01"))
+
+
+def payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight payload fields of every target-customer row."""
+    rows = _target_rows(spark, data_dir)
+    return rows.select("release_session", "device_num", *PAYLOAD_KEYS, DAY)
+
+
+def age_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar-year age of every target-customer row's id card."""
+    rows = _target_rows(spark, data_dir)
+    return rows.select("release_session", "device_num", "idcard", functions_mod.age_by_year("idcard").alias("age"), DAY)
+
+
+def age_by_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elapsed-day age of every target-customer row's id card."""
+    rows = _target_rows(spark, data_dir)
+    return rows.select("release_session", "device_num", "idcard", functions_mod.age_by_days("idcard").alias("age"), DAY)
+
+
+def gender_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gender code (1 odd, 0 even digit) of every target-customer row's id card."""
+    rows = _target_rows(spark, data_dir)
+    return rows.select("release_session", "device_num", "idcard", functions_mod.gender_code("idcard").alias("gender"), DAY)
+
+
+def gender_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gender label of every target-customer row's id card."""
+    rows = _target_rows(spark, data_dir)
+    return rows.select("release_session", "device_num", "idcard", functions_mod.gender_label("idcard").alias("gender"), DAY)
+
+
+def age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar-year age and its age band for every target-customer row."""
+    cd = detail.customer_detail(sessions(spark, data_dir))
+    return cd.select("release_session", "device_num", "age", functions_mod.age_band("age").alias("age_range"), DAY)
+
+
+def age_band_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same banding through the SQL function ``age_band`` in SQL text."""
+    functions_mod.register_age_band(spark)
+    cd = detail.customer_detail(sessions(spark, data_dir))
+    view = "admart_customer_ages"
+    cd.select("release_session", "device_num", "age", DAY).createOrReplaceTempView(view)
+    return spark.sql(f"SELECT release_session, device_num, age, age_band(age) AS age_range, {DAY} FROM {view}")
+
+
+def sink_partition_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channel customer counts written by day, then the latest day rewritten alone; other days stay as written.
+
+    Shows the sink's contract: a write replaces exactly the days present in
+    its data.
+    """
+    s = sessions(spark, data_dir)
+    path = table_path(spark, data_dir, "sink_partition_overwrite")
+    write_partitions(marts.customers_by_channel(s), path)
+    latest = _latest_day(s)
+    write_partitions(marts.customers_by_channel(operators.filter_day(s, latest)), path)
+    return read_partitions(spark, path, marts.customers_by_channel(s).schema)
+
+
+def backfill_range(spark: SparkSession, data_dir: str, begin: str | None = None, end: str | None = None) -> DataFrame:
+    """The release backfill over a day range (every day of the log by default)."""
+    return backfill_release_marts(spark, data_dir, begin, end)

@@ -7,7 +7,10 @@ type fails the load before any row is read.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from admart.model import TABLE_SCHEMAS
@@ -66,14 +69,24 @@ def read_delimited_text(
     schema: T.StructType,
     sep: str = "\x01",
     null_value: str = "\\N",
+    line_sep: str = "\n",
 ) -> DataFrame:
-    """Read Hive-style delimited text files (fields split by ``sep``, ``\\N`` for null)."""
-    return (
-        spark.read.schema(schema)
-        .option("sep", sep)
-        .option("nullValue", null_value)
-        .option("quote", "")
-        .option("escape", "")
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+    """Read Hive-style delimited text: one record per line, fields split by ``sep``, ``null_value`` for null.
+
+    Lines are read as they are (a carriage return or spaces stay part of the
+    last field, empty fields stay empty strings) and split with Spark's
+    built-in ``split``; a line with fewer fields than the schema gets nulls
+    for the missing ones and extra fields are ignored. Fields are cast to the
+    schema's types with ``try_cast``, so a malformed value becomes null.
+    Partition columns found in the folder layout (``name=value``) are kept
+    after the schema's columns.
+    """
+    raw = spark.read.option("lineSep", line_sep).text(path)
+    fields = F.split(F.col("value"), re.escape(sep), -1)
+    partition_cols = [c for c in raw.columns if c != "value"]
+    cols = []
+    for i, f in enumerate(schema.fields):
+        text = F.try_element_at(fields, F.lit(i + 1))
+        value = F.when(text != F.lit(null_value), text)
+        cols.append((value if isinstance(f.dataType, T.StringType) else value.try_cast(f.dataType)).alias(f.name))
+    return raw.select(*cols, *[F.col(c) for c in partition_cols if c not in schema.fieldNames()])
