@@ -71,8 +71,10 @@ def _release_tables(
     stored: dict[str, DataFrame] = {}
     stored["customer_detail"] = _store(detail.customer_detail(s), table_path("customer_detail"), keep, False)
     stored["exposure_detail"] = _store(detail.exposure_detail(s), table_path("exposure_detail"), keep, False)
-    stored["exposure_enriched"] = _store(detail.exposure_enriched(s), table_path("exposure_enriched"), keep)
     cd, ed = stored["customer_detail"], stored["exposure_detail"]
+    stored["exposure_enriched"] = _store(
+        detail.exposure_enriched_from_detail(ed, cd), table_path("exposure_enriched"), keep
+    )
     stored["customers_by_channel"] = _store(marts.customers_by_channel(cd), table_path("customers_by_channel"), keep)
     stored["customer_cube"] = _store(marts.customer_cube(cd), table_path("customer_cube"), keep)
     stored["exposure_rate_by_channel"] = _store(

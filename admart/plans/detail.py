@@ -93,3 +93,23 @@ def exposure_enriched(sessions: DataFrame, as_of: str | None = None) -> DataFram
     )
     joined = exposures.join(customers, [DAY, "release_session"], "inner")
     return joined.select(*CUSTOMER_DETAIL_COLUMNS)
+
+
+def exposure_enriched_from_detail(exposures: DataFrame, customers: DataFrame, as_of: str | None = None) -> DataFrame:
+    """``exposure_enriched`` built from the stored exposure and customer detail tables.
+
+    Equal to ``exposure_enriched`` over the log those tables came from: the
+    customer detail already holds the payload fields and the id card, so
+    the log is not scanned again and no payload is parsed again; only the
+    elapsed-day age and the gender label are derived from the id card.
+    """
+    e = filter_stage(exposures, STAGE_EXPOSURE).where(F.col("release_session").isNotNull()).select(*EXPOSURE_DETAIL_COLUMNS)
+    c = filter_stage(customers, STAGE_TARGET).where(F.col("release_session").isNotNull()).select(
+        DAY,
+        "release_session",
+        "idcard",
+        age_by_days("idcard", as_of).alias("age"),
+        gender_label("idcard").alias("gender"),
+        "area_code", "longitude", "latitude", "matter_id", "model_code", "model_version", "aid",
+    )
+    return e.join(c, [DAY, "release_session"], "inner").select(*CUSTOMER_DETAIL_COLUMNS)

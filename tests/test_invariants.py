@@ -71,3 +71,10 @@ def test_range_backfill_equals_single_day_backfills(spark, sf_small):
         a = read_partitions(spark, paths("range")(name), schema)
         b = read_partitions(spark, paths("days")(name), schema)
         assert rows(a, schema.fieldNames()) == rows(b, schema.fieldNames()), name
+
+
+def test_enriched_from_stored_detail_equals_enriched_from_log(sessions):
+    cols = detail.CUSTOMER_DETAIL_COLUMNS
+    from_log = detail.exposure_enriched(sessions)
+    from_detail = detail.exposure_enriched_from_detail(detail.exposure_detail(sessions), detail.customer_detail(sessions))
+    assert rows(from_detail, cols) == rows(from_log, cols)
