@@ -428,8 +428,15 @@ ACTION_FILES = "user_action_log.parquet"
 ACTION_LINE_FILES = "action_log_lines.parquet"
 
 
+# Version of the streaming queries' state layout. A checkpoint can only be resumed by
+# the query that wrote it, so a change to a streaming query's stateful steps bumps this
+# and the new query starts from fresh output and checkpoint folders.
+STREAM_STATE_VERSION = "v1"
+
+
 def _stream_paths(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
-    return table_path(spark, data_dir, name), table_path(spark, data_dir, f"_checkpoints/{name}")
+    versioned = f"{name}/{STREAM_STATE_VERSION}"
+    return table_path(spark, data_dir, versioned), table_path(spark, data_dir, f"_checkpoints/{versioned}")
 
 
 def stream_exposure_detail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -477,7 +484,7 @@ def stream_user_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_action_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landing lines loaded continuously into typed rows; malformed lines go to a quarantine."""
     out, ckpt = _stream_paths(spark, data_dir, "stream_action_log_typed")
-    quarantine = table_path(spark, data_dir, "stream_action_log_quarantine")
+    quarantine = table_path(spark, data_dir, f"stream_action_log_quarantine/{STREAM_STATE_VERSION}")
     for q in streams.start_action_log_load(spark, data_dir, out, quarantine, ckpt, ACTION_LINE_FILES):
         run_to_end(q)
     return streams.current_typed_actions(spark, out)
@@ -617,7 +624,7 @@ def age_band_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_partition_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channel customer counts written by day, then the latest day rewritten alone; other days stay as written.
 
-    Shows the sink's contract: a write replaces exactly the days present in
+    Shows how the sink behaves: a write replaces exactly the days present in
     its data.
     """
     s = sessions(spark, data_dir)
