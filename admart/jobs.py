@@ -20,17 +20,18 @@ from admart.model import DAY, PAYLOAD_KEYS
 from admart.plans import approx, attribution, backfill, detail, identity, landing, late, loyalty, marts, models, quality, reports
 from admart.runtime import shared_dir, table_path
 from admart.sources import read_partitions, read_table, write_partitions
-from admart.sources.tables import read_table as _read
 from admart.sources.tables import scan_project as scan_project_exprs
 from admart.streaming import streams
 from admart.streaming.sources import run_to_end
 
 
 def sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session log of ``data_dir``, read by its declared columns."""
     return read_table(spark, data_dir, "release_session_log")
 
 
 def actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The action log of ``data_dir``, read by its declared columns (all text)."""
     return read_table(spark, data_dir, "user_action_log")
 
 
@@ -41,11 +42,6 @@ def store(df: DataFrame, spark: SparkSession, data_dir: str, name: str, rebalanc
     return read_partitions(spark, path, df.schema)
 
 
-def stored(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
-    """Build and store table ``name`` from the inputs in ``data_dir``."""
-    return store(build(spark, data_dir), spark, data_dir, name)
-
-
 # Detail layer ---------------------------------------------------------------
 
 def customer_detail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,12 +120,13 @@ def user_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Target-customer rows (stage '01') with payload fields, age and gender."""
     return detail.customer_detail(sessions(spark, data_dir))
 
 
 def code_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per funnel stage code with the stage's name and description."""
-    return reports.code_labels(sessions(spark, data_dir), _read(spark, data_dir, "release_stages"))
+    return reports.code_labels(sessions(spark, data_dir), read_table(spark, data_dir, "release_stages"))
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,89 +135,110 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session: time span, rows, stages reached and first and last partition day."""
     return reports.session_spans(sessions(spark, data_dir))
 
 
 def midnight_crossing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions over several partition days, with their exposures on days lacking a customer row."""
     return reports.midnight_crossing_sessions(sessions(spark, data_dir))
 
 
 def late_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per partition day and lag in days between the UTC day of ct and the partition day."""
     return reports.late_row_report(sessions(spark, data_dir))
 
 
 def session_funnel_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct sessions and devices per day, channel key and known funnel stage."""
     return reports.session_funnel_by_channel(sessions(spark, data_dir))
 
 
 def funnel_conversion_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Target sessions per day and channel key and how many reached each later stage."""
     return reports.funnel_conversion_by_channel(sessions(spark, data_dir))
 
 
 def click_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exposed target sessions, clicked ones and their ratio per day and demographic segment."""
     s = sessions(spark, data_dir)
     return reports.click_rate_by_segment(s, detail.customer_detail(s))
 
 
 def creative_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exposures, reach, clicks and click-through per day, ad and creative from the payload."""
     return reports.creative_performance(sessions(spark, data_dir))
 
 
 def ad_reach_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ad over all days: impressions, distinct devices, average frequency, devices reached 3+ times."""
     return reports.ad_reach_frequency(sessions(spark, data_dir))
 
 
 def channel_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer, exposed and clicking devices and registered sessions per day and channel key."""
     return reports.channel_daily_kpis(sessions(spark, data_dir))
 
 
 def exposure_frequency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the number of devices exposed exactly n times."""
     return reports.exposure_frequency_histogram(sessions(spark, data_dir))
 
 
 def top_channels_by_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the ``k`` channel keys with the most distinct exposed devices."""
     return reports.top_channels_by_reach(sessions(spark, data_dir))
 
 
 def top_areas_by_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the ``k`` payload area codes with the most distinct customer devices."""
     return reports.top_areas_by_customers(_cd(spark, data_dir))
 
 
 def hot_device_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, devices producing at least ``min_share`` of all that day's rows."""
     return reports.hot_device_report(sessions(spark, data_dir))
 
 
 def geo_grid_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customer devices per day on a grid of tenth-degree longitude/latitude cells."""
     return reports.geo_grid_customers(_cd(spark, data_dir))
 
 
 def model_mix_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customer devices per day, source, handset model and model version."""
     return reports.model_mix_by_channel(_cd(spark, data_dir))
 
 
 def source_share_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and source: share of the day's customer devices and its change from the previous day."""
     return reports.source_share_change(_cd(spark, data_dir))
 
 
 def rolling_reach_7d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct exposed devices per day and channel key over the ``days`` days ending that day."""
     return reports.rolling_reach_7d(sessions(spark, data_dir))
 
 
 def new_customer_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, customer devices seen for the first time and those seen on an earlier day."""
     return reports.new_customer_devices(sessions(spark, data_dir))
 
 
 def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per first-day cohort, devices back as customers on each of the next ``horizon`` days."""
     return reports.customer_retention(sessions(spark, data_dir))
 
 
 # Quality ----------------------------------------------------------------------
 
 def idcard_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer rows per day by the shape of the payload id card."""
     return quality.idcard_quality_report(_cd(spark, data_dir))
 
 
 def payload_keys_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per day, stage and top-level payload key, over payloads that are JSON objects."""
     return quality.payload_keys_inventory(sessions(spark, data_dir))
 
 
@@ -239,36 +257,44 @@ def action_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_session_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per distinct session-log row (null equal to null) with its number of copies."""
     return quality.dedup_session_log(sessions(spark, data_dir))
 
 
 def device_multi_idcard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices whose customer rows carry more than one distinct id card."""
     return quality.device_multi_idcard(_cd(spark, data_dir))
 
 
 def session_log_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, rows failing each basic check of the session log, beside the day's row count."""
     return quality.session_log_validation(sessions(spark, data_dir))
 
 
 # Loyalty reports ------------------------------------------------------------
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily score per user: the sum of action_count times the action's weight."""
     return loyalty.user_scores(loyalty.user_action_counts(actions(spark, data_dir)))
 
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: action rows, distinct users and distinct users with a scoring action."""
     return loyalty.daily_active_users(actions(spark, data_dir))
 
 
 def action_mix_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and action code: rows, distinct users and the code's share of the day's rows."""
     return loyalty.action_mix_by_day(actions(spark, data_dir))
 
 
 def tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per day and tier (the null-user group counts as one user)."""
     return loyalty.tier_distribution(loyalty.user_tiers(_scores(spark, data_dir)))
 
 
 def cumulative_user_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user and active day: the day's score, the running total and the tier of the total."""
     return loyalty.cumulative_user_scores(_scores(spark, data_dir))
 
 
@@ -304,43 +330,52 @@ def user_tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, active users by their tier on their previous active day ('new' if none) and today."""
     return loyalty.user_tier_transitions(loyalty.user_tiers(_scores(spark, data_dir)))
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: users with a score, and approximate 50th, 90th and 99th percentile scores."""
     return approx.approx_score_quantiles(_scores(spark, data_dir))
 
 
 # Approximate marts and sampling ----------------------------------------------
 
 def approx_customers_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channel customer counts with the distinct devices estimated; row counts exact."""
     return approx.approx_customers_by_channel(sessions(spark, data_dir))
 
 
 def approx_customer_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 64-way customer cube with distinct devices estimated."""
     return approx.approx_customer_cube(_cd(spark, data_dir))
 
 
 def approx_heavy_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, devices with at least ``min_share`` of the day's exposure rows."""
     return approx.approx_heavy_devices(sessions(spark, data_dir))
 
 
 def approx_rolling_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-day rolling reach per channel key, merging one sketch per day and key."""
     return approx.approx_rolling_reach(sessions(spark, data_dir))
 
 
 def sample_sessions_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole sessions chosen independently with probability ``fraction``, reproducibly from ``seed``."""
     return approx.sample_sessions(sessions(spark, data_dir))
 
 
 # Identity graph ---------------------------------------------------------------
 
 def device_identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per customer device: its component id and the component's device and id-card counts."""
     shared_dir(spark)
     return identity.device_components(_cd(spark, data_dir))
 
 
 def persons_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct devices and distinct persons (device components) per day and channel key."""
     shared_dir(spark)
     cd = _cd(spark, data_dir)
     return identity.persons_by_channel(cd, identity.device_components(cd)).select(
@@ -352,13 +387,14 @@ def persons_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_action_log_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse landing lines into typed action rows (stored by day) and quarantine bad lines."""
-    lines = _read(spark, data_dir, "action_log_lines")
+    lines = read_table(spark, data_dir, "action_log_lines")
     store(landing.quarantined_lines(lines), spark, data_dir, "action_log_lines_quarantine")
     return store(landing.typed_actions(lines), spark, data_dir, "action_log_typed")
 
 
 def late_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return late.late_batch_summary(sessions(spark, data_dir), _read(spark, data_dir, "release_session_late"))
+    """Per batch day: batch rows, rows already in the log, distinct new rows and the load-time span."""
+    return late.late_batch_summary(sessions(spark, data_dir), read_table(spark, data_dir, "release_session_late"))
 
 
 def apply_late_session_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -373,7 +409,7 @@ def apply_late_session_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     if not _exists(spark, path):
         write_partitions(log_df, path, rebalance=False)
     current = read_partitions(spark, path, log_df.schema)
-    batch = _read(spark, data_dir, "release_session_late")
+    batch = read_table(spark, data_dir, "release_session_late")
     shared_dir(spark)
     added = late.new_late_rows(current, batch).checkpoint()
     days = [r[DAY] for r in added.select(DAY).distinct().collect()]
@@ -573,6 +609,7 @@ def filter_stage(spark: SparkSession, data_dir: str, stage: str = "04") -> DataF
 
 
 def _target_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the payload fields as columns, parsed in their own projection."""
     return detail.with_payload(operators.filter_stage(sessions(spark, data_dir), "01"))
 
 
