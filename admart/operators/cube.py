@@ -65,18 +65,21 @@ def exact_distinct_cube(
 
     Null items never count but keep their cells present (with count 0).
     """
-    n_cells = F.count(F.lit(1)).over(Window.partitionBy(day, item))
-    known = per_item.where(F.col(item).isNotNull()).withColumn("_cells", n_cells)
+    # Rows of a null item only need to stay in the additive part; give them a window key
+    # spread by their cell so they never gather in one task.
+    key = F.coalesce(F.col(item), F.concat(F.lit("\u0000"), F.xxhash64(F.col(day), *[F.col(c) for c in columns]).cast("string")))
+    n_cells = F.count(F.lit(1)).over(Window.partitionBy(day, "_key"))
+    marked = per_item.withColumn("_key", key).withColumn("_cells", n_cells)
+    single = F.col(item).isNull() | (F.col("_cells") == 1)
     w = F.col(weight) if weight else F.lit(0)
-    single = known.where(F.col("_cells") == 1).select(day, *columns, F.col(item), w.alias("_w"))
-    empty = per_item.where(F.col(item).isNull()).select(day, *columns, F.lit(None).cast("string").alias(item), w.alias("_w"))
+    # Both parts read the same marked rows, so the scan and the shuffle under the window run once.
     leaf = (
-        single.unionByName(empty)
+        marked.where(single)
         .groupBy(day, *columns)
-        .agg(F.count(item).alias("_single"), F.sum("_w").alias("_w"))
+        .agg(F.count(item).alias("_single"), F.sum(w).alias("_w"))
         .select(day, *columns, F.lit(None).cast("string").alias(item), "_single", "_w")
     )
-    shared = known.where(F.col("_cells") > 1).select(day, *columns, item, F.lit(0).cast("long").alias("_single"), w.alias("_w"))
+    shared = marked.where(~single).select(day, *columns, item, F.lit(0).cast("long").alias("_single"), w.alias("_w"))
     aggs = [(F.sum("_single") + F.count_distinct(item)).cast("long").alias(distinct_name)]
     if weight:
         aggs.append(F.sum("_w").cast("long").alias(weight_name))
