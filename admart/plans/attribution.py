@@ -10,19 +10,20 @@ Finding "the earliest exposure at or after ``registration - 7 days``" is an
 as-of lookup, not a join of all pairs: one bot device can hold a large
 share of all rows, and pairing its registrations with its exposures would
 grow quadratically. The lookup is done in two bounded steps, with time cut
-into hour buckets:
+into one-minute buckets:
 
-1. Inside the probe's own hour, the registration's probe time is sorted
-   together with that device-hour's exposures; a running "last non-null"
+1. Inside the probe's own minute, the registration's probe time is sorted
+   together with that device-minute's exposures; a running "last non-null"
    over the reversed order hands each probe the nearest exposure at or
-   after it. Partitions are (device, hour), so a hot device is spread over
-   as many tasks as it has active hours, and each window frame grows
-   incrementally.
-2. If that hour has no later exposure, the answer is the earliest exposure
-   of the next hour that has any. Each device-hour is reduced to its
-   earliest exposure by a plain aggregation (combined map-side), and a
-   per-device window over those summaries, at most one row per active hour,
-   hands each probe hour the next summary.
+   after it. Partitions are (device, minute), so a hot device is spread
+   over as many partitions as it has active minutes, and each window frame
+   grows incrementally.
+2. If that minute has no later exposure, the answer is the earliest
+   exposure of the next minute that has any. Each device-minute is reduced
+   to its earliest exposure by a plain aggregation (combined map-side), and
+   a per-device window over those summaries, at most one row per active
+   minute (bounded by the calendar, about 1,440 a day), hands each probe
+   minute the next summary.
 
 Either way the candidate is accepted only if it is not after the
 registration itself. Identical registrations (same day, device and time)
@@ -38,7 +39,7 @@ from admart.model import DAY, STAGE_EXPOSURE, STAGE_REGISTRATION
 from admart.operators import filter_stage
 
 LOOKBACK_MS = 7 * 24 * 3600 * 1000
-BUCKET_MS = 3600 * 1000
+BUCKET_MS = 60 * 1000
 NO_TOUCH = "none"
 
 
@@ -71,16 +72,16 @@ def _touch(ct: Column, sources: Column, channels: Column) -> Column:
     return F.struct(ct.alias("ct"), sources.alias("sources"), channels.alias("channels"))
 
 
-def _nearest_in_hour(probes: DataFrame, touches: DataFrame) -> DataFrame:
-    """Each probe with the earliest touch at or after its probe time within the probe's own hour."""
+def _nearest_in_bucket(probes: DataFrame, touches: DataFrame) -> DataFrame:
+    """Each probe with the earliest touch at or after its probe time within the probe's own bucket."""
     null_touch = F.lit(None).cast("struct<ct:bigint,sources:string,channels:string>")
     p = probes.select(
-        "device_num", _bucket(F.col("probe_ct")).alias("hour"), F.col("probe_ct").alias("t"),
+        "device_num", _bucket(F.col("probe_ct")).alias("bucket"), F.col("probe_ct").alias("t"),
         F.lit(0).alias("kind"), F.lit(None).cast("string").alias("s"), F.lit(None).cast("string").alias("c"),
         null_touch.alias("touch"), DAY, "reg_ct", "n",
     )
     e = touches.select(
-        "device_num", _bucket(F.col("ct")).alias("hour"), F.col("ct").alias("t"),
+        "device_num", _bucket(F.col("ct")).alias("bucket"), F.col("ct").alias("t"),
         F.lit(1).alias("kind"), F.col("sources").alias("s"), F.col("channels").alias("c"),
         _touch(F.col("ct"), F.col("sources"), F.col("channels")).alias("touch"),
         F.lit(None).cast("string").alias(DAY), F.lit(None).cast("long").alias("reg_ct"), F.lit(None).cast("long").alias("n"),
@@ -88,37 +89,37 @@ def _nearest_in_hour(probes: DataFrame, touches: DataFrame) -> DataFrame:
     # Reversed order of (time, probe before touch, source, channel): the last touch seen
     # before a probe is the nearest touch at or after it.
     w = (
-        Window.partitionBy("device_num", "hour")
+        Window.partitionBy("device_num", "bucket")
         .orderBy(F.col("t").desc(), F.col("kind").desc(), F.col("s").desc_nulls_last(), F.col("c").desc_nulls_last())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     found = p.unionByName(e).select(
-        "device_num", "hour", "kind", DAY, "reg_ct", "n", "t",
-        F.last("touch", ignorenulls=True).over(w).alias("in_hour"),
+        "device_num", "bucket", "kind", DAY, "reg_ct", "n", "t",
+        F.last("touch", ignorenulls=True).over(w).alias("in_bucket"),
     )
-    return found.where(F.col("kind") == 0).select("device_num", "hour", DAY, "reg_ct", "n", "in_hour")
+    return found.where(F.col("kind") == 0).select("device_num", "bucket", DAY, "reg_ct", "n", "in_bucket")
 
 
-def _next_hour_touch(probe_hours: DataFrame, touches: DataFrame) -> DataFrame:
-    """For each (device, probe hour), the earliest touch of the next later hour that has touches."""
-    firsts = touches.groupBy("device_num", _bucket(F.col("ct")).alias("hour")).agg(
+def _next_bucket_touch(probe_buckets: DataFrame, touches: DataFrame) -> DataFrame:
+    """For each (device, probe bucket), the earliest touch of the next later bucket that has touches."""
+    firsts = touches.groupBy("device_num", _bucket(F.col("ct")).alias("bucket")).agg(
         F.min(_touch(F.col("ct"), F.col("sources"), F.col("channels"))).alias("touch")
     )
     null_touch = F.lit(None).cast(firsts.schema["touch"].dataType)
-    rows = firsts.select("device_num", "hour", F.lit(0).alias("kind"), "touch").unionByName(
-        probe_hours.select("device_num", "hour", F.lit(1).alias("kind"), null_touch.alias("touch"))
+    rows = firsts.select("device_num", "bucket", F.lit(0).alias("kind"), "touch").unionByName(
+        probe_buckets.select("device_num", "bucket", F.lit(1).alias("kind"), null_touch.alias("touch"))
     )
-    # Descending hours, probe before the summary of its own hour: the last summary seen
-    # before a probe hour belongs to the nearest strictly later hour.
+    # Descending buckets, probe before the summary of its own bucket: the last summary
+    # seen before a probe bucket belongs to the nearest strictly later bucket.
     w = (
         Window.partitionBy("device_num")
-        .orderBy(F.col("hour").desc(), F.col("kind").desc())
+        .orderBy(F.col("bucket").desc(), F.col("kind").desc())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        rows.select("device_num", "hour", "kind", F.last("touch", ignorenulls=True).over(w).alias("next_hour"))
+        rows.select("device_num", "bucket", "kind", F.last("touch", ignorenulls=True).over(w).alias("next_bucket"))
         .where(F.col("kind") == 1)
-        .select("device_num", "hour", "next_hour")
+        .select("device_num", "bucket", "next_bucket")
     )
 
 
@@ -126,10 +127,12 @@ def first_touches(sessions: DataFrame) -> DataFrame:
     """Each distinct registration (day, device, time, count) with its first touch or null."""
     probes = registrations(sessions)
     touches = exposures(sessions)
-    in_hour = _nearest_in_hour(probes, touches)
-    next_hour = _next_hour_touch(in_hour.select("device_num", "hour").distinct(), touches)
-    joined = in_hour.join(next_hour, ["device_num", "hour"], "left")
-    candidate = F.coalesce(F.col("in_hour"), F.col("next_hour"))
+    in_bucket = _nearest_in_bucket(probes, touches)
+    # Probe buckets come from the registrations themselves, so the in-bucket window runs once.
+    probe_buckets = probes.select("device_num", _bucket(F.col("probe_ct")).alias("bucket")).distinct()
+    next_bucket = _next_bucket_touch(probe_buckets, touches)
+    joined = in_bucket.join(next_bucket, ["device_num", "bucket"], "left")
+    candidate = F.coalesce(F.col("in_bucket"), F.col("next_bucket"))
     return joined.select(
         DAY, "device_num", "reg_ct", "n",
         F.when(candidate["ct"] <= F.col("reg_ct"), candidate).alias("touch"),
