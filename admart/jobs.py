@@ -83,18 +83,20 @@ def exposure_rate_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exposure_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exposed devices per full segment and their ratio to the segment's customer devices; stored by day."""
-    s = sessions(spark, data_dir)
-    cd = detail.customer_detail(s)
-    df = marts.exposure_rate_by_segment(s, cd, marts.customer_cube(cd))
+    """Exposed devices per full segment and their ratio to the segment's customer devices; stored by day.
+
+    Reads the stored customer detail table for both the segments and the
+    cube, so the target payloads are parsed once.
+    """
+    cd = customer_detail(spark, data_dir)
+    df = marts.exposure_rate_by_segment(sessions(spark, data_dir), cd, marts.customer_cube(cd))
     return store(df, spark, data_dir, "exposure_rate_by_segment")
 
 
 def exposure_cube_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exposure reach and rate for all 64 subsets of the segment key."""
-    s = sessions(spark, data_dir)
-    cd = detail.customer_detail(s)
-    return marts.exposure_cube_subtotals(s, cd, marts.customer_cube(cd))
+    """Exposure reach and rate for all 64 subsets of the segment key, from the stored customer detail."""
+    cd = customer_detail(spark, data_dir)
+    return marts.exposure_cube_subtotals(sessions(spark, data_dir), cd, marts.customer_cube(cd))
 
 
 # Loyalty layer --------------------------------------------------------------
@@ -375,9 +377,13 @@ def device_identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def persons_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct devices and distinct persons (device components) per day and channel key."""
+    """Distinct devices and distinct persons (device components) per day and channel key.
+
+    The stored customer detail table feeds both the identity graph and the
+    counts, so the target payloads are parsed once.
+    """
     shared_dir(spark)
-    cd = _cd(spark, data_dir)
+    cd = customer_detail(spark, data_dir)
     return identity.persons_by_channel(cd, identity.device_components(cd)).select(
         DAY, "sources", "channels", "device_type", "devices", "persons"
     )
