@@ -239,6 +239,11 @@ def idcard_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.idcard_quality_report(_cd(spark, data_dir))
 
 
+def age_band_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, target-customer rows whose age band differs between calendar-year and elapsed-day age."""
+    return quality.age_band_disagreement(_cd(spark, data_dir))
+
+
 def payload_keys_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per day, stage and top-level payload key, over payloads that are JSON objects."""
     return quality.payload_keys_inventory(sessions(spark, data_dir))
