@@ -544,6 +544,11 @@ def registration_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.registration_attribution(sessions(spark, data_dir))
 
 
+def attribution_by_creative(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registrations credited to the ad and creative of the device's first exposure in the prior week."""
+    return attribution.registration_attribution_by_creative(sessions(spark, data_dir))
+
+
 # Predictive jobs -------------------------------------------------------------------
 
 def click_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:

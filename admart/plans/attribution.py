@@ -35,6 +35,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from admart.functions import payload_field
 from admart.model import DAY, STAGE_EXPOSURE, STAGE_REGISTRATION
 from admart.operators import filter_stage
 
@@ -58,23 +59,22 @@ def registrations(sessions: DataFrame) -> DataFrame:
     )
 
 
-def exposures(sessions: DataFrame) -> DataFrame:
-    """Exposure touches: device, time, source and channel."""
-    return (
-        filter_stage(sessions, STAGE_EXPOSURE)
-        .where(F.col("device_num").isNotNull() & F.col("ct").isNotNull())
-        .select("device_num", "ct", "sources", "channels")
-    )
+def exposures(sessions: DataFrame, creative: bool = False) -> DataFrame:
+    """Exposure touches: device, time, source and channel, and with ``creative`` the ad and creative ids."""
+    rows = filter_stage(sessions, STAGE_EXPOSURE).where(F.col("device_num").isNotNull() & F.col("ct").isNotNull())
+    extra = [payload_field("aid").alias("aid"), payload_field("matter_id").alias("matter_id")] if creative else []
+    return rows.select("device_num", "ct", "sources", "channels", *extra)
 
 
-def _touch(ct: Column, sources: Column, channels: Column) -> Column:
-    """A touch as a struct whose natural ordering is (time, source, channel), nulls first."""
-    return F.struct(ct.alias("ct"), sources.alias("sources"), channels.alias("channels"))
+def _touch_struct(touches: DataFrame) -> Column:
+    """A touch as a struct whose natural ordering is (time, source, channel[, ad, creative]), nulls first."""
+    return F.struct(*[F.col(c) for c in touches.columns if c != "device_num"])
 
 
 def _nearest_in_bucket(probes: DataFrame, touches: DataFrame) -> DataFrame:
     """Each probe with the earliest touch at or after its probe time within the probe's own bucket."""
-    null_touch = F.lit(None).cast("struct<ct:bigint,sources:string,channels:string>")
+    touch = _touch_struct(touches)
+    null_touch = F.lit(None).cast(touches.select(touch.alias("t")).schema["t"].dataType)
     p = probes.select(
         "device_num", _bucket(F.col("probe_ct")).alias("bucket"), F.col("probe_ct").alias("t"),
         F.lit(0).alias("kind"), F.lit(None).cast("string").alias("s"), F.lit(None).cast("string").alias("c"),
@@ -83,7 +83,7 @@ def _nearest_in_bucket(probes: DataFrame, touches: DataFrame) -> DataFrame:
     e = touches.select(
         "device_num", _bucket(F.col("ct")).alias("bucket"), F.col("ct").alias("t"),
         F.lit(1).alias("kind"), F.col("sources").alias("s"), F.col("channels").alias("c"),
-        _touch(F.col("ct"), F.col("sources"), F.col("channels")).alias("touch"),
+        touch.alias("touch"),
         F.lit(None).cast("string").alias(DAY), F.lit(None).cast("long").alias("reg_ct"), F.lit(None).cast("long").alias("n"),
     )
     # Reversed order of (time, probe before touch, source, channel): the last touch seen
@@ -103,7 +103,7 @@ def _nearest_in_bucket(probes: DataFrame, touches: DataFrame) -> DataFrame:
 def _next_bucket_touch(probe_buckets: DataFrame, touches: DataFrame) -> DataFrame:
     """For each (device, probe bucket), the earliest touch of the next later bucket that has touches."""
     firsts = touches.groupBy("device_num", _bucket(F.col("ct")).alias("bucket")).agg(
-        F.min(_touch(F.col("ct"), F.col("sources"), F.col("channels"))).alias("touch")
+        F.min(_touch_struct(touches)).alias("touch")
     )
     null_touch = F.lit(None).cast(firsts.schema["touch"].dataType)
     rows = firsts.select("device_num", "bucket", F.lit(0).alias("kind"), "touch").unionByName(
@@ -123,10 +123,10 @@ def _next_bucket_touch(probe_buckets: DataFrame, touches: DataFrame) -> DataFram
     )
 
 
-def first_touches(sessions: DataFrame) -> DataFrame:
+def first_touches(sessions: DataFrame, creative: bool = False) -> DataFrame:
     """Each distinct registration (day, device, time, count) with its first touch or null."""
     probes = registrations(sessions)
-    touches = exposures(sessions)
+    touches = exposures(sessions, creative)
     in_bucket = _nearest_in_bucket(probes, touches)
     # Probe buckets come from the registrations themselves, so the in-bucket window runs once.
     probe_buckets = probes.select("device_num", _bucket(F.col("probe_ct")).alias("bucket")).distinct()
@@ -153,3 +153,26 @@ def registration_attribution(sessions: DataFrame) -> DataFrame:
         .groupBy(DAY, "sources", "channels")
         .agg(F.sum("n").cast("long").alias("registrations"))
     )
+
+
+def registration_attribution_by_creative(sessions: DataFrame) -> DataFrame:
+    """Registrations per registration day and the ad and creative of the credited first touch.
+
+    The same first touch as ``registration_attribution`` (earliest exposure of
+    the device in the prior week; ties by source, channel, then ad and
+    creative, nulls first), credited to the ``aid`` and ``matter_id`` of that
+    exposure's payload; null when the payload does not carry them, 'none' when
+    there is no touch.
+    """
+    touched = first_touches(sessions, creative=True)
+    has_touch = F.col("touch").isNotNull()
+    return (
+        touched.select(
+            DAY,
+            F.when(has_touch, F.col("touch.aid")).otherwise(F.lit(NO_TOUCH)).alias("aid"),
+            F.when(has_touch, F.col("touch.matter_id")).otherwise(F.lit(NO_TOUCH)).alias("matter_id"),
+            "n",
+        )
+        .groupBy(DAY, "aid", "matter_id")
+        .agg(F.sum("n").cast("long").alias("registrations"))
+    )
