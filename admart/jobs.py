@@ -507,6 +507,13 @@ def stream_hourly_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.current_hourly_exposures(spark, out)
 
 
+def stream_exposure_rate_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exposure reach and rate per day and channel key, kept current by a stream over the session log."""
+    out, ckpt = _stream_paths(spark, data_dir, "stream_exposure_rate_by_channel")
+    run_to_end(streams.start_channel_exposure_rates(spark, data_dir, out, ckpt, SESSION_FILES))
+    return streams.current_channel_exposure_rates(spark, out)
+
+
 def stream_session_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's funnel progress, kept current by a stream over the session log."""
     out, ckpt = _stream_paths(spark, data_dir, "stream_session_state")

@@ -40,7 +40,7 @@ from admart.model import (
     STAGE_EXPOSURE,
     STAGE_TARGET,
 )
-from admart.plans import detail, landing
+from admart.plans import detail, landing, marts
 from admart.streaming.sources import (
     append_files,
     latest_values,
@@ -106,6 +106,17 @@ def hourly_exposure_counts(sessions: DataFrame) -> DataFrame:
     )
 
 
+def channel_exposure_rates(sessions: DataFrame) -> DataFrame:
+    """Running exposure reach and rate per day and channel key.
+
+    The batch job's one-pass plan is already a valid streaming plan: a
+    deduplication of (day, channel key, stage, device) followed by one
+    aggregation with conditional counts, then a filter and the rate on the
+    aggregated row. Each batch's updated keys carry their new reach and rate.
+    """
+    return marts.exposure_rate_by_channel_from_log(sessions)
+
+
 def _stage_flag(code: str) -> str:
     return f"stage_{code}"
 
@@ -148,6 +159,11 @@ SESSION_PROGRESS_SCHEMA = T.StructType(
     + [T.StructField(_stage_flag(c), T.IntegerType()) for c in STAGE_CODES]
     + [T.StructField("row_count", T.LongType()), T.StructField("last_ct", T.LongType())]
 )
+CHANNEL_RATES_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in CHANNEL_KEY]
+    + [T.StructField("exposure_count", T.LongType()), T.StructField("exposure_rates", T.DoubleType())]
+    + [T.StructField(DAY, T.StringType())]
+)
 SCORES_SCHEMA = T.StructType(
     [T.StructField(DAY, T.StringType()), T.StructField("users", T.StringType()), T.StructField("score", T.LongType())]
 )
@@ -209,6 +225,15 @@ def start_hourly_exposures(
     return publish_updates(stream, out, checkpoint, available_now)
 
 
+def start_channel_exposure_rates(
+    spark: SparkSession, source: str, out: str, checkpoint: str,
+    name_glob: str = "*.parquet", max_files: int | None = None, available_now: bool = True,
+) -> StreamingQuery:
+    """Publish running exposure reach and rate per day and channel key to the changelog ``out``."""
+    stream = channel_exposure_rates(_sessions(spark, source, name_glob, max_files))
+    return publish_updates(stream, out, checkpoint, available_now)
+
+
 def start_session_state(
     spark: SparkSession, source: str, out: str, checkpoint: str,
     name_glob: str = "*.parquet", max_files: int | None = None, available_now: bool = True,
@@ -269,6 +294,10 @@ def current_customer_counts(spark: SparkSession, out: str) -> DataFrame:
     return counts.select(*CHANNEL_KEY, "user_count", "total_count", DAY)
 
 
+def current_channel_exposure_rates(spark: SparkSession, out: str) -> DataFrame:
+    return latest_values(spark, out, CHANNEL_RATES_SCHEMA, [DAY, *CHANNEL_KEY])
+
+
 def current_hourly_exposures(spark: SparkSession, out: str) -> DataFrame:
     return latest_values(spark, out, HOURLY_EXPOSURES_SCHEMA, ["hour_start", *CHANNEL_KEY])
 

@@ -23,6 +23,7 @@ SAME_AS_BATCH = {
     "stream_customers_by_channel": "customers_by_channel",
     "stream_user_scores": "user_scores",
     "stream_action_log_load": "load_action_log_text",
+    "stream_exposure_rate_by_channel": "exposure_rate_by_channel",
 }
 
 
@@ -154,3 +155,11 @@ def test_row_digest_tells_null_from_text(spark):
     )
     digests = rows.select(row_digest(["x", "y"]).alias("d"))
     assert digests.distinct().count() == 3
+
+
+def test_channel_rates_survive_restart(spark, sf_small, session_source):
+    out = run_in_two_sittings(
+        lambda src, o, c: streams.start_channel_exposure_rates(spark, src, o, c, max_files=1), session_source
+    )
+    expected = marts.exposure_rate_by_channel_from_log(read_table(spark, sf_small, "release_session_log"))
+    assert_same_rows(streams.current_channel_exposure_rates(spark, out), expected.toPandas())
