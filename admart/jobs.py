@@ -76,6 +76,11 @@ def customer_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(df, spark, data_dir, "customer_cube")
 
 
+def customer_cube_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer device counts per ISO week for all 64 subsets of the segment key."""
+    return marts.customer_cube_by_week(detail.customer_detail(sessions(spark, data_dir)))
+
+
 def exposure_rate_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exposed devices per channel key and their ratio to customer devices; stored by day."""
     df = marts.exposure_rate_by_channel_from_log(sessions(spark, data_dir))

@@ -189,3 +189,21 @@ def exposure_cube_subtotals(
         rounded_rate(F.col("r.exposure_count"), F.col("c.user_count")).alias("exposure_rates"),
         F.col(f"r.{DAY}").alias(DAY),
     )
+
+
+def customer_cube_by_week(customer_detail: DataFrame) -> DataFrame:
+    """Per ISO week (Monday start), distinct devices and device rows for all 64 subsets of the segment key.
+
+    A device is counted once per week and cell, however many days it shows
+    up; segments come from each row as in the daily cube. Rows are reduced to
+    one per week, segment and device first, and the cube splits single- and
+    multi-segment devices as the daily cube does.
+    """
+    week = F.date_format(F.date_trunc("week", F.try_to_date(F.col(DAY), "yyyy-MM-dd")), "yyyy-MM-dd")
+    seg = segment_rows(customer_detail).withColumn("week_start", week)
+    per_device = seg.groupBy("week_start", *SEGMENT_KEY, "device_num").agg(F.count("device_num").alias("n"))
+    cube = exact_distinct_cube(
+        per_device, SEGMENT_KEY, "device_num", weight="n",
+        distinct_name="user_count", weight_name="total_count", day="week_start",
+    )
+    return cube.select(*SEGMENT_KEY, "user_count", "total_count", "grouping_id", "week_start")
