@@ -414,34 +414,52 @@ def late_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_late_session_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the late batch into the warehouse copy of the log and refresh the affected days.
-
-    The first run copies the input log into the warehouse; each run then
-    rewrites only the days that gain rows and rebuilds the seven release
-    tables for those days.
+    """Merge the late batch into the session log without repeats and refresh the affected days.
+
+    The log is kept as its loaded files plus a day-partitioned table of the
+    late rows accepted so far, so the log itself is never copied or
+    rewritten. Each run adds the batch's rows not yet in either part,
+    rewrites only the affected days' partitions of the late-row table (their
+    earlier late rows plus the new ones), and rebuilds the seven release
+    tables for those days. Returns the merged log; applying the same batch
+    again adds nothing.
     """
-    path = table_path(spark, data_dir, "release_session_log")
-    log_df = sessions(spark, data_dir)
-    if not _exists(spark, path):
-        write_partitions(log_df, path, rebalance=False)
-    current = read_partitions(spark, path, log_df.schema)
+    base = sessions(spark, data_dir)
+    late_path = table_path(spark, data_dir, "release_session_log_late_rows")
+
+    def accepted() -> DataFrame:
+        if _exists(spark, late_path):
+            return read_partitions(spark, late_path, base.schema)
+        return spark.createDataFrame([], base.schema)
+
+    current = base.unionByName(accepted())
     batch = read_table(spark, data_dir, "release_session_late")
     shared_dir(spark)
     added = late.new_late_rows(current, batch).checkpoint()
     days = [r[DAY] for r in added.select(DAY).distinct().collect()]
     if days:
-        affected = current.where(F.col(DAY).isin(days)).unionByName(added).checkpoint()
-        write_partitions(affected, path, rebalance=False)
-        refreshed = read_partitions(spark, path, log_df.schema).where(F.col(DAY).isin(days))
+        # Materialised before the write, because the write replaces the partitions it reads.
+        rewritten = accepted().where(F.col(DAY).isin(days)).unionByName(added).checkpoint()
+        write_partitions(rewritten, late_path, rebalance=False)
+        refreshed = base.where(F.col(DAY).isin(days)).unionByName(accepted().where(F.col(DAY).isin(days)))
         backfill.refresh_release_days(spark, refreshed, days, lambda name: table_path(spark, data_dir, name))
-    return read_partitions(spark, path, log_df.schema)
+    return base.unionByName(accepted())
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a stored table at ``path`` holds committed content.
+
+    A plain write leaves a ``_SUCCESS`` marker; a write with dynamic partition
+    overwrite moves finished partition folders into place and leaves none, so
+    any visible child (not a hidden or ``_``-prefixed staging entry) counts.
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    if not fs.exists(hpath):
+        return False
+    return any(not st.getPath().getName().startswith(("_", ".")) or st.getPath().getName() == "_SUCCESS"
+               for st in fs.listStatus(hpath))
 
 
 # Backfills ---------------------------------------------------------------------
