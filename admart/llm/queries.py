@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from admart.llm import language, mixing, quality, sharding, simhash, tokens
+from admart.llm import contamination, language, mixing, quality, sharding, simhash, tokens
 from admart.runtime import shared_dir
 
 #: The tokenizer of the token files, in the folder that TOKENIZER_DIR names, and the id that ends a document.
@@ -75,3 +75,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language; one in five documents is held out from learning."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     return language.identify(docs).select("doc_id", language.held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items that documents hold, at a shingle similarity of 0.8 or more."""
+    return contamination.contained_items(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
