@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from admart.llm import contamination, language, mixing, quality, sharding, simhash, tokens
+from admart.llm import contamination, html_text, language, licences, mixing, quality, sharding, simhash, tokens
 from admart.runtime import shared_dir
 
 #: The tokenizer of the token files, in the folder that TOKENIZER_DIR names, and the id that ends a document.
@@ -80,3 +80,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The benchmark items that documents hold, at a shingle similarity of 0.8 or more."""
     return contamination.contained_items(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's main text."""
+    return html_text.main_text(table(spark, data_dir, "pages"))
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence notice in the documents, with its family."""
+    return licences.notices(table(spark, data_dir, "documents"))

@@ -22,7 +22,7 @@ def test_finds_what_a_full_search_finds(spark):
     word = lambda: rng.choice("bcdfghéklm") + rng.choice("aeiou") + rng.choice(["n", "r", "st", ""])
     items = [" ".join(word() for _ in range(n)) for n in (5, 6, 30, 30, 45, 80)] + ["too short item", "", None]
     texts = [None, "", "one word"]
-    for i in range(120):
+    for i in range(260):
         body = [word() for _ in range(rng.randint(0, 200))]
         own = (items[i % 6]).split()
         for _ in range(i % 5):
