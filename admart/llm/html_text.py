@@ -21,9 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Pages of the table that the labeller learns from, chosen by a hash of their address, and blocks used of each.
-SAMPLE_PAGES, SAMPLE_BLOCKS = 240, 96
-COMPOSED_PAGES = 360
+#: Pages of the table that the labeller learns from, chosen by a hash of their text, and blocks used of each.
+SAMPLE_PAGES, SAMPLE_BLOCKS = 120, 64
+COMPOSED_PAGES = 300
 PATH_SIZE, WORD_SIZE, HIDDEN = 48, 12, 16
 #: Pages labelled side by side.
 PAGES_AT_ONCE = 256
@@ -235,7 +235,7 @@ class Labeller:
         states = np.concatenate([ahead, back[::-1], np.ones((*x.shape[:2], 1))], 2)
         return _sigmoid(states @ self.weights[2]), states, [kept, kept_back]
 
-    def fit(self, pages: list[np.ndarray], labels: list[np.ndarray], rounds: int = 18, seed: int = 9) -> None:
+    def fit(self, pages: list[np.ndarray], labels: list[np.ndarray], rounds: int = 12, seed: int = 9) -> None:
         """Adam steps on the mean log loss of blocks with a label (NaN has none)."""
         rng, step = np.random.default_rng(seed), 0
         mean, square = [np.zeros_like(w) for w in self.weights], [np.zeros_like(w) for w in self.weights]
@@ -274,8 +274,10 @@ class Labeller:
 
 def learn(pages: DataFrame) -> Labeller:
     """Fit a labeller to composed layouts and to a bounded sample of pages whose markup names their parts."""
-    sample = pages.select(F.col("html").cast("string").alias("html")).where("html is not null")
-    read = [read_blocks(r.html)[:SAMPLE_BLOCKS] for r in sample.orderBy(F.xxhash64("html")).limit(SAMPLE_PAGES).collect()]
+    given = pages.select(F.col("html").cast("string").alias("html")).where("html is not null").withColumn("draw", F.xxhash64("html"))
+    last = given.select("draw").distinct().orderBy("draw").limit(SAMPLE_PAGES).agg(F.max("draw")).first()[0]
+    sample = given.where(F.col("draw") <= last).groupBy("draw").agg(F.min("html").alias("html")).orderBy("draw").collect() if last is not None else []
+    read = [read_blocks(r.html)[:SAMPLE_BLOCKS] for r in sample]
     words = sorted({w for blocks in read for b in blocks for w in b.text.split()[:30]}) or ["word", "text", "more"]
     rng, describer, labeller = np.random.default_rng(21), Describer(), Labeller()
     read = [b for b in read if b] + [compose(rng, words) for _ in range(COMPOSED_PAGES)]
