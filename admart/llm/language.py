@@ -207,15 +207,14 @@ def predict(docs: DataFrame, model: Model) -> DataFrame:
     """
     names = [c for c in docs.columns if c not in ("lang_pred", "score")]
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    text = F.col("text").cast("string")
-    given = docs.select(*names, F.when(has_letters(text), text).cast("binary").alias("_letters"))
+    given = docs.select(*names, has_letters(F.col("text")).alias("_letters"))
     schema = docs.select(*names).schema.add("lang_pred", "string", False).add("score", "double", False)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         field = shared.value
         for batch in batches:
             best, score = np.full(batch.num_rows, -1), np.zeros(batch.num_rows)
-            for piece in pieces(batch["_letters"]) if field.languages else ():
+            for piece in pieces(batch["text"].cast(pa.binary())) if field.languages else ():
                 features, first, doc = word_features(piece)
                 found = marginals(emissions(field.weights, features, first), field.transitions, doc)
                 n = len(piece.bounds) - 1
@@ -224,6 +223,8 @@ def predict(docs: DataFrame, model: Model) -> DataFrame:
                 rows = slice(piece.first_row, piece.first_row + n)
                 best[rows] = np.where(words > 0, share.argmax(1), -1)
                 score[rows] = np.clip(share.max(1) / np.maximum(words, 1e-9), 0, 1)
+            unread = ~np.asarray(batch["_letters"].to_numpy(zero_copy_only=False), bool)
+            best[unread], score[unread] = -1, 0
             names_out = [field.languages[i] if i >= 0 else UNKNOWN for i in best]
             columns = [*batch.columns[:-1], pa.array(names_out, pa.string()), pa.array(score)]
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], "lang_pred", "score"])

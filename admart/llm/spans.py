@@ -15,10 +15,10 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once; a longer text is handled alone. Working memory is about 60 times this.
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 19
 
 _rng = np.random.default_rng(11)
-_BYTE_VALUE = _rng.integers(1, 1 << 63, 256, dtype=np.uint64)
+BYTE_VALUE = _rng.integers(1, 1 << 63, 256, dtype=np.uint64)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
@@ -90,7 +90,7 @@ def hash_spans(data: np.ndarray, spans: Spans, translate: np.ndarray | None = No
         return np.zeros(0, np.uint64)
     first = np.cumsum(size) - size
     within = np.arange(int(size.sum())) - np.repeat(first, size)
-    values = _BYTE_VALUE if translate is None else _BYTE_VALUE[translate]
+    values = BYTE_VALUE if translate is None else BYTE_VALUE[translate]
     terms = values[data[np.repeat(spans.start, size) + within]]
     terms *= powers(_STEP, int(size.max()))[within]
     return mix(np.add.reduceat(terms, first) + size.astype(np.uint64))
