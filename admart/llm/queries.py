@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from admart.llm import contamination, html_text, language, licences, mixing, quality, sharding, simhash, tokens
+from admart.llm import contamination, html_text, language, licences, mixing, quality, repeats, sharding, simhash, tokens
 from admart.runtime import shared_dir
 
 #: The tokenizer of the token files, in the folder that TOKENIZER_DIR names, and the id that ends a document.
@@ -90,3 +90,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every licence notice in the documents, with its family."""
     return licences.notices(table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document goes when repeated strings of 200 bytes are removed, and a digest of what stays."""
+    found = repeats.without_repeats(table(spark, data_dir, "documents"), length=200)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
