@@ -92,14 +92,15 @@ def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> dict[str, float]
     return {s: n**exponent for s, n in named.items()} | {OTHERS: max(1, rest - sum(named.values())) ** exponent}
 
 
-def schedule(docs: DataFrame, weights: dict[str, float], block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def schedule(docs: DataFrame, weights: dict[str, float], block_bytes: int = BLOCK_BYTES, size: Column | None = None) -> DataFrame:
     """Add ``stream``, ``block``, ``slot`` and ``start``; sorted by slot and start, documents follow the weights.
 
     ``weights`` maps values of ``source`` to positive numbers; all other
     sources and null form the stream ``OTHERS``, with the smallest weight if
     it is not given. Within a stream documents come in an order set by a hash
     of their id; ``start`` is the stream's text before the document and
-    ``block`` the block that this falls in. Repeated rows are placed one by one.
+    ``block`` the block that this falls in. ``size`` gives a document's amount
+    of text if it is not that of ``text``. Repeated rows are placed one by one.
     """
     if len(weights) > MOST_SOURCES + 1 or any(w <= 0 for w in weights.values()):
         raise ValueError(f"give at most {MOST_SOURCES} sources a weight, and positive ones")
@@ -108,7 +109,7 @@ def schedule(docs: DataFrame, weights: dict[str, float], block_bytes: int = BLOC
     mark = F.shiftrightunsigned(F.xxhash64("doc_id"), 1)
     rows = docs.select(
         "*", F.when(source.isin([s for s in weights if s != OTHERS]), source).otherwise(OTHERS).alias("stream"),
-        text_bytes(F.col("text")).alias("_size"), mark.alias("_mark"), F.floor(mark / (2**63 // SLICES)).cast("int").alias("_slice"),
+        (text_bytes(F.col("text")) if size is None else size).alias("_size"), mark.alias("_mark"), F.floor(mark / (2**63 // SLICES)).cast("int").alias("_slice"),
     )
     sizes = {r.stream: r.n for r in rows.groupBy("stream").agg(F.sum("_size").alias("n")).collect()}
     found = phases(weights, {s: -(-n // block_bytes) for s, n in sizes.items()})
@@ -129,6 +130,7 @@ def schedule(docs: DataFrame, weights: dict[str, float], block_bytes: int = BLOC
 def mixed(docs: DataFrame, weights: dict[str, float] | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The documents with their columns, sorted so that files written from them follow the mix from first to last."""
     columns = [F.col(c) for c in docs.columns]
-    placed = schedule(docs.select(F.struct("*").alias("_row"), "doc_id", "text", "source"), weights or tempered_weights(docs), block_bytes)
+    rows = docs.select(F.struct("*").alias("_row"), "doc_id", "source", text_bytes(F.col("text")).alias("_bytes"))
+    placed = schedule(rows, weights or tempered_weights(docs), block_bytes, F.col("_bytes"))
     order = ["slot", "start", "stream"]
     return placed.repartitionByRange(*order).sortWithinPartitions(*order).select("_row.*").select(*columns)

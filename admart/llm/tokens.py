@@ -30,7 +30,7 @@ BLOCK = 1 << 16
 #: Bytes of an id, and so planes of a block.
 PLANES = 4
 #: Words whose ids a worker remembers; all are forgotten when there are more.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 150_000
 
 CHUNK_SCHEMA = "part int, start_in_part long, n_ids long, doc_ids array<long>, lengths array<long>, planes array<binary>"
 
@@ -120,7 +120,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """(doc_id, start, n_tokens, ids) per document: its place among all ids and its ids as little-endian 32-bit integers."""
     chunks = spark.read.schema(CHUNK_SCHEMA).parquet(path)
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per writing task.
+    # One short row per file written, so the ids need not be shuffled to it.
     parts = chunks.groupBy("part").agg(F.sum("n_ids").alias("n")).select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,4 +135,4 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, ["part", "doc_id", "start", "n_tokens", "ids"])
 
     found = chunks.mapInArrow(documents, "part int, doc_id long, start long, n_tokens long, ids binary")
-    return found.join(parts, "part").select("doc_id", (F.col("first") + F.col("start")).alias("start"), "n_tokens", "ids")
+    return found.join(F.broadcast(parts), "part").select("doc_id", (F.col("first") + F.col("start")).alias("start"), "n_tokens", "ids")
