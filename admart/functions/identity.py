@@ -73,12 +73,12 @@ def idcard_class(idcard: str | Column = "idcard") -> Column:
     'bad_date' has that shape with an impossible date. The check character is not verified.
     """
     c = _col(idcard)
-    shaped18 = c.rlike(r"^[0-9]{17}[0-9X]$")
+    shaped18 = c.rlike(r"^[0-9]{17}[0-9X]\z")
     return (
         F.when(c.isNull(), F.lit("absent"))
         .when(shaped18 & _birth_date(c).isNotNull(), F.lit("id18"))
         .when(shaped18, F.lit("bad_date"))
-        .when(c.rlike(r"^[0-9]{15}$"), F.lit("id15"))
+        .when(c.rlike(r"^[0-9]{15}\z"), F.lit("id15"))
         .otherwise(F.lit("other"))
     )
 

@@ -90,11 +90,11 @@ def exposure_rate_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 def exposure_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exposed devices per full segment and their ratio to the segment's customer devices; stored by day.
 
-    Reads the stored customer detail table for both the segments and the
-    cube, so the target payloads are parsed once.
+    Reads the stored customer detail table for both the exposed and the
+    customer devices, so the target payloads are parsed once.
     """
     cd = customer_detail(spark, data_dir)
-    df = marts.exposure_rate_by_segment(sessions(spark, data_dir), cd, marts.customer_cube(cd))
+    df = marts.exposure_rate_by_segment(sessions(spark, data_dir), cd, marts.segment_customers(cd))
     return store(df, spark, data_dir, "exposure_rate_by_segment")
 
 

@@ -77,20 +77,20 @@ def _nearest_in_bucket(probes: DataFrame, touches: DataFrame) -> DataFrame:
     null_touch = F.lit(None).cast(touches.select(touch.alias("t")).schema["t"].dataType)
     p = probes.select(
         "device_num", _bucket(F.col("probe_ct")).alias("bucket"), F.col("probe_ct").alias("t"),
-        F.lit(0).alias("kind"), F.lit(None).cast("string").alias("s"), F.lit(None).cast("string").alias("c"),
+        F.lit(0).alias("kind"),
         null_touch.alias("touch"), DAY, "reg_ct", "n",
     )
     e = touches.select(
         "device_num", _bucket(F.col("ct")).alias("bucket"), F.col("ct").alias("t"),
-        F.lit(1).alias("kind"), F.col("sources").alias("s"), F.col("channels").alias("c"),
+        F.lit(1).alias("kind"),
         touch.alias("touch"),
         F.lit(None).cast("string").alias(DAY), F.lit(None).cast("long").alias("reg_ct"), F.lit(None).cast("long").alias("n"),
     )
-    # Reversed order of (time, probe before touch, source, channel): the last touch seen
+    # Reversed order of (time, probe before touch, whole touch): the last touch seen
     # before a probe is the nearest touch at or after it.
     w = (
         Window.partitionBy("device_num", "bucket")
-        .orderBy(F.col("t").desc(), F.col("kind").desc(), F.col("s").desc_nulls_last(), F.col("c").desc_nulls_last())
+        .orderBy(F.col("t").desc(), F.col("kind").desc(), F.col("touch").desc())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     found = p.unionByName(e).select(

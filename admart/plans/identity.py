@@ -2,13 +2,9 @@
 
 Devices and well-formed (id18) id cards form a bipartite graph; an edge
 joins a device and an id card that appear on the same customer row. Its
-connected components are found by iterative min-label propagation: every
-node repeatedly takes the smallest device id among its neighbours' labels
-until nothing changes, so each component ends labelled with its smallest
-device id. Every step is a distributed join and aggregation over edges;
-labels are checkpointed to the shared checkpoint folder every round to
-keep lineage short. Hub devices (one device rotating through many id cards)
-are handled by map-side partial aggregation and adaptive skew-join splitting.
+connected components are found by ``admart.operators.components`` in a number
+of rounds that grows with the logarithm of the longest chain, and each is
+labelled with its smallest device id.
 """
 
 from __future__ import annotations
@@ -18,6 +14,8 @@ from pyspark.sql import functions as F
 
 from admart.functions import idcard_class
 from admart.model import CHANNEL_KEY, DAY
+from admart.operators.components import connected_components
+
 
 def identity_edges(customer_detail: DataFrame) -> DataFrame:
     """Distinct (device, id18 id card) pairs of customer rows."""
@@ -31,48 +29,32 @@ def identity_edges(customer_detail: DataFrame) -> DataFrame:
 def device_components(customer_detail: DataFrame) -> DataFrame:
     """One row per customer device: its component id and the component's device and id-card counts.
 
-    Runs until the labels stop changing. Each round's labels are written to
-    the shared checkpoint folder, which cuts the lineage and lets a lost
-    executor be recovered from that round instead of from the start.
+    A device without a well-formed id card is a component of its own.
     """
-    edges = identity_edges(customer_detail).checkpoint()
+    # Devices sort before id cards, so a component is named after its smallest device.
+    edges = identity_edges(customer_detail).select(F.concat(F.lit("0"), "device_num"), F.concat(F.lit("1"), "idcard"))
+    found = connected_components(edges)
+    nodes = found.union(found.select("component", "component").distinct()).distinct()
+    is_device = F.col("node").startswith("0")
+    sizes = nodes.groupBy("component").agg(
+        F.count_if(is_device).alias("component_devices"), F.count_if(~is_device).alias("component_idcards")
+    )
+    linked = nodes.where(is_device).join(sizes, "component").select(
+        F.substring("node", 2, 1 << 30).alias("device_num"), F.substring("component", 2, 1 << 30).alias("component_id"),
+        "component_devices", "component_idcards",
+    )
     devices = customer_detail.where(F.col("device_num").isNotNull()).select("device_num").distinct()
-    labels = devices.select("device_num", F.col("device_num").alias("label")).checkpoint()
-    while True:
-        card_labels = edges.join(labels, "device_num").groupBy("idcard").agg(F.min("label").alias("label"))
-        via_cards = edges.join(card_labels, "idcard").select("device_num", "label")
-        new_labels = (
-            labels.unionByName(via_cards).groupBy("device_num").agg(F.min("label").alias("label"))
-        )
-        new_labels = new_labels.checkpoint()
-        changed = (
-            new_labels.alias("n")
-            .join(labels.alias("o"), "device_num")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = new_labels
-        if changed == 0:
-            break
-    card_labels = edges.join(labels, "device_num").groupBy("idcard").agg(F.min("label").alias("component_id"))
-    dev_counts = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_devices"))
-    card_counts = card_labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_idcards"))
-    return (
-        labels.join(dev_counts, "label")
-        .join(card_counts, labels["label"] == card_counts["component_id"], "left")
-        .select(
-            "device_num",
-            F.col("label").alias("component_id"),
-            "component_devices",
-            F.coalesce(F.col("component_idcards"), F.lit(0)).cast("long").alias("component_idcards"),
-        )
+    return devices.join(linked, "device_num", "left").select(
+        "device_num",
+        F.coalesce("component_id", "device_num").alias("component_id"),
+        F.coalesce("component_devices", F.lit(1)).cast("long").alias("component_devices"),
+        F.coalesce("component_idcards", F.lit(0)).cast("long").alias("component_idcards"),
     )
 
 
 def persons_by_channel(customer_detail: DataFrame, components: DataFrame) -> DataFrame:
     """Distinct devices and distinct persons (device components) per day and channel key."""
-    rows = customer_detail.where(F.col("device_num").isNotNull()).select(DAY, *CHANNEL_KEY, "device_num")
+    rows = customer_detail.where(F.col("device_num").isNotNull()).select(DAY, *CHANNEL_KEY, "device_num").distinct()
     joined = rows.join(components.select("device_num", "component_id"), "device_num", "left")
     return joined.groupBy(DAY, *CHANNEL_KEY).agg(
         F.count_distinct("device_num").alias("devices"),

@@ -105,9 +105,11 @@ def cumulative_user_scores(
     )
 
 
-def user_tier_current(tiers_with_scores: DataFrame) -> DataFrame:
+def user_tier_current(tiers_with_scores: DataFrame, tie: str | None = None) -> DataFrame:
     """One row per user with the tier and score of the user's latest day (the latest day wins).
 
+    Of several rows for that day the one with the highest ``tie`` column wins, if given.
+
     Picks the latest row with ``max_by`` per user, an aggregation that merges
     partial results, so reapplying a day or applying days out of order gives
     the same answer.
@@ -115,19 +117,19 @@ def user_tier_current(tiers_with_scores: DataFrame) -> DataFrame:
     latest = (
         tiers_with_scores.where(F.col("user").isNotNull())
         .groupBy("user")
-        .agg(F.max_by(F.struct("ulevel", "score", DAY), F.col(DAY)).alias("t"))
+        .agg(F.max_by(F.struct("ulevel", "score", DAY), F.struct(DAY, *([tie] if tie else []), "score", "ulevel")).alias("t"))
     )
     return latest.select("user", "t.ulevel", "t.score", F.col(f"t.{DAY}").alias("tier_day"))
 
 
 def upsert_current_tiers(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge daily tiers into a current-tier table keyed by user; a later day replaces an earlier one."""
-    incoming = updates.select("user", "ulevel", "score", F.col(DAY).alias("tier_day"))
-    return user_tier_current(
-        current.select("user", "ulevel", "score", F.col("tier_day").alias(DAY)).unionByName(
-            incoming.select("user", "ulevel", "score", F.col("tier_day").alias(DAY))
-        )
-    )
+    """Merge daily tiers into a current-tier table keyed by user; a later day replaces an earlier one.
+
+    For a day that is there already the incoming row wins, so a day whose score changed is corrected.
+    """
+    known = current.select("user", "ulevel", "score", F.col("tier_day").alias(DAY), F.lit(0).alias("incoming"))
+    incoming = updates.select("user", "ulevel", "score", DAY, F.lit(1).alias("incoming"))
+    return user_tier_current(known.unionByName(incoming), tie="incoming")
 
 
 def user_tier_history(tiers: DataFrame) -> DataFrame:

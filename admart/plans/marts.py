@@ -145,6 +145,12 @@ def exposure_segment_pairs(sessions: DataFrame, customer_detail: DataFrame) -> D
     return exposures.join(segments, [DAY, "release_session"], "inner").select(DAY, *SEGMENT_KEY, "device_num")
 
 
+def segment_customers(customer_detail: DataFrame) -> DataFrame:
+    """The full-detail cells of the customer cube (grouping id 0), by a plain grouping."""
+    counts = segment_rows(customer_detail).groupBy(DAY, *SEGMENT_KEY).agg(F.count_distinct("device_num").alias("user_count"))
+    return counts.withColumn("grouping_id", F.lit(0).cast("long"))
+
+
 def exposure_rate_by_segment(
     sessions: DataFrame, customer_detail: DataFrame, cube: DataFrame
 ) -> DataFrame:

@@ -314,13 +314,13 @@ def hot_device_report(sessions: DataFrame, min_share: float = 0.01) -> DataFrame
     )
 
 
-_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def geo_grid_customers(customer_detail: DataFrame) -> DataFrame:
     """Distinct customer devices per day on a grid of tenth-degree longitude/latitude cells."""
     def cell(c):
-        return F.floor(F.col(c).try_cast("decimal(38,12)") * F.lit(10)).try_cast("int")
+        return F.floor(F.col(c).try_cast("decimal(30,20)") * F.lit(10).cast("decimal(2,0)")).try_cast("int")
 
     rows = customer_detail.where(
         F.col("device_num").isNotNull()

@@ -13,13 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from admart.model import TABLE_SCHEMAS
+from admart.model import DAY, TABLE_SCHEMAS
 
 
 def table_location(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def _by_day_folders(df: DataFrame) -> bool:
+    """Whether the files lie in one folder per day, so that the day comes from their path."""
+    return any(f"/{DAY}=" in path for path in df.inputFiles()[:1])
+
+
 def _same_type(found: T.DataType, wanted: T.DataType) -> bool:
     if isinstance(wanted, T.TimestampType):
         return isinstance(found, (T.TimestampType, T.TimestampNTZType))
@@ -47,14 +52,23 @@ def read_table(
 ) -> DataFrame:
     """Read one input table by its declared columns, in declared order.
 
+    The table is a Parquet file or a folder of files, also one with a folder
+    per day (``bdp_day=...``). ``data_dir`` may name a catalog database instead.
+
     The file schema is checked first (a footer read, no data), then the scan
     projects exactly the declared columns so that column pruning and filter
     pushdown reach the Parquet reader.
     """
     wanted = schema or TABLE_SCHEMAS[name]
-    path = table_location(data_dir, name)
-    validate_columns(spark.read.parquet(path).schema, wanted, name)
-    df = spark.read.parquet(path)
+    if "/" not in data_dir and spark.catalog.tableExists(f"{data_dir}.{name}"):
+        df = spark.table(f"{data_dir}.{name}")
+    else:
+        df = spark.read.parquet(table_location(data_dir, name))
+        if DAY in df.columns and not _same_type(df.schema[DAY].dataType, T.StringType()) and _by_day_folders(df):
+            # A day taken from a folder's name is read as text, so that filters on it choose folders.
+            as_text = T.StructType([T.StructField(f.name, T.StringType()) if f.name == DAY else f for f in df.schema.fields])
+            df = spark.read.schema(as_text).parquet(table_location(data_dir, name))
+    validate_columns(df.schema, wanted, name)
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in wanted.fields])
 
 

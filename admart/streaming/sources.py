@@ -21,6 +21,12 @@ from pyspark.sql.streaming import StreamingQuery
 BATCH_COLUMN = "batch_id"
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.exists(place) and store.getFileStatus(place).isDirectory()
+
+
 def read_landing(
     spark: SparkSession,
     folder: str,
@@ -30,10 +36,19 @@ def read_landing(
 ) -> DataFrame:
     """Parquet files arriving in ``folder`` (names matching ``name_glob``) as a stream with a declared schema.
 
+    A ``name_glob`` without ``*`` names one table in ``folder``: a file or a folder of files.
+
     ``max_files_per_trigger`` bounds how many new files one micro-batch takes,
     which bounds the batch size when a backlog has built up.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", name_glob)
+    reader = spark.readStream.schema(schema)
+    if "*" in name_glob:
+        reader = reader.option("pathGlobFilter", name_glob)
+    else:
+        folder = f"{folder.rstrip('/')}/{name_glob}"
+        if not _is_folder(spark, folder):
+            # Spark takes a plain path for a folder, but a pattern may fit a file.
+            folder = f"{folder[:-1]}[{folder[-1]}]"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(folder)
