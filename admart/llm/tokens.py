@@ -29,8 +29,8 @@ from admart.llm.spans import pieces
 BLOCK = 1 << 16
 #: Bytes of an id, and so planes of a block.
 PLANES = 4
-#: Words whose ids a worker remembers; all are forgotten when there are more.
-KNOWN_WORDS = 150_000
+#: Words whose ids a worker remembers, the first it meets; others are encoded again for each piece of text.
+KNOWN_WORDS = 400_000
 
 CHUNK_SCHEMA = "part int, start_in_part long, n_ids long, doc_ids array<long>, lengths array<long>, planes array<binary>"
 
@@ -46,21 +46,28 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[bytes, bytes] = {}
 
-    def learn(self, words: set[bytes]) -> None:
-        new = list(words.difference(self.known))
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known.clear()
-            new = list(words)
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found, strict=True))
+    def ids(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Ids of distinct words, encoded as lines of many words and parted where the words start."""
+        found = {}
+        lines = [words[at : at + 500] for at in range(0, len(words), 500)]
+        texts = [[w.decode() for w in line] for line in lines]
+        for line, text, coded in zip(lines, texts, self.tokenizer.encode_batch([" ".join(t) for t in texts], add_special_tokens=False), strict=True):
+            starts = np.cumsum([0, *(len(w) + 1 for w in text)])
+            begins = np.fromiter((o[0] for o in coded.offsets), np.int64, len(coded.offsets))
+            cuts = (np.searchsorted(begins, starts) * PLANES).tolist()
+            ids = np.array(coded.ids, "<u4").tobytes()
+            found.update((w, ids[a:b]) for w, a, b in zip(line, cuts, cuts[1:]))
+        return found
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Each text's ids as little-endian 32-bit integers."""
         words = [t.lower().split() for t in texts]
-        self.learn(set().union(*words))
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+        new = self.ids(list(set().union(*words).difference(self.known)))
+        if len(self.known) + len(new) <= KNOWN_WORDS:
+            self.known.update(new)
+            new = {}
+        known = self.known
+        return [b"".join([known.get(x) or new.get(x, b"") for x in w]) for w in words] if new else [b"".join(map(known.__getitem__, w)) for w in words]
 
 
 @lru_cache(maxsize=1)
