@@ -30,7 +30,7 @@ BLOCK = 1 << 16
 #: Bytes of an id, and so planes of a block.
 PLANES = 4
 #: Words whose ids a worker remembers, the first it meets; others are encoded again for each piece of text.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 800_000
 
 CHUNK_SCHEMA = "part int, start_in_part long, n_ids long, doc_ids array<long>, lengths array<long>, planes array<binary>"
 
