@@ -2,8 +2,9 @@
 
 A field is the value of a top-level key when the payload parses as a JSON
 object; a key written twice gives its first value and a JSON number gives its
-number text. Anything else (null, truncated text, a top-level array or scalar)
-gives null, and never fails the job.
+shortest decimal text (``109.489620`` gives ``109.48962``). Anything else
+(null, truncated text, a top-level array or scalar) gives null, and never
+fails the job.
 """
 
 from __future__ import annotations
@@ -18,9 +19,23 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _is_json(e: Column) -> Column:
+    """Whether the whole text is one JSON value.
+
+    Spark's parser stops after the first value and takes single quotes. Text
+    after that value shows when the text is wrapped in an array and in an
+    object, and single quotes remain when double-quoted strings are cut out.
+    """
+    one_item = F.json_array_length(F.concat(F.lit("["), e, F.lit("]"))) == 1
+    one_field = F.json_object_keys(F.concat(F.lit('{"k":'), e, F.lit("}"))).isNotNull()
+    unquoted = F.regexp_replace(e, r'"(?:[^"\\]|\\.)*+"', "")
+    return one_item & one_field & (~e.contains("'") | ~unquoted.contains("'"))
+
+
 def is_json_object(exts: str | Column = "exts") -> Column:
-    """True when the text parses as a JSON object, false otherwise (null included)."""
-    return F.coalesce(F.json_object_keys(_col(exts)).isNotNull(), F.lit(False))
+    """True when the text is a JSON object and nothing else, false otherwise (null included)."""
+    e = _col(exts)
+    return F.coalesce(F.json_object_keys(e).isNotNull() & _is_json(e), F.lit(False))
 
 
 def payload_field(key: str, exts: str | Column = "exts") -> Column:
@@ -40,6 +55,6 @@ def payload_state(exts: str | Column = "exts") -> Column:
     return (
         F.when(e.isNull(), F.lit("null"))
         .when(is_json_object(e), F.lit(None).cast("string"))
-        .when(F.get_json_object(e, "$").isNotNull() | (F.trim(e) == F.lit("null")), F.lit("not_object"))
+        .when(_is_json(e), F.lit("not_object"))
         .otherwise(F.lit("invalid"))
     )

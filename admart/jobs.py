@@ -3,8 +3,8 @@
 Each job takes a session and the folder holding the input tables
 (``<folder>/<table>.parquet``). Jobs whose output is a warehouse table write it
 partitioned by day under the session's shared folder (see ``admart.runtime``)
-with dynamic partition overwrite, and return the table as read back, so the
-returned rows are exactly what was stored.
+with dynamic partition overwrite, and return the days written as read back, so
+the returned rows are exactly what was stored.
 """
 
 from __future__ import annotations
@@ -36,10 +36,10 @@ def actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store(df: DataFrame, spark: SparkSession, data_dir: str, name: str, rebalance: bool = True) -> DataFrame:
-    """Write ``df`` as the day-partitioned table ``name`` and return the table read back."""
+    """Write ``df`` as the day-partitioned table ``name`` and return the days written, read back."""
     path = table_path(spark, data_dir, name)
-    write_partitions(df, path, rebalance=rebalance)
-    return read_partitions(spark, path, df.schema)
+    days = write_partitions(df, path, rebalance=rebalance)
+    return read_partitions(spark, path, df.schema, days)
 
 
 # Detail layer ---------------------------------------------------------------
@@ -421,8 +421,9 @@ def apply_late_session_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     rewritten. Each run adds the batch's rows not yet in either part,
     rewrites only the affected days' partitions of the late-row table (their
     earlier late rows plus the new ones), and rebuilds the seven release
-    tables for those days. Returns the merged log; applying the same batch
-    again adds nothing.
+    tables for those days. These tables have a folder of their own,
+    ``with_late_rows``, so jobs over the loaded log neither see nor undo them.
+    Returns the merged log; applying the same batch again adds nothing.
     """
     base = sessions(spark, data_dir)
     late_path = table_path(spark, data_dir, "release_session_log_late_rows")
@@ -442,7 +443,7 @@ def apply_late_session_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         rewritten = accepted().where(F.col(DAY).isin(days)).unionByName(added).checkpoint()
         write_partitions(rewritten, late_path, rebalance=False)
         refreshed = base.where(F.col(DAY).isin(days)).unionByName(accepted().where(F.col(DAY).isin(days)))
-        backfill.refresh_release_days(spark, refreshed, days, lambda name: table_path(spark, data_dir, name))
+        backfill.refresh_release_days(spark, refreshed, days, lambda name: table_path(spark, data_dir, f"with_late_rows/{name}"))
     return base.unionByName(accepted())
 
 

@@ -3,10 +3,11 @@
 The range is validated before anything is read or written. Every table keeps
 the day in all its keys, so the days of a range never mix, and each table is
 written with dynamic partition overwrite, replacing only the selected days.
-Later layers read the written detail tables back (restricted to the selected
-days by partition pruning) instead of recomputing them, which also cuts the
-lineage between layers; a rerun, or a restart after a stop, rewrites the
-same partitions with the same rows.
+Later layers read the written detail tables back (restricted to the days just
+written by partition pruning, so a partition left by an earlier run never
+counts) instead of recomputing them, which also cuts the lineage between
+layers; a rerun, or a restart after a stop, rewrites the same partitions with
+the same rows.
 """
 
 from __future__ import annotations
@@ -53,35 +54,33 @@ def _day_counts(stored: dict[str, DataFrame], days: DataFrame) -> DataFrame:
 
 def _flag_empty(report: DataFrame) -> DataFrame:
     """Log the selected days that produced no rows; the report has one row per table and day."""
+    report = report.checkpoint()
     for r in report.where(F.col("row_count") == 0).collect():
         log.warning("backfill produced no rows for %s on %s", r["table_name"], r[DAY])
     return report
 
 
-def _store(df: DataFrame, path: str, keep: Callable[[DataFrame], DataFrame], rebalance: bool = True) -> DataFrame:
-    write_partitions(df, path, rebalance=rebalance)
-    return keep(read_partitions(df.sparkSession, path, df.schema))
+def _store(df: DataFrame, path: str, rebalance: bool = True) -> DataFrame:
+    """Write a table and read back the days written."""
+    days = write_partitions(df, path, rebalance=rebalance)
+    return read_partitions(df.sparkSession, path, df.schema, days)
 
 
-def _release_tables(
-    s: DataFrame,
-    keep: Callable[[DataFrame], DataFrame],
-    table_path: Callable[[str], str],
-) -> dict[str, DataFrame]:
+def _release_tables(s: DataFrame, table_path: Callable[[str], str]) -> dict[str, DataFrame]:
     stored: dict[str, DataFrame] = {}
-    stored["customer_detail"] = _store(detail.customer_detail(s), table_path("customer_detail"), keep, False)
-    stored["exposure_detail"] = _store(detail.exposure_detail(s), table_path("exposure_detail"), keep, False)
+    stored["customer_detail"] = _store(detail.customer_detail(s), table_path("customer_detail"), False)
+    stored["exposure_detail"] = _store(detail.exposure_detail(s), table_path("exposure_detail"), False)
     cd, ed = stored["customer_detail"], stored["exposure_detail"]
     stored["exposure_enriched"] = _store(
-        detail.exposure_enriched_from_detail(ed, cd), table_path("exposure_enriched"), keep
+        detail.exposure_enriched_from_detail(ed, cd), table_path("exposure_enriched")
     )
-    stored["customers_by_channel"] = _store(marts.customers_by_channel(cd), table_path("customers_by_channel"), keep)
-    stored["customer_cube"] = _store(marts.customer_cube(cd), table_path("customer_cube"), keep)
+    stored["customers_by_channel"] = _store(marts.customers_by_channel(cd), table_path("customers_by_channel"))
+    stored["customer_cube"] = _store(marts.customer_cube(cd), table_path("customer_cube"))
     stored["exposure_rate_by_channel"] = _store(
-        marts.exposure_rate_by_channel(ed, stored["customers_by_channel"]), table_path("exposure_rate_by_channel"), keep
+        marts.exposure_rate_by_channel(ed, stored["customers_by_channel"]), table_path("exposure_rate_by_channel")
     )
     stored["exposure_rate_by_segment"] = _store(
-        marts.exposure_rate_by_segment(ed, cd, stored["customer_cube"]), table_path("exposure_rate_by_segment"), keep
+        marts.exposure_rate_by_segment(ed, cd, stored["customer_cube"]), table_path("exposure_rate_by_segment")
     )
     return stored
 
@@ -100,11 +99,7 @@ def backfill_release_marts(
     are also logged.
     """
     day_range_bounds(begin, end)
-
-    def keep(df: DataFrame) -> DataFrame:
-        return filter_day_range(df, begin, end)
-
-    stored = _release_tables(keep(sessions), keep, table_path)
+    stored = _release_tables(filter_day_range(sessions, begin, end), table_path)
     return _flag_empty(_day_counts(stored, calendar_day_frame(spark, begin, end)))
 
 
@@ -117,11 +112,7 @@ def refresh_release_days(
     """Rebuild the seven release tables for an explicit list of days (for example after a late batch)."""
     for d in days:
         day_range_bounds(d, d)
-
-    def keep(df: DataFrame) -> DataFrame:
-        return df.where(F.col(DAY).isin(days))
-
-    stored = _release_tables(keep(sessions), keep, table_path)
+    stored = _release_tables(sessions.where(F.col(DAY).isin(days)), table_path)
     day_frame = spark.createDataFrame([(d,) for d in sorted(set(days))], f"{DAY} string")
     return _flag_empty(_day_counts(stored, day_frame))
 
@@ -135,13 +126,9 @@ def backfill_user_tiers(
 ) -> DataFrame:
     """Build and write action counts, scores and tiers for the selected days."""
     day_range_bounds(begin, end)
-
-    def keep(df: DataFrame) -> DataFrame:
-        return filter_day_range(df, begin, end)
-
-    a = keep(actions)
+    a = filter_day_range(actions, begin, end)
     stored: dict[str, DataFrame] = {}
-    stored["user_action_counts"] = _store(loyalty.user_action_counts(a), table_path("user_action_counts"), keep)
-    stored["user_scores"] = _store(loyalty.user_scores(stored["user_action_counts"]), table_path("user_scores"), keep)
-    stored["user_tiers"] = _store(loyalty.user_tiers(stored["user_scores"]), table_path("user_tiers"), keep)
+    stored["user_action_counts"] = _store(loyalty.user_action_counts(a), table_path("user_action_counts"))
+    stored["user_scores"] = _store(loyalty.user_scores(stored["user_action_counts"]), table_path("user_scores"))
+    stored["user_tiers"] = _store(loyalty.user_tiers(stored["user_scores"]), table_path("user_tiers"))
     return _flag_empty(_day_counts(stored, calendar_day_frame(spark, begin, end)))

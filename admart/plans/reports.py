@@ -374,9 +374,10 @@ def source_share_change(customer_detail: DataFrame) -> DataFrame:
 def rolling_reach_7d(sessions: DataFrame, days: int = 7) -> DataFrame:
     """Distinct exposed devices per day and channel key over the ``days`` days ending that day.
 
-    Distinct (day, key, device) rows are copied forward to each day whose
-    window holds them, then counted once per target day; only days present
-    in the table are reported.
+    Each active day of a device is copied forward to the days whose window
+    holds it, up to the device's next active day, so every device appears once
+    per target day and a plain count is exact; only days present in the table
+    are reported.
     """
     exposed = (
         filter_stage(sessions, STAGE_EXPOSURE)
@@ -384,17 +385,17 @@ def rolling_reach_7d(sessions: DataFrame, days: int = 7) -> DataFrame:
         .select(DAY, *CHANNEL_KEY, "device_num")
         .distinct()
     )
-    forward = exposed.select(
-        F.explode(F.sequence(F.to_date(F.col(DAY)), F.date_add(F.to_date(F.col(DAY)), days - 1))).alias("target_date"),
-        *CHANNEL_KEY,
-        "device_num",
-    )
+    active = F.to_date(F.col(DAY))
+    next_active = F.lead(active).over(Window.partitionBy(*CHANNEL_KEY, "device_num").orderBy(DAY))
+    last = F.least(F.date_add(active, days - 1), F.date_sub(next_active, 1))
+    spans = exposed.select(active.alias("first"), last.alias("last"), *CHANNEL_KEY)
+    forward = spans.select(F.explode(F.sequence("first", "last")).alias("target_date"), *CHANNEL_KEY)
     forward = forward.withColumn("target_day", F.date_format("target_date", "yyyy-MM-dd")).drop("target_date")
     table_days = sessions.select(F.col(DAY).alias("target_day")).distinct()
     return (
         forward.join(table_days, "target_day")
         .groupBy("target_day", *CHANNEL_KEY)
-        .agg(F.count_distinct("device_num").alias("reach_7d"))
+        .agg(F.count(F.lit(1)).alias("reach_7d"))
         .select(F.col("target_day").alias(DAY), *CHANNEL_KEY, "reach_7d")
     )
 

@@ -2,33 +2,46 @@
 
 Writes use dynamic partition overwrite, so rerunning a day replaces exactly
 that day and leaves every other day untouched. A day with no output rows is
-not touched either: a backfill reports such days instead of silently keeping
-stale rows.
+not touched either, so a write returns the days it wrote, and readers of its
+result leave out partitions of earlier runs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from admart.model import DAY
 
 
-def write_partitions(df: DataFrame, path: str, rebalance: bool = True, day: str = DAY) -> None:
-    """Write ``df`` under ``path`` partitioned by day, replacing only the days it holds.
+def write_partitions(df: DataFrame, path: str, rebalance: bool = True, day: str = DAY) -> list[str | None]:
+    """Write ``df`` under ``path`` partitioned by day, replacing only the days it holds; returns those days.
 
     With ``rebalance`` the rows are spread over writer tasks by day first;
     adaptive execution splits a large day over several tasks, so a big day
     never lands in a single task while small days still give few files.
     Detail tables whose input is already laid out by day write without it.
+    The days are gathered during the write. An empty day is stored as null.
     """
-    out = df.hint("rebalance", day) if rebalance else df
+    stored_day = F.nullif(F.col(day), F.lit(""))
+    days = [F.collect_set(stored_day).alias("days"), F.max(stored_day.isNull()).alias("has_null")]
+    written = Observation()
+    out = df.observe(written, *days)
+    out = out.hint("rebalance", day) if rebalance else out
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(day)
         .parquet(path)
     )
+    try:
+        found = written.get
+    except Py4JJavaError:
+        # A plan found to be empty before it ran is not observed.
+        found = df.agg(*days).first().asDict()
+    return sorted(found["days"]) + ([None] if found["has_null"] else [])
 
 
 def insert_partitions(df: DataFrame, table: str) -> None:
@@ -48,6 +61,14 @@ def insert_partitions(df: DataFrame, table: str) -> None:
             spark.conf.set(key, before)
 
 
-def read_partitions(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a day-partitioned folder back with its declared schema (the day stays text)."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+def read_partitions(
+    spark: SparkSession, path: str, schema: T.StructType, days: list[str | None] | None = None
+) -> DataFrame:
+    """Read a day-partitioned folder back with its declared schema (the day stays text), or only the ``days`` given."""
+    if days == []:
+        return spark.createDataFrame([], schema)
+    table = spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    if days is None:
+        return table
+    wanted = F.col(DAY).isin([d for d in days if d is not None])
+    return table.where(wanted | F.col(DAY).isNull() if None in days else wanted)

@@ -8,10 +8,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from admart import jobs
 from admart.model import DAY
 from admart.operators.days import calendar_days, day_range_bounds, filter_day_range
 from admart.plans import backfill, detail, loyalty, marts
-from admart.sources import read_partitions, read_table
+from admart.sources import read_partitions, read_table, write_partitions
 
 
 def table_paths():
@@ -83,3 +84,49 @@ def test_tier_backfill_matches_single_jobs(spark, odd_dir):
             assert report[(name, d)] == per_day.get(d, 0), (name, d)
         stored = read_partitions(spark, paths(name), df.schema)
         assert sorted(map(tuple, stored.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_days_that_left_the_log_are_not_counted_again(spark, sf_small):
+    sessions = read_table(spark, sf_small, "release_session_log")
+    paths = table_paths()
+    begin, end = "2026-03-03", "2026-03-06"
+    backfill.backfill_release_marts(spark, sessions, begin, end, paths)
+
+    def stored():
+        return counts_by_day(read_partitions(spark, paths("customer_detail"), detail.customer_detail(sessions).schema))
+
+    before = stored()
+    fewer = sessions.where(F.col(DAY) != "2026-03-04")
+    report = backfill.backfill_release_marts(spark, fewer, "2026-03-04", end, paths).collect()
+    assert {r["row_count"] for r in report if r[DAY] == "2026-03-04"} == {0}
+    assert all(r["row_count"] > 0 for r in report if r[DAY] == "2026-03-05")
+    assert stored()["2026-03-03"] == before["2026-03-03"]
+
+
+def test_a_write_without_rows_returns_no_days(spark):
+    path = table_paths()("empty")
+    made_up = spark.createDataFrame([(1, "2026-03-01"), (2, None), (3, "")], f"x int, {DAY} string")
+    assert write_partitions(made_up, path) == ["2026-03-01", None]
+    assert read_partitions(spark, path, made_up.schema, [None]).count() == 2
+    for nothing in (made_up.where("false"), made_up.where("x > 7"), made_up.where("x > 7").groupBy(DAY).agg(F.sum("x").alias("x"))):
+        assert write_partitions(nothing, path) == []
+    assert read_partitions(spark, path, made_up.schema, []).count() == 0
+
+
+def test_stored_table_returns_the_days_written(spark, sf_small):
+    log = read_table(spark, sf_small, "release_session_log")
+    name = "stored_days_check"
+    jobs.store(detail.exposure_detail(log), spark, sf_small, name)
+    one_day = detail.exposure_detail(log.where(F.col(DAY) == "2026-03-05"))
+    again = jobs.store(one_day, spark, sf_small, name)
+    assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, one_day.collect()), key=repr)
+
+
+def test_late_merge_leaves_base_tables_alone(spark, sf_small):
+    before = counts_by_day(jobs.exposure_detail(spark, sf_small))
+    path = jobs.table_path(spark, sf_small, "exposure_detail")
+    jobs.apply_late_session_rows(spark, sf_small)
+    schema = detail.exposure_detail(read_table(spark, sf_small, "release_session_log")).schema
+    assert counts_by_day(read_partitions(spark, path, schema)) == before
+    merged = read_partitions(spark, jobs.table_path(spark, sf_small, "with_late_rows/exposure_detail"), schema)
+    assert merged.count() > sum(before[d] for d in counts_by_day(merged) if d in before)

@@ -93,6 +93,19 @@ def test_payload_state(spark):
     assert got == [None, None, "not_object", "invalid", "not_object", "null", None]
 
 
+def test_payload_is_one_json_object_and_nothing_else(spark):
+    # Made-up payloads with text after the object or single quotes, then sound ones that look alike.
+    bad = ['{"aid":1} x', '{"aid":1}] x', '{"aid":1}} x', '{"aid":1},{"aid":2}', '{"aid":1} {"aid":2}', '{"aid":1},', "{'aid':1}", "{\"a\":'b'}"]
+    good = [' {"aid":1} ', '{"aid":"it\'s"}', '{"a\'":"\\"\'", "aid":1}', '{"aid":"] } x"}']
+    assert one_column(spark, bad, payload_state(F.col("v"))) == ["invalid"] * len(bad)
+    assert one_column(spark, good, payload_state(F.col("v"))) == [None] * len(good)
+    assert one_column(spark, good, payload_field("aid", F.col("v"))) == ["1", "it's", "1", "] } x"]
+
+
+def test_payload_number_text(spark):
+    assert one_column(spark, ['{"longitude":109.489620}'], payload_field("longitude", F.col("v"))) == ["109.48962"]
+
+
 def test_rounded_rate(spark):
     df = spark.createDataFrame([(323, 80), (1, 3), (2, 3), (5, 0), (5, None), (0, 7), (1, 2000)], "a long, b long")
     got = [r[0] for r in df.select(rounded_rate("a", "b")).collect()]
