@@ -1,6 +1,7 @@
 """Benchmark items inside documents.
 
-A document is read in windows as long as an item. Windows whose five-word
+A document is read in windows as long as an item, or as one window if it is
+shorter than the item. Windows whose five-word
 shingles could reach the wanted similarity get a SimHash fingerprint, and a
 multi-index over the items' fingerprints finds all within ``RADIUS`` bits:
 with eight blocks of eight bits, some block differs in at most an eighth of
@@ -118,28 +119,41 @@ class Index:
         word = (np.arange(len(doc)) - np.repeat(first_word, np.diff(np.r_[first_word, len(doc)])))[some]
         hashes, doc, shared = hashes[some], doc[some], shared[some]
         total = np.r_[0, np.cumsum(shared)]
+        begin = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]])
+        size = np.diff(np.r_[begin, len(doc)])
         best: dict[tuple[int, int], tuple[float, int, int]] = {}
-        for length, items in self.by_length.items():
-            span = length - SHINGLE_WORDS + 1
-            if len(doc) < length:
-                continue
-            # Windows have as many shingles as the item, so similarity s needs 2s / (1 + s) of them in common.
-            enough = total[span : len(doc) - length + span + 1] - total[: len(doc) - length + 1] >= span * 2 * self.similarity / (1 + self.similarity) - 1e-9
-            start = np.flatnonzero(enough & (doc[: len(doc) - length + 1] == doc[length - 1 :]))
-            windows = hashes[start[:, None] + np.arange(span)]
+
+        def compare(items: Items, start: np.ndarray, length: int) -> None:
+            """Note the items that the windows of ``length`` words from ``start`` are similar to."""
+            own, span = length - SHINGLE_WORDS + 1, items.shingles.shape[1]
+            windows = hashes[start[:, None] + np.arange(own)]
             for w, i in zip(*items.candidates(window_fingerprints(windows)), strict=True):
                 both = (Counter(windows[w].tolist()) & Counter(items.shingles[i].tolist())).total()
-                alike = both / (2 * span - both)
+                alike = both / (own + span - both)
                 key, place = (int(doc[start[w]]), int(items.rows[i])), (alike, -int(word[start[w]]), length)
                 if alike >= self.similarity - 1e-9 and place > best.get(key, (0.0, 0, 0)):
                     best[key] = place
+
+        for length, items in self.by_length.items():
+            span = length - SHINGLE_WORDS + 1
+            # Similarity s needs s / (1 + s) of the shingles of window and item together in common.
+            share = self.similarity / (1 + self.similarity)
+            if len(doc) >= length:
+                enough = total[span : len(doc) - length + span + 1] - total[: len(doc) - length + 1] >= 2 * span * share - 1e-9
+                compare(items, np.flatnonzero(enough & (doc[: len(doc) - length + 1] == doc[length - 1 :])), length)
+            own = size - SHINGLE_WORDS + 1
+            short = (size < length) & (own >= 1) & (own >= span * self.similarity - 1e-9)
+            short &= total[begin + size] - total[begin] >= (own + span) * share - 1e-9
+            for n in np.unique(size[short]):
+                compare(items, begin[short & (size == n)], int(n))
         return [(d, i, -first, length, alike) for (d, i), (alike, first, length) in best.items()]
 
 
 def contained_items(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, item_id, first_word, n_words, similarity): each benchmark item that a document holds, at its best place.
 
-    Words are runs of letters and digits in any case.
+    Words are runs of letters and digits in any case. A document shorter than
+    an item is compared with it as a whole.
     Items of fewer than five words have no shingle and are never found; null
     texts hold nothing. Repeated documents or items give repeated rows.
     """

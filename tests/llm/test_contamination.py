@@ -11,7 +11,7 @@ def plain_search(text, item):
     words, own = (re.findall(r"[a-z0-9\x80-\U0010ffff]+", (t or "").lower()) for t in (text, item))
     shingles = lambda w: Counter(tuple(w[i : i + 5]) for i in range(len(w) - 4))
     best = 0.0
-    for start in range(len(words) - len(own) + 1 if len(own) >= 5 else 0):
+    for start in range(max(1, len(words) - len(own) + 1) if min(len(own), len(words)) >= 5 else 0):
         a, b = shingles(words[start : start + len(own)]), shingles(own)
         best = max(best, (a & b).total() / (a | b).total())
     return best
@@ -31,6 +31,8 @@ def test_finds_what_a_full_search_finds(spark):
             at = rng.randint(0, len(body))
             body[at:at] = own
         texts.append(", ".join(body).upper() if i % 7 == 0 else " ".join(body))
+    # Documents that are an item without some of its first or last words.
+    texts += [" ".join(t.split()[a : len(t.split()) - b]) for t in items[:6] for a in range(3) for b in range(0, 12, 2)]
     texts.append(" ".join(word() for _ in range(60_000)) + " " + items[2])
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, item_id int")
     bench = spark.createDataFrame([(100 + i, t) for i, t in enumerate(items)], "item_id long, text string")
