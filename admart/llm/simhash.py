@@ -23,9 +23,10 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from admart.functions.rows import row_digest
 from admart.operators.components import connected_components
 
 BITS = 64
@@ -58,15 +59,17 @@ def fingerprint(text: bytes | None, shingle_words: int = 4) -> int:
     return int(np.packbits(2 * votes > len(hashes), bitorder="little").view(np.uint64)[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """(doc_id, fp): each document's fingerprint as a signed 64-bit integer."""
+def fingerprints(docs: DataFrame, shingle_words: int = 4, row: Column | None = None) -> DataFrame:
+    """(doc_id, row, fp): each document's fingerprint as a signed 64-bit integer, and the given text that names its row."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in batch["text"]), np.uint64, batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found.view(np.int64))], ["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["row"], pa.array(found.view(np.int64))], ["doc_id", "row", "fp"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary").alias("text")).mapInArrow(rows, "doc_id long, fp long")
+    named = (F.lit(None) if row is None else row).cast("string").alias("row")
+    given = docs.select(F.col("doc_id").cast("long"), named, F.col("text").cast("string").cast("binary").alias("text"))
+    return given.mapInArrow(rows, "doc_id long, row string, fp long")
 
 
 def _signed(value: int) -> int:
@@ -126,6 +129,15 @@ def links(distinct_fps: DataFrame, max_distance: int = 4, crowd: int = CROWD) ->
     return pairs.union(_crowd_links(crowded, max_distance))
 
 
+def _firsts(prints: DataFrame, rank: Column, max_distance: int) -> DataFrame:
+    """(fp, first): for every fingerprint the least ``rank`` in its group."""
+    distinct_fps = prints.groupBy("fp").agg(F.min(rank).alias("own_first")).checkpoint()
+    groups = connected_components(links(distinct_fps.select("fp"), max_distance)).withColumnRenamed("node", "fp")
+    placed = distinct_fps.join(groups, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
+    named = placed.groupBy("component").agg(F.min("own_first").alias("first"))
+    return placed.join(named, "component").select("fp", "first")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """(doc_id, fingerprint, component_id): each document's group of near duplicates.
 
@@ -137,20 +149,27 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     ignored and an empty table gives an empty result.
     """
     prints = fingerprints(docs, shingle_words).checkpoint()
-    distinct_fps = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    groups = connected_components(links(distinct_fps.select("fp"), max_distance)).withColumnRenamed("node", "fp")
-    placed = distinct_fps.join(groups, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
-    named = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    by_fp = placed.join(named, "component").select("fp", "component_id")
-    return prints.join(by_fp, "fp").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
+    return prints.join(_firsts(prints, F.col("doc_id"), max_distance), "fp").select(
+        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), F.col("first").alias("component_id")
     )
 
 
 def keep_first(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """Keep the document with the smallest ``doc_id`` of each near-duplicate group, with all its columns.
+    """Keep one row of each near-duplicate group, with all its columns: that with the smallest ``doc_id``.
 
-    Rows with a null ``doc_id`` cannot be told apart and are kept.
+    Rows are told apart by all their values, so different texts under one
+    ``doc_id`` are judged each for itself, and of equal rows one is kept. A row
+    without a ``doc_id`` is kept only if no row of its group has one.
     """
-    gone = near_duplicates(docs, shingle_words, max_distance).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti")
+    keyed = docs.withColumn("_row", row_digest(docs.columns))
+    prints = fingerprints(keyed, shingle_words, F.col("_row")).checkpoint()
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    marked = prints.join(_firsts(prints, rank, max_distance), "fp").groupBy(F.col("row").alias("_row")).agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.col("row") == F.col("first.row")).alias("kept")
+    )
+    marked = marked.where("n > 1 or not kept").checkpoint()
+    once = keyed.join(marked, "_row", "left_anti")
+    repeated = marked.where("kept")
+    if not repeated.isEmpty():
+        once = once.union(keyed.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]))
+    return once.select(*docs.columns)

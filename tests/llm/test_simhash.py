@@ -85,3 +85,14 @@ def test_repeated_rows_null_ids_and_an_empty_table(spark):
     got = sorted(((r.doc_id, r.component_id) for r in simhash.near_duplicates(docs).collect()), key=str)
     assert got == [(1, 1), (1, 1), (None, 1), (None, None)]
     assert simhash.near_duplicates(docs.where(F.lit(False))).collect() == []
+
+
+def test_one_row_of_each_group_is_kept_whatever_the_ids(spark):
+    # Made-up rows: 1 is loaded twice, 5 names two texts, and some rows have no id.
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(60)) for x in "abcd")
+    rows = [(1, a, "x"), (1, a, "x"), (2, a, "x"), (3, b, "x"), (5, c, None), (5, a, "x"), (None, b, "x"), (None, d, "x"), (None, d, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = simhash.keep_first(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[3], rows[4], rows[7]], key=str)
+    assert simhash.keep_first(docs.where("doc_id > 9")).collect() == []
