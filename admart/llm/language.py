@@ -17,18 +17,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from admart.llm.spans import Piece, byte_set, find_spans, hash_spans, mix, pieces
+from admart.llm.spans import PIECE_BYTES, Piece, byte_set, find_spans, hash_spans, mix, pieces
 
 UNKNOWN = "und"
 #: Labelled documents that the model is fitted to, and characters used of each.
 SAMPLE_DOCS = 1600
 SAMPLE_CHARS = 2000
-#: Languages learned at most, the most frequent ones.
-LANGUAGES = 64
+#: Documents of each language that the sample has room for, however many languages there are.
+LANGUAGE_DOCS = 25
 #: Hashed feature weights per language.
 SLOTS = 1 << 16
 #: Words per lane of the forward-backward pass.
 LANE = 64
+#: Languages up to which lanes pay; their step matrices grow with the square of the number.
+LANE_LANGUAGES = 16
+#: Languages up to which a piece of text has its usual size; with more it is smaller.
+PIECE_LANGUAGES = 64
 
 _UPPER = np.arange(256)
 _UPPER[65:91] += 32
@@ -86,6 +90,8 @@ def marginals(scores: np.ndarray, transitions: np.ndarray, doc: np.ndarray) -> n
         return np.zeros((0, k))
     begin = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]])
     size = np.diff(np.r_[begin, n])
+    if k > LANE_LANGUAGES:
+        return _marginals_by_text(scores, transitions, begin, size)
     lanes = -(-size // LANE)
     lane0 = np.cumsum(lanes) - lanes
     within = np.arange(n) - np.repeat(begin, size)
@@ -126,6 +132,30 @@ def marginals(scores: np.ndarray, transitions: np.ndarray, doc: np.ndarray) -> n
     return found / found.sum(1, keepdims=True)
 
 
+def _marginals_by_text(scores: np.ndarray, transitions: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The same with texts side by side, word by word; takes each text's first word and number of words."""
+    factor, move = np.exp(scores - scores.max(1, keepdims=True)), np.exp(transitions - transitions.max())
+    longest_first = np.argsort(-size, kind="stable")
+    begin, size = begin[longest_first], size[longest_first]
+    # Texts that have a word at each step.
+    running = np.searchsorted(-size, -np.arange(size[0]), "left")
+
+    def scaled(x: np.ndarray) -> np.ndarray:
+        return x / np.maximum(x.sum(1, keepdims=True), 1e-300)
+
+    found = np.empty(scores.shape)
+    message = found[begin] = scaled(factor[begin])
+    for t in range(1, size[0]):
+        at = begin[: running[t]] + t
+        message = found[at] = scaled((message[: len(at)] @ move) * factor[at])
+    message = np.full((len(begin), scores.shape[1]), 1 / scores.shape[1])
+    for t in reversed(range(size[0])):
+        at = begin[: running[t]] + t
+        found[at] *= message[: len(at)]
+        message[: len(at)] = scaled((factor[at] * message[: len(at)]) @ move.T)
+    return found / found.sum(1, keepdims=True)
+
+
 def fit(texts: list[bytes], labels: list[str], rounds: int = 3, seed: int = 3) -> Model:
     """Fit the field to texts of known language by stochastic gradient steps.
 
@@ -178,17 +208,18 @@ def learn(labelled: DataFrame) -> Model:
     """Fit a model to a bounded sample of the rows whose ``text`` and ``lang`` are set.
 
     The sample takes about as many documents of each language as of any
-    other, at most ``SAMPLE_DOCS`` in all, chosen by a hash of their text, and
-    takes copies of one text once.
+    other, ``SAMPLE_DOCS`` in all or ``LANGUAGE_DOCS`` for each language if
+    that is more, chosen by a hash of their text, and takes copies of one text
+    once. Every language that has labelled rows is learned.
     """
     rows = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string")).where("text is not null and lang is not null")
-    sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n")).limit(LANGUAGES).collect()}
+    sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
     if not sizes:
         return Model([], np.zeros((SLOTS, 0), np.float32), np.zeros((0, 0)))
     weight = F.create_map(*[F.lit(x) for pair in sizes.items() for x in pair])[F.col("lang")]
     draw = F.xxhash64("text").bitwiseAND((1 << 52) - 1).cast("double") * weight
     drawn = rows.withColumn("draw", draw).where("draw is not null")
-    last = drawn.select("draw").distinct().orderBy("draw").limit(SAMPLE_DOCS).agg(F.max("draw")).first()[0]
+    last = drawn.select("draw").distinct().orderBy("draw").limit(max(SAMPLE_DOCS, LANGUAGE_DOCS * len(sizes))).agg(F.max("draw")).first()[0]
     chosen = drawn.where(F.col("draw") <= last).select(F.left("text", F.lit(SAMPLE_CHARS)).alias("text"), "lang", "draw")
     sample = chosen.groupBy("draw").agg(F.min_by("text", "lang").alias("text"), F.min("lang").alias("lang")).orderBy("draw").collect()
     return fit([r.text.encode() for r in sample], [r.lang for r in sample])
@@ -212,9 +243,10 @@ def predict(docs: DataFrame, model: Model) -> DataFrame:
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         field = shared.value
+        most_bytes = PIECE_BYTES * PIECE_LANGUAGES // max(PIECE_LANGUAGES, len(field.languages))
         for batch in batches:
             best, score = np.full(batch.num_rows, -1), np.zeros(batch.num_rows)
-            for piece in pieces(batch["text"].cast(pa.binary())) if field.languages else ():
+            for piece in pieces(batch["text"].cast(pa.binary()), most_bytes) if field.languages else ():
                 features, first, doc = word_features(piece)
                 found = marginals(emissions(field.weights, features, first), field.transitions, doc)
                 n = len(piece.bounds) - 1

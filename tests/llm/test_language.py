@@ -31,6 +31,27 @@ def test_lanes_do_not_change_long_texts(monkeypatch):
     assert np.allclose(short, language.marginals(scores, moves, doc))
 
 
+def test_many_languages_take_another_way_to_the_same_result(monkeypatch):
+    rng = np.random.default_rng(3)
+    scores, moves, doc = rng.normal(size=(300, 5)), rng.normal(size=(5, 5)), np.repeat([0, 1, 3, 4], [3, 200, 1, 96])
+    by_lane = language.marginals(scores, moves, doc)
+    monkeypatch.setattr(language, "LANE_LANGUAGES", 1)
+    assert np.allclose(by_lane, language.marginals(scores, moves, doc))
+
+
+def test_every_labelled_language_is_learned(spark):
+    # 70 made-up languages of six syllables each; the later ones have fewer documents.
+    rng = random.Random(6)
+    syllable = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=3))
+    spoken = {f"l{i:02}": [syllable() for _ in range(6)] for i in range(70)}
+    text = lambda s: " ".join("".join(rng.choices(s, k=2)) for _ in range(40))
+    rows = [(text(s), x) for i, (x, s) in enumerate(spoken.items()) for _ in range(12 if i < 60 else 6)]
+    model = language.learn(spark.createDataFrame(rows, "text string, lang string"))
+    assert model.languages == sorted(spoken)
+    new = spark.createDataFrame([(text(s), x) for x, s in spoken.items()], "text string, lang string")
+    assert sum(r.lang == r.lang_pred for r in language.predict(new, model).collect()) >= 67
+
+
 def made_up_documents():
     rng = random.Random(4)
     syllables = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ei", "ung", "ö"], "cc": ["th", "ing", "er", "ou"]}
