@@ -89,9 +89,20 @@ OTHER_SENTENCES = [
     "The museum shows paintings that are in the public domain",
     "Copyright law differs between countries and changes over time",
     "The bank received a license to operate abroad",
+    "The Apache people lived on the southern plains for centuries",
+    "He studied physics at MIT before he moved to Boston",
+    "The gnu is a large antelope of the African savanna",
+    "Entry to the museum is free of charge on Sundays",
+    "Mozilla and Apache are well known makers of software",
 ]
-#: A paragraph without any of these words is not looked at.
-CUES = r"(?i)licen[cs]e|copyright|permission|redistribut|public domain|creative commons|all rights reserved|\bCC[ -]?(BY|0)"
+#: Words about licensing.
+WORDING = r"(?i)licen[cs]e|copyright|permission|redistribut|public domain|creative commons|rights reserved|\bCC[ -]?(BY|0)"
+#: A paragraph without any of these is not looked at: words about licensing, names of licences, and phrases from the
+#: middle of long notices. The usual wordings have one even when their ends are missing.
+CUES = (
+    WORDING + r"|\b(apache|bsd|gnu|[al]?gpl|mpl|mozilla)|(?-i:\bMIT\b)"
+    r"|free of charge|unencumbered|source and binary forms|source code (is governed|form)"
+)
 #: Paragraphs end at line breaks and after sentences.
 BREAKS = r"\n|(?<=[.!?])\s+(?=\p{Lu})"
 SLOTS = 1 << 14
@@ -156,12 +167,14 @@ class Classifier:
         spark = paragraphs.sparkSession
         templates = with_terms(_literal_rows(spark, [(f, t) for f, texts in TEMPLATES.items() for t in texts]))
         templates = templates.groupBy(F.col("family").alias("predicted")).agg(F.collect_list("pairs").alias("templates"))
-        shared = lambda t: F.size(F.array_intersect(t, "pairs")) / F.least(F.size(F.array_distinct(t)), F.size(F.array_distinct("pairs")))
+        shared = lambda t: F.try_divide(F.size(F.array_intersect(t, "pairs")), F.least(F.size(F.array_distinct(t)), F.size(F.array_distinct("pairs"))))
         # One row per family above.
         found = found.where(F.col("predicted") != NONE).join(F.broadcast(templates), "predicted", "left")
         found = found.withColumn("similarity", F.coalesce(F.array_max(F.transform("templates", shared)), F.lit(0.0)))
         sure = (F.col("probability") >= self.least) & (F.col("similarity") >= CONFIRMED)
-        found = found.where(sure | (F.col("probability") >= 0.5))
+        # Where a licence is only named, a template has to match at least in part.
+        notice = F.col("text").rlike(WORDING) | (F.col("similarity") >= CONFIRMED / 2)
+        found = found.where(sure | (F.col("probability") >= 0.5) & notice)
         return found.select(*paragraphs.columns, F.when(sure, F.col("predicted")).otherwise(UNKNOWN).alias("family"), "probability", "similarity")
 
 

@@ -12,9 +12,17 @@ NOTICES = {
     "The code is released under the MIT License": "mit",
     "This library is licensed under the GNU Lesser General Public License, version 3": "lgpl",
     "Redistribution and use in source and binary forms are permitted": "bsd",
+    "Distributed under the GNU GPL v2": "gpl",
+    "Apache-2.0": "apache",
+    "BSD-3-Clause": "bsd",
+    "MPL-2.0": "mozilla",
+    "Use and copying in source and binary forms, with or without modification, are permitted": "bsd",
     "Licensed under the Frobnicate Shared License, version 9": "unknown",
     "Our neighbour needs a fishing licence for the lake": None,
     "She gave me permission to borrow her bicycle": None,
+    "My cousin teaches chemistry at MIT and lives in Cambridge": None,
+    "An Apache helicopter landed near the village": None,
+    "MIT!!": None,
 }
 
 
