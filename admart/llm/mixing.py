@@ -7,8 +7,13 @@ with the earliest deadline meets all deadlines, so at any time each source has
 had its share to within one block. The pattern repeats, so one cycle is
 computed per set of sources still running and blocks look their slot up.
 
-When a source runs out, the others go on with their weights scaled up. Every
-document is placed exactly once.
+Only the largest sources have blocks of their own. The smaller ones are pooled
+with others that run out at about the same time, a pool weighs as much as its
+sources together, and inside it documents follow each other by the deadline
+that their source's weight gives them, so small sources keep their share too.
+
+When a source runs out, the others go on with their weights scaled up; in a
+pool, its neighbours there take over first. Every document is placed exactly once.
 """
 
 from __future__ import annotations
@@ -22,9 +27,9 @@ from admart.operators.running import total_before
 
 #: Slots of one cycle; weights are met to a thousandth.
 CYCLE = 1000
-#: Sources that can have a weight of their own; it bounds the table of patterns.
+#: Sources with blocks of their own; it bounds the table of patterns.
 MOST_SOURCES = 64
-#: The stream of all sources without a weight of their own.
+#: The stream of all sources without a weight, and the first letter of the pools' names.
 OTHERS = "*"
 #: Bytes of text in a block.
 BLOCK_BYTES = 1 << 16
@@ -81,56 +86,79 @@ def text_bytes(text: Column) -> Column:
     return F.coalesce(F.octet_length(text.cast("string")), F.lit(0)).cast("long") + 1
 
 
-def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> dict[str, float]:
-    """Weights by the amount of text to the power ``exponent``, which lifts small sources.
+def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
+    """(source, weight): the amount of text to the power ``exponent``, which lifts small sources; null is ``OTHERS``."""
+    source = F.coalesce(F.col("source").cast("string"), F.lit(OTHERS)).alias("source")
+    return docs.groupBy(source).agg(F.pow(F.sum(text_bytes(F.col("text"))), F.lit(exponent)).alias("weight")).checkpoint()
 
-    The ``MOST_SOURCES`` largest sources get their own; the rest share one.
-    """
-    sizes = docs.groupBy(F.col("source").cast("string").alias("source")).agg(F.sum(text_bytes(F.col("text"))).alias("n"))
-    named = {r.source: r.n for r in sizes.where("source is not null").orderBy(F.desc("n"), "source").limit(MOST_SOURCES).collect()}
-    rest = sizes.agg(F.sum("n")).first()[0] or 0
-    return {s: n**exponent for s, n in named.items()} | {OTHERS: max(1, rest - sum(named.values())) ** exponent}
+
+def _in_pools(rows: DataFrame, pooled: DataFrame) -> DataFrame:
+    """Add ``stream`` and ``_order`` to rows of small sources, by the time at which the source's weight makes them due."""
+    placed = total_before(rows.join(pooled, "_source", "left"), ["_source"], "_slice", ["_mark", "doc_id", "_size"], F.col("_size"), "_before")
+    due = (F.col("_before") + F.col("_size") / 2) / F.col("weight") / F.pow(F.lit(2.0), F.col("pool") + 1)
+    order = F.coalesce((F.least(due, F.lit(1.0)) * (2.0**63 - 1024)).cast("long"), "_mark")
+    return placed.select(*rows.columns, F.coalesce("stream", F.lit(OTHERS)).alias("stream"), order.alias("_order"))
 
 
-def schedule(docs: DataFrame, weights: dict[str, float], block_bytes: int = BLOCK_BYTES, size: Column | None = None) -> DataFrame:
+def schedule(docs: DataFrame, weights: dict[str, float] | DataFrame, block_bytes: int = BLOCK_BYTES, size: Column | None = None) -> DataFrame:
     """Add ``stream``, ``block``, ``slot`` and ``start``; sorted by slot and start, documents follow the weights.
 
-    ``weights`` maps values of ``source`` to positive numbers; all other
-    sources and null form the stream ``OTHERS``, with the smallest weight if
-    it is not given. Within a stream documents come in an order set by a hash
-    of their id; ``start`` is the stream's text before the document and
-    ``block`` the block that this falls in. ``size`` gives a document's amount
-    of text if it is not that of ``text``. Repeated rows are placed one by one.
+    ``weights`` maps values of ``source`` to positive numbers, or is a table
+    (source, weight) of any length; all other sources and null form the stream
+    ``OTHERS``, with the smallest weight if it is not given. The
+    ``MOST_SOURCES`` largest sources are streams, the rest lie in pools.
+    Within a source documents come in an order set by a hash of their id;
+    ``start`` is the stream's text before the document and ``block`` the block
+    that this falls in. ``size`` gives a document's amount of text if it is
+    not that of ``text``. Repeated rows are placed one by one.
     """
-    if len(weights) > MOST_SOURCES + 1 or any(w <= 0 for w in weights.values()):
-        raise ValueError(f"give at most {MOST_SOURCES} sources a weight, and positive ones")
-    weights = {OTHERS: min(weights.values(), default=1.0)} | weights
-    source = F.col("source").cast("string")
+    spark = docs.sparkSession
+    if isinstance(weights, dict):
+        weights = spark.createDataFrame([(s, float(w)) for s, w in weights.items()], "source string, weight double")
+    least, others = weights.agg(F.min("weight"), F.max(F.when(F.col("source") == OTHERS, F.col("weight")))).first()
+    if least is not None and least <= 0:
+        raise ValueError("give sources positive weights")
     mark = F.shiftrightunsigned(F.xxhash64("doc_id"), 1)
+    slice_of = lambda order: F.floor(order / (2**63 // SLICES)).cast("int")
     rows = docs.select(
-        "*", F.when(source.isin([s for s in weights if s != OTHERS]), source).otherwise(OTHERS).alias("stream"),
-        (text_bytes(F.col("text")) if size is None else size).alias("_size"), mark.alias("_mark"), F.floor(mark / (2**63 // SLICES)).cast("int").alias("_slice"),
+        "*", F.coalesce(F.col("source").cast("string"), F.lit(OTHERS)).alias("_source"),
+        (text_bytes(F.col("text")) if size is None else size).alias("_size"), mark.alias("_mark"), slice_of(mark).alias("_slice"),
     )
-    sizes = {r.stream: r.n for r in rows.groupBy("stream").agg(F.sum("_size").alias("n")).collect()}
+    known = weights.select(F.col("source").alias("_source"), "weight")
+    by_source = rows.groupBy("_source").agg(F.sum("_size").alias("n")).join(known, "_source", "left").checkpoint()
+    listed = by_source.where((F.col("_source") != OTHERS) & F.col("weight").isNotNull())
+    largest = {r["_source"]: r for r in listed.orderBy(F.desc("n"), "_source").limit(MOST_SOURCES).collect()}
+    source = F.col("_source")
+    # Sources whose text lasts about as long at their weight share a pool.
+    pooled = listed.where(~source.isin(list(largest))).withColumn("pool", F.floor(F.log2(F.col("n") / F.col("weight"))))
+    pooled = pooled.select("_source", "weight", "pool", F.concat(F.lit(OTHERS), "pool").alias("stream"))
+    pools = pooled.join(by_source.select("_source", "n"), "_source").groupBy("stream").agg(F.sum("n").alias("n"), F.sum("weight").alias("weight")).collect()
+    rest = by_source.where((source == OTHERS) | F.col("weight").isNull()).agg(F.sum("n")).first()[0]
+    sizes = {s: r.n for s, r in largest.items()} | {r.stream: r.n for r in pools} | ({OTHERS: rest} if rest else {})
+    weights = {s: r.weight for s, r in largest.items()} | {r.stream: r.weight for r in pools} | {OTHERS: others or least or 1.0}
+    alone = source.isin([*largest, OTHERS]) if pools else F.lit(True)
+    own = rows.where(alone).select("*", F.when(source.isin(list(largest)), source).otherwise(OTHERS).alias("stream"), F.col("_mark").alias("_order"))
+    rows = own.union(_in_pools(rows.where(~alone), pooled)) if pools else own
+    rows = rows.withColumn("_slice", slice_of(F.col("_order")))
     found = phases(weights, {s: -(-n // block_bytes) for s, n in sizes.items()})
-    table = docs.sparkSession.createDataFrame(
+    table = spark.createDataFrame(
         [(s, [p[1:] for p in found if p[0] == s]) for s in sizes],
         "stream string, phases array<struct<first:long, slot:long, length:long, places:array<long>>>",
     )
-    placed = total_before(rows, ["stream"], "_slice", ["_mark", "doc_id", "_size"], F.col("_size"), "start")
+    placed = total_before(rows, ["stream"], "_slice", ["_order", "_mark", "doc_id", "_size"], F.col("_size"), "start")
     placed = placed.withColumn("block", F.floor(F.col("start") / block_bytes))
     phase = F.element_at(F.filter("phases", lambda p: p["first"] <= F.col("block")), -1)
-    # The patterns are bounded by MOST_SOURCES phases of CYCLE slots.
+    # The patterns are bounded by a phase of CYCLE slots for each large source and pool.
     placed = placed.join(F.broadcast(table), "stream").withColumn("_phase", phase)
     turn, per_cycle = F.col("block") - F.col("_phase.first"), F.size("_phase.places")
     slot = F.col("_phase.slot") + F.floor(turn / per_cycle) * F.col("_phase.length") + F.get("_phase.places", (turn % per_cycle).cast("int"))
     return placed.select(*docs.columns, "stream", "block", slot.alias("slot"), "start")
 
 
-def mixed(docs: DataFrame, weights: dict[str, float] | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def mixed(docs: DataFrame, weights: dict[str, float] | DataFrame | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The documents with their columns, sorted so that files written from them follow the mix from first to last."""
     columns = [F.col(c) for c in docs.columns]
     rows = docs.select(F.struct("*").alias("_row"), "doc_id", "source", text_bytes(F.col("text")).alias("_bytes"))
-    placed = schedule(rows, weights or tempered_weights(docs), block_bytes, F.col("_bytes"))
+    placed = schedule(rows, tempered_weights(docs) if weights is None else weights, block_bytes, F.col("_bytes"))
     order = ["slot", "start", "stream"]
     return placed.repartitionByRange(*order).sortWithinPartitions(*order).select("_row.*").select(*columns)

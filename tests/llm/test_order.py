@@ -63,6 +63,23 @@ def test_every_document_is_placed_once_and_sources_follow_their_weights(spark):
     assert mixing.mixed(docs.limit(0)).collect() == []
 
 
+def test_each_of_many_small_sources_keeps_its_share(spark):
+    # Documents of 100 bytes from 150 sources that all run out together.
+    weights = {f"s{i}": 1.0 + i % 4 for i in range(150)}
+    names = [s for s, w in weights.items() for _ in range(int(20 * w))]
+    docs = spark.createDataFrame([(i, "x" * 99, s) for i, s in enumerate(names)], "doc_id long, text string, source string")
+    placed = mixing.schedule(docs, weights, block_bytes=1000).orderBy("slot", "start", "stream").collect()
+    assert sorted(r.doc_id for r in placed) == list(range(len(names)))
+    seen, total = Counter(), sum(weights.values())
+    for n, r in enumerate(placed, 1):
+        seen[r.source] += 100
+        if n % 50 == 0:
+            # A block, and a thousandth of the text because a cycle has as many slots.
+            assert all(abs(seen[s] - 100 * n * w / total) < 1000 + n / 10 for s, w in weights.items())
+    tempered = mixing.schedule(docs, mixing.tempered_weights(docs), block_bytes=1000)
+    assert tempered.count() == len(names)
+
+
 def small_tokenizer(path):
     letters = {c: i for i, c in enumerate("abcdefghijklmnopqrstuvwxyz.,!?'0123456789é<>|")}
     tokenizer = Tokenizer(models.BPE(vocab=letters | {"th": 60, "the": 70_000}, merges=[("t", "h"), ("th", "e")]))
