@@ -29,6 +29,8 @@ MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
 #: Rates are rounded down to this step: in most texts they are zero, and the forest would take any trace for rare.
 RATE_STEP = 0.25
+#: The step for the share of words equal to the word before them, which is small in any usual text.
+DOUBLED_STEP = 0.05
 
 _SPACE = byte_set(b" \t\n\v\f\r")
 _SYMBOL = byte_set(b"#*$%&|<>")
@@ -36,7 +38,7 @@ _UPPER = byte_set(bytes(range(65, 91)))
 _STRESS = byte_set(b"!?")
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-RATES = ["symbols", "capitals", "stress", "repeats", "line_repeats"]
+RATES = ["symbols", "capitals", "stress", "repeats", "line_repeats", "doubled", "log_word_length"]
 
 
 def count_piece(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
@@ -56,7 +58,11 @@ def count_piece(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
     first_of = np.unique(keys, return_index=True)[1]
     n_dup_lines = n_lines - np.bincount(lines.doc[first_of], minlength=n)
 
-    windows = window_hashes(hash_spans(data, words), REPEAT_WINDOW)
+    word_keys = hash_spans(data, words)
+    doubled = (word_keys[1:] == word_keys[:-1]) & (words.doc[1:] == words.doc[:-1])
+    n_doubled = np.bincount(words.doc[1:][doubled], minlength=n)
+
+    windows = window_hashes(word_keys, REPEAT_WINDOW)
     own = words.doc[: len(windows)] == words.doc[len(words.doc) - len(windows) :]
     at = np.flatnonzero(own)
     found = at[repeated(windows[at] ^ mix(words.doc[at].astype(np.uint64) + np.uint64(1)))]
@@ -74,6 +80,8 @@ def count_piece(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
         n_repeat / some,
         n_dup_lines / np.maximum(n_lines, 1),
     ]
+    rates.append(n_doubled / some * (RATE_STEP / DOUBLED_STEP))
+    rates.append(np.log(np.maximum(word_chars, 1) / some))
     return counts, np.floor(np.stack(rates, 1) / RATE_STEP) * RATE_STEP
 
 

@@ -41,6 +41,20 @@ def test_counts_and_verdicts(spark):
     assert sum(r.kept == (r.doc_id % 10 != 0) for r in held_out) >= 0.95 * len(held_out)
 
 
+def test_doubled_words_and_odd_word_lengths_are_found(spark):
+    # Made-up junk: every word twice, or words run together.
+    rng = random.Random(9)
+    texts = [made_up_text(rng) for _ in range(300)]
+    for i in range(0, 300, 10):
+        words = texts[i].split()
+        texts[i] = " ".join(f"{w} {w}" for w in words) if i % 20 else " ".join(w * 5 for w in words)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 10 != 0)) for i in range(150)], "doc_id long, quality int")
+    held_out = [r for r in quality.judge(docs, labels).collect() if r.doc_id >= 150]
+    assert sum(not r.kept for r in held_out if r.doc_id % 10 == 0) >= 13
+    assert sum(r.kept for r in held_out if r.doc_id % 10) >= 125
+
+
 def test_without_labels_or_documents(spark):
     docs = spark.createDataFrame([(i, made_up_text(random.Random(i))) for i in range(5)], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, quality int")
