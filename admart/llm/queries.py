@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from admart.llm import contamination, html_text, language, licences, mixing, quality, repeats, sharding, simhash, tokens
+from admart.llm import contamination, html_text, language, licences, merkle, mixing, multi_index, quality, repeats, sharding, simhash, tokens, whitening
 from admart.runtime import shared_dir
 
 #: The tokenizer of the token files, in the folder that TOKENIZER_DIR names, and the id that ends a document.
@@ -96,3 +96,46 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document goes when repeated strings of 200 bytes are removed, and a digest of what stays."""
     found = repeats.without_repeats(table(spark, data_dir, "documents"), length=200)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's first eight whitened components, with their share of the variance.
+
+    ``deviation`` is null where it does not fit into 64 bits, which takes
+    tables of tens of millions of vectors.
+    """
+    vectors = table(spark, data_dir, "embeddings")
+    model = whitening.fit(vectors, most=8)
+    rows = whitening.whiten(vectors, model).select("*", F.posexplode("whitened").alias("at", "value"))
+    shares = F.array(*[F.lit(float(x)) for x in model.explained]) if model else F.array(F.lit(None).cast("double"))
+    return rows.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n if model else 0).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"), F.col("value").alias("whitened"),
+        F.get(shares, F.col("at")).alias("explained"), F.lit(model.identity_error if model else 0.0).alias("identity_error"),
+    )
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in a Merkle tree over all documents, and whether its proof notices lost line breaks.
+
+    For the documents whose id has an even checksum, the proof is checked
+    against the text without its line breaks, so those that had any fail.
+    """
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    leaf = lambda text: merkle.digest(*[merkle.field(F.col(c)) for c in fields[:-1]], merkle.field(text))
+    changed = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0) & F.col("text").contains("\n")
+    docs = table(spark, data_dir, "documents").select(
+        "doc_id", "source", leaf(F.col("text")).alias("whole"),
+        F.when(changed, leaf(F.replace(F.col("text"), F.lit("\n"), F.lit("")))).alias("found"),
+    )
+    proven = merkle.manifest(docs, F.col("whole"), F.col("source"), [F.col("doc_id")], ["doc_id", "found"])
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("path")), 256).alias("proof_sha256"),
+        merkle.folded(F.coalesce("found", "leaf"), F.col("path")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings, by inner product, of every embedding whose id is divisible by 20."""
+    vectors = table(spark, data_dir, "embeddings")
+    return multi_index.search(vectors, vectors.where(F.col("vec_id") % 20 == 0), neighbours=20)
