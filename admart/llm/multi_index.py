@@ -207,7 +207,10 @@ def search(vectors: DataFrame, queries: DataFrame, neighbours: int = 20, key: st
             columns = [pa.array([o[0] for o in out], pa.int64()), taken["id"], taken["vector"], pa.array([o[2] for o in out], pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["pack", "id", "vector", "cells"])
 
-    asked = queries.select(F.col(key).cast("long").alias("id"), F.col(column).alias("vector")).where("id is not null").distinct()
+    # Queries are few bytes and much work, so they are dealt over all tasks rather than by their size.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    asked = queries.select(F.col(key).cast("long").alias("id"), F.col(column).alias("vector")).where("id is not null")
+    asked = asked.repartition(tasks, "id", "vector").distinct()
     vector_type = dict(distinct.dtypes)["vector"]
     visiting = asked.mapInArrow(visits, f"pack long, id long, vector {vector_type}, cells binary")
     both = _in_packs(entries, shared).unionByName(visiting.withColumn("query", F.xxhash64("vector")), allowMissingColumns=True)
