@@ -10,6 +10,8 @@ the returned rows are exactly what was stored.
 from __future__ import annotations
 
 import datetime as dt
+import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +19,9 @@ from pyspark.sql import functions as F
 from admart import functions as functions_mod
 from admart import operators
 from admart.model import DAY, PAYLOAD_KEYS
-from admart.plans import approx, attribution, backfill, detail, identity, landing, late, loyalty, marts, models, quality, reports
+from admart.plans import alerts, approx, attribution, audience, backfill, detail, identity, landing, late, loyalty, marts, models, quality, reports, sharing, visits
 from admart.runtime import shared_dir, table_path
-from admart.sources import read_partitions, read_table, write_partitions
+from admart.sources import load_table, read_partitions, read_table, stored_days, write_partitions
 from admart.sources.tables import scan_project as scan_project_exprs
 from admart.streaming import streams
 from admart.streaming.sources import run_to_end
@@ -237,6 +239,43 @@ def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.customer_retention(sessions(spark, data_dir))
 
 
+def channel_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a channel's traffic, reach or funnel ratios depart from their usual course."""
+    return alerts.channel_anomaly_alerts(sessions(spark, data_dir))
+
+
+# Audiences --------------------------------------------------------------------
+
+def click_rate_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click rate of a device's first, second and each further exposure to the same ad."""
+    return audience.click_rate_by_frequency(sessions(spark, data_dir))
+
+
+def source_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices that two traffic sources both reached, for every pair that shares any."""
+    return audience.source_audience_overlap(sessions(spark, data_dir))
+
+
+def retargeting_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices that clicked in the last seven days and never registered, with their last click."""
+    return audience.retargeting_audience(sessions(spark, data_dir))
+
+
+#: Environment variable that holds the secret of shared tokens where none is given.
+TOKEN_SECRET = "ADMART_TOKEN_SECRET"
+
+
+def shareable_customer_detail(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    """Customer detail that can leave the warehouse, with tokens for devices and id cards.
+
+    Tokens stay the same from run to run with the same ``secret``, given here
+    or in the environment variable ADMART_TOKEN_SECRET. Without either, a
+    random one is used once, so this run's tokens fit no other run's.
+    """
+    own = sharing.Secret(secret or os.environ.get(TOKEN_SECRET) or secrets.token_hex(32))
+    return sharing.shareable_customer_detail(_cd(spark, data_dir), own)
+
+
 # Quality ----------------------------------------------------------------------
 
 def idcard_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,6 +339,11 @@ def action_mix_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return loyalty.action_mix_by_day(actions(spark, data_dir))
 
 
+def user_visits(spark: SparkSession, data_dir: str, gap: dt.timedelta = visits.GAP) -> DataFrame:
+    """Each user's visits, separated by pauses longer than ``gap``, with their actions and score."""
+    return visits.user_visits(actions(spark, data_dir), gap)
+
+
 def tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users per day and tier (the null-user group counts as one user)."""
     return loyalty.tier_distribution(loyalty.user_tiers(_scores(spark, data_dir)))
@@ -408,11 +452,27 @@ def load_action_log_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(landing.typed_actions(lines), spark, data_dir, "action_log_typed")
 
 
+def session_log_table_load(spark: SparkSession, data_dir: str, table: str | None = None, mode: str = "overwrite") -> DataFrame:
+    """Load the session log into a named table partitioned by day, and return the whole table, read by its name.
+
+    ``mode`` is 'overwrite' (replace the days that the log holds) or 'append'.
+    Without a name, every input folder has a table of its own.
+    """
+    path = table_path(spark, data_dir, "session_log_table")
+    name = table or f"session_log_{os.path.basename(os.path.dirname(path))}"
+    return load_table(sessions(spark, data_dir), name, mode, None if table else path)
+
+
 def late_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch day: batch rows, rows already in the log, distinct new rows and the load-time span."""
     return late.late_batch_summary(sessions(spark, data_dir), read_table(spark, data_dir, "release_session_late"))
 
 
+def channel_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channel customer, exposure and rate figures that the late batch changes, before and after."""
+    return late.channel_restatement(sessions(spark, data_dir), read_table(spark, data_dir, "release_session_late"))
+
+
 def apply_late_session_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the late batch into the session log without repeats and refresh the affected days.
 
@@ -465,24 +525,32 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 # Backfills ---------------------------------------------------------------------
 
-def _whole_range(df: DataFrame) -> tuple[str, str]:
-    row = df.agg(F.min(DAY).alias("b"), F.date_format(F.date_add(F.to_date(F.max(DAY)), 1), "yyyy-MM-dd").alias("e")).first()
-    return row["b"], row["e"]
+def _whole_range(df: DataFrame, stored: str) -> tuple[str, str]:
+    """[begin, end) over every day of the log, and of the table stored under ``stored`` by earlier runs."""
+    row = df.agg(F.min(DAY).alias("first"), F.max(DAY).alias("last")).first()
+    earlier = [d for d in stored_days(df.sparkSession, stored) if d[:1].isdigit()]
+    days = [dt.date.fromisoformat(d) for d in (row["first"], row["last"], *earlier) if d]
+    return min(days).isoformat(), (max(days) + dt.timedelta(days=1)).isoformat()
 
 
 def backfill_release_marts(spark: SparkSession, data_dir: str, begin: str | None = None, end: str | None = None) -> DataFrame:
-    """Build the seven release tables for [begin, end); by default every day of the log."""
+    """Build the seven release tables for [begin, end).
+
+    By default that is every day of the log and of the stored tables, so days
+    that have left the log are emptied; give a range where the log keeps fewer
+    days than the tables.
+    """
     s = sessions(spark, data_dir)
     if begin is None or end is None:
-        begin, end = _whole_range(s)
+        begin, end = _whole_range(s, table_path(spark, data_dir, "customer_detail"))
     return backfill.backfill_release_marts(spark, s, begin, end, lambda name: table_path(spark, data_dir, name))
 
 
 def backfill_user_tiers(spark: SparkSession, data_dir: str, begin: str | None = None, end: str | None = None) -> DataFrame:
-    """Build action counts, scores and tiers for [begin, end); by default every day of the log."""
+    """Build action counts, scores and tiers for [begin, end), by default every day of the log and of the stored tables."""
     a = actions(spark, data_dir)
     if begin is None or end is None:
-        begin, end = _whole_range(a)
+        begin, end = _whole_range(a, table_path(spark, data_dir, "user_tiers"))
     return backfill.backfill_user_tiers(spark, a, begin, end, lambda name: table_path(spark, data_dir, name))
 
 
@@ -545,6 +613,13 @@ def stream_session_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.current_session_state(spark, out)
 
 
+def stream_click_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks matched to the exposures that led to them, kept current by a stream over the session log."""
+    out, ckpt = _stream_paths(spark, data_dir, "stream_click_matching")
+    run_to_end(streams.start_click_matching(spark, data_dir, out, ckpt, SESSION_FILES))
+    return streams.current_click_matches(spark, out)
+
+
 def stream_dedup_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session log streamed onward with exact repeats removed."""
     out, ckpt = _stream_paths(spark, data_dir, "stream_dedup_sessions")

@@ -28,3 +28,21 @@ def total_before(df: DataFrame, groups: list[str], slice_col: str, order: list[s
     rows = df.withColumn("_within", F.coalesce(F.sum(value).over(within), F.lit(0)))
     same = [rows[k].eqNullSafe(starts[f"_{k}"]) for k in keys]
     return rows.join(starts, same).withColumn(name, F.col("_start") + F.col("_within")).drop("_start", "_within", *[f"_{k}" for k in keys])
+
+
+def last_before(df: DataFrame, groups: list[str], slice_col: str, order: list[str], value: Column, name: str) -> DataFrame:
+    """Add ``name``: the last non-null ``value`` among the rows of the same group up to and including each row.
+
+    ``slice_col`` must rise with ``order``, which must tell all rows apart.
+    A row whose slice holds no value before it takes that of an earlier slice.
+    """
+    keys = [*groups, slice_col]
+    rows = df.withColumn("_value", value)
+    within = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(*groups).orderBy(slice_col).rowsBetween(Window.unboundedPreceding, -1)
+    latest = rows.groupBy(*keys).agg(F.max_by("_value", F.when(F.col("_value").isNotNull(), F.struct(*order))).alias("_latest"))
+    starts = latest.select(*[F.col(k).alias(f"_{k}") for k in keys], F.last("_latest", ignorenulls=True).over(earlier).alias("_start"))
+    rows = rows.withColumn("_within", F.last("_value", ignorenulls=True).over(within))
+    same = [rows[k].eqNullSafe(starts[f"_{k}"]) for k in keys]
+    joined = rows.join(starts, same).withColumn(name, F.coalesce("_within", "_start"))
+    return joined.drop("_value", "_within", "_start", *[f"_{k}" for k in keys])

@@ -2,7 +2,8 @@
 
 The range is validated before anything is read or written. Every table keeps
 the day in all its keys, so the days of a range never mix, and each table is
-written with dynamic partition overwrite, replacing only the selected days.
+written with dynamic partition overwrite, replacing only the selected days; a
+selected day without rows is emptied.
 Later layers read the written detail tables back (restricted to the days just
 written by partition pruning, so a partition left by an earlier run never
 counts) instead of recomputing them, which also cuts the lineage between
@@ -20,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admart.model import DAY
-from admart.operators.days import calendar_day_frame, day_range_bounds, filter_day_range
+from admart.operators.days import calendar_day_frame, calendar_days, day_range_bounds, filter_day_range
 from admart.plans import detail, loyalty, marts
-from admart.sources import read_partitions, write_partitions
+from admart.sources import empty_days, read_partitions, stored_days, write_partitions
 
 log = logging.getLogger(__name__)
 
@@ -60,27 +61,37 @@ def _flag_empty(report: DataFrame) -> DataFrame:
     return report
 
 
-def _store(df: DataFrame, path: str, rebalance: bool = True) -> DataFrame:
-    """Write a table and read back the days written."""
-    days = write_partitions(df, path, rebalance=rebalance)
-    return read_partitions(df.sparkSession, path, df.schema, days)
+def _storing(selected: list[str], table_path: Callable[[str], str]) -> Callable[..., DataFrame]:
+    """A function that writes a table and reads back the days written.
+
+    Selected days that have no rows any more lose those of earlier runs.
+    """
+
+    def store(df: DataFrame, name: str, rebalance: bool = True) -> DataFrame:
+        path = table_path(name)
+        days = write_partitions(df, path, rebalance=rebalance)
+        empty_days(df, path, sorted((set(selected) - set(days)) & set(stored_days(df.sparkSession, path))))
+        return read_partitions(df.sparkSession, path, df.schema, days)
+
+    return store
 
 
-def _release_tables(s: DataFrame, table_path: Callable[[str], str]) -> dict[str, DataFrame]:
+def _release_tables(s: DataFrame, days: list[str], table_path: Callable[[str], str]) -> dict[str, DataFrame]:
+    store = _storing(days, table_path)
     stored: dict[str, DataFrame] = {}
-    stored["customer_detail"] = _store(detail.customer_detail(s), table_path("customer_detail"), False)
-    stored["exposure_detail"] = _store(detail.exposure_detail(s), table_path("exposure_detail"), False)
+    stored["customer_detail"] = store(detail.customer_detail(s), "customer_detail", False)
+    stored["exposure_detail"] = store(detail.exposure_detail(s), "exposure_detail", False)
     cd, ed = stored["customer_detail"], stored["exposure_detail"]
-    stored["exposure_enriched"] = _store(
-        detail.exposure_enriched_from_detail(ed, cd), table_path("exposure_enriched")
+    stored["exposure_enriched"] = store(
+        detail.exposure_enriched_from_detail(ed, cd), "exposure_enriched"
     )
-    stored["customers_by_channel"] = _store(marts.customers_by_channel(cd), table_path("customers_by_channel"))
-    stored["customer_cube"] = _store(marts.customer_cube(cd), table_path("customer_cube"))
-    stored["exposure_rate_by_channel"] = _store(
-        marts.exposure_rate_by_channel(ed, stored["customers_by_channel"]), table_path("exposure_rate_by_channel")
+    stored["customers_by_channel"] = store(marts.customers_by_channel(cd), "customers_by_channel")
+    stored["customer_cube"] = store(marts.customer_cube(cd), "customer_cube")
+    stored["exposure_rate_by_channel"] = store(
+        marts.exposure_rate_by_channel(ed, stored["customers_by_channel"]), "exposure_rate_by_channel"
     )
-    stored["exposure_rate_by_segment"] = _store(
-        marts.exposure_rate_by_segment(ed, cd, stored["customer_cube"]), table_path("exposure_rate_by_segment")
+    stored["exposure_rate_by_segment"] = store(
+        marts.exposure_rate_by_segment(ed, cd, stored["customer_cube"]), "exposure_rate_by_segment"
     )
     return stored
 
@@ -99,7 +110,7 @@ def backfill_release_marts(
     are also logged.
     """
     day_range_bounds(begin, end)
-    stored = _release_tables(filter_day_range(sessions, begin, end), table_path)
+    stored = _release_tables(filter_day_range(sessions, begin, end), calendar_days(begin, end), table_path)
     return _flag_empty(_day_counts(stored, calendar_day_frame(spark, begin, end)))
 
 
@@ -112,7 +123,7 @@ def refresh_release_days(
     """Rebuild the seven release tables for an explicit list of days (for example after a late batch)."""
     for d in days:
         day_range_bounds(d, d)
-    stored = _release_tables(sessions.where(F.col(DAY).isin(days)), table_path)
+    stored = _release_tables(sessions.where(F.col(DAY).isin(days)), days, table_path)
     day_frame = spark.createDataFrame([(d,) for d in sorted(set(days))], f"{DAY} string")
     return _flag_empty(_day_counts(stored, day_frame))
 
@@ -127,8 +138,9 @@ def backfill_user_tiers(
     """Build and write action counts, scores and tiers for the selected days."""
     day_range_bounds(begin, end)
     a = filter_day_range(actions, begin, end)
+    store = _storing(calendar_days(begin, end), table_path)
     stored: dict[str, DataFrame] = {}
-    stored["user_action_counts"] = _store(loyalty.user_action_counts(a), table_path("user_action_counts"))
-    stored["user_scores"] = _store(loyalty.user_scores(stored["user_action_counts"]), table_path("user_scores"))
-    stored["user_tiers"] = _store(loyalty.user_tiers(stored["user_scores"]), table_path("user_tiers"))
+    stored["user_action_counts"] = store(loyalty.user_action_counts(a), "user_action_counts")
+    stored["user_scores"] = store(loyalty.user_scores(stored["user_action_counts"]), "user_scores")
+    stored["user_tiers"] = store(loyalty.user_tiers(stored["user_scores"]), "user_tiers")
     return _flag_empty(_day_counts(stored, calendar_day_frame(spark, begin, end)))

@@ -9,11 +9,14 @@ batch touches rather than by the whole log.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from admart.functions import row_digest
-from admart.model import DAY, SESSION_COLUMNS
+from admart.functions import rounded_rate, row_digest
+from admart.model import CHANNEL_KEY, DAY, SESSION_COLUMNS, STAGE_EXPOSURE, STAGE_TARGET
+from admart.operators import filter_stage
 
 DIGEST = "_row_digest"
 
@@ -58,3 +61,37 @@ def late_batch_summary(log: DataFrame, batch: DataFrame) -> DataFrame:
 def merge_late_rows(log: DataFrame, batch: DataFrame) -> DataFrame:
     """The log with each distinct new batch row added once; existing rows unchanged."""
     return log.select(*SESSION_COLUMNS).unionByName(new_late_rows(log, batch))
+
+
+def channel_restatement(log: DataFrame, batch: DataFrame) -> DataFrame:
+    """Published channel figures that a late batch changes, before and after it is merged.
+
+    Only the days and channel keys of rows that are new to the log are
+    computed, both versions in one aggregation: a device that only new rows
+    show counts in the later version alone. ``users`` are target-customer
+    devices, ``exposed`` devices shown an ad, ``rate`` their ratio as in the
+    channel exposure rates (null without exposures or customers, or where a
+    key value is null).
+    """
+    keys = [DAY, *CHANNEL_KEY]
+    columns = [*keys, "release_status", "device_num"]
+    added = filter_stage(new_late_rows(log, batch), STAGE_TARGET, STAGE_EXPOSURE).select(*columns)
+    touched = added.select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
+    published = filter_stage(log, STAGE_TARGET, STAGE_EXPOSURE).select(*columns)
+    published = published.join(touched, [published[k].eqNullSafe(touched[f"_{k}"]) for k in keys], "left_semi")
+    rows = published.withColumn("new", F.lit(1)).unionByName(added.withColumn("new", F.lit(2)))
+    devices = rows.groupBy(*columns).agg(F.min("new").alias("since"))
+
+    def figures(version: int, name: str) -> list:
+        """Devices of both stages up to a version, and whether it has exposures at all."""
+        known = F.col("since") <= version
+        count = lambda stage: F.count(F.when(known & (F.col("release_status") == stage), F.col("device_num")))
+        shown = F.max(F.when(known & (F.col("release_status") == STAGE_EXPOSURE), F.lit(True)))
+        return [count(STAGE_TARGET).alias(f"users_{name}"), count(STAGE_EXPOSURE).alias(f"exposed_{name}"), shown.alias(f"shown_{name}")]
+
+    both = devices.groupBy(*keys).agg(*figures(1, "before"), *figures(2, "after"))
+    complete = F.concat(*CHANNEL_KEY).isNotNull()
+    rate = lambda name: F.when(F.col(f"shown_{name}") & complete, rounded_rate(f"exposed_{name}", f"users_{name}")).alias(f"rate_{name}")
+    pairs = [(f"{f}_before", f"{f}_after") for f in ("users", "exposed", "rate")]
+    changed = reduce(lambda a, b: a | b, [~F.col(b).eqNullSafe(F.col(a)) for b, a in pairs])
+    return both.select("*", rate("before"), rate("after")).where(changed).select(*keys, *[c for pair in pairs for c in pair])

@@ -1,6 +1,6 @@
 """Reading the input tables and writing day-partitioned outputs."""
 
-from admart.sources.sinks import read_partitions, write_partitions, insert_partitions
+from admart.sources.sinks import empty_days, load_table, read_partitions, stored_days, write_partitions
 from admart.sources.tables import (
     read_delimited_text,
     read_table,
@@ -9,11 +9,13 @@ from admart.sources.tables import (
 )
 
 __all__ = [
-    "insert_partitions",
+    "empty_days",
+    "load_table",
     "read_delimited_text",
     "read_partitions",
     "read_table",
     "scan_project",
+    "stored_days",
     "validate_columns",
     "write_partitions",
 ]

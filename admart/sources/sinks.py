@@ -1,4 +1,4 @@
-"""Day-partitioned sinks that replace only the days present in the data.
+"""Day-partitioned sinks that replace only the days present in the data, or add to them.
 
 Writes use dynamic partition overwrite, so rerunning a day replaces exactly
 that day and leaves every other day untouched. A day with no output rows is
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from admart.model import DAY
+from admart.sources.tables import validate_columns
 
 
 def write_partitions(df: DataFrame, path: str, rebalance: bool = True, day: str = DAY) -> list[str | None]:
@@ -44,21 +45,63 @@ def write_partitions(df: DataFrame, path: str, rebalance: bool = True, day: str
     return sorted(found["days"]) + ([None] if found["has_null"] else [])
 
 
-def insert_partitions(df: DataFrame, table: str) -> None:
-    """Insert into an existing catalog table by column name, replacing only the days in ``df``."""
+def stored_days(spark: SparkSession, path: str) -> list[str]:
+    """Days that have a partition under ``path``; none if nothing is stored there."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in store.listStatus(place)] if store.exists(place) else []
+    return sorted(n.split("=", 1)[1] for n in names if n.startswith(f"{DAY}="))
+
+
+def empty_days(df: DataFrame, path: str, days: list[str]) -> None:
+    """Overwrite the partitions of ``days`` under ``path`` with no rows; ``df`` gives the table's columns."""
+    nothing = df.sparkSession.createDataFrame([], df.drop(DAY).schema)
+    for day in days:
+        nothing.write.mode("overwrite").parquet(f"{path}/{DAY}={day}")
+
+
+WRITE_MODES = ("overwrite", "append")
+
+
+def _create_table(df: DataFrame, table: str, location: str | None) -> None:
+    """Create a catalog table partitioned by day; days that lie at ``location`` already are part of it."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    place = " LOCATION '{}'".format(location.replace("\\", "\\\\").replace("'", "\\'")) if location else ""
+    df.sparkSession.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY (`{DAY}`){place}")
+    if location and stored_days(df.sparkSession, location):
+        df.sparkSession.catalog.recoverPartitions(table)
+
+
+def load_table(df: DataFrame, table: str, mode: str = "overwrite", location: str | None = None) -> DataFrame:
+    """Load ``df`` into the catalog table ``table``, partitioned by day, and return the whole table.
+
+    ``overwrite`` replaces exactly the days that ``df`` holds, ``append`` adds
+    its rows to them. Columns are matched by name. A table that does not exist
+    is created, at ``location`` if given. An unknown mode, a table that is not
+    partitioned by day, or columns that differ from the table's fail before
+    anything is written.
+    """
+    if mode not in WRITE_MODES:
+        raise ValueError(f"mode must be one of {', '.join(WRITE_MODES)}, got {mode!r}")
     spark = df.sparkSession
-    target_cols = spark.table(table).columns
-    aligned = df.select(*target_cols)
+    if spark.catalog.tableExists(table):
+        if [c.name for c in spark.catalog.listColumns(table) if c.isPartition] != [DAY]:
+            raise ValueError(f"{table} is not partitioned by {DAY}")
+        validate_columns(df.schema, spark.table(table).schema, table)
+    else:
+        _create_table(df, table, location)
+    rows = df.select(*spark.table(table).columns).hint("rebalance", DAY)
     key = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(key, None)
     spark.conf.set(key, "dynamic")
     try:
-        aligned.write.mode("overwrite").insertInto(table)
+        rows.write.insertInto(table, overwrite=mode == "overwrite")
     finally:
         if before is None:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
+    return spark.table(table)
 
 
 def read_partitions(

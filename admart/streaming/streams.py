@@ -36,6 +36,7 @@ from admart.model import (
     DAY,
     SESSION_COLUMNS,
     SESSION_LOG_SCHEMA,
+    STAGE_CLICK,
     STAGE_CODES,
     STAGE_EXPOSURE,
     STAGE_TARGET,
@@ -117,6 +118,36 @@ def channel_exposure_rates(sessions: DataFrame) -> DataFrame:
     return marts.exposure_rate_by_channel_from_log(sessions)
 
 
+def session_clicks(sessions: DataFrame) -> DataFrame:
+    """Running matches of each session's clicks to the exposures that led to them.
+
+    The state of a session is the set of its distinct clicks and exposures, so
+    repeated rows change nothing and the order of arrival doesn't matter: when
+    an exposure arrives after its click, the session's matches are published
+    again with it.
+    """
+    rows = sessions.where(
+        F.col("release_status").isin(STAGE_CLICK, STAGE_EXPOSURE) & F.col("release_session").isNotNull() & F.col("ct").isNotNull()
+    )
+    is_click = F.col("release_status") == STAGE_CLICK
+    state = rows.groupBy("release_session").agg(
+        F.collect_set(F.when(is_click, F.col("ct"))).alias("clicks"),
+        F.collect_set(F.when(~is_click, F.struct("ct", "sources", "channels"))).alias("exposures"),
+    )
+
+    def match(click):
+        earlier = F.filter("exposures", lambda e: e["ct"] <= click)
+        latest = F.array_max(F.transform(earlier, lambda e: e["ct"]))
+        # Of exposures at one time the smallest source, then channel, wins; nulls are smallest.
+        shown = F.array_min(F.filter("exposures", lambda e: e["ct"] == latest))
+        return F.struct(
+            click.alias("click_ct"), shown["ct"].alias("exposure_ct"), (click - shown["ct"]).alias("delay_ms"),
+            shown["sources"].alias("sources"), shown["channels"].alias("channels"),
+        )
+
+    return state.where(F.size("clicks") > 0).select("release_session", F.transform("clicks", match).alias("matches"))
+
+
 def _stage_flag(code: str) -> str:
     return f"stage_{code}"
 
@@ -164,6 +195,15 @@ CHANNEL_RATES_SCHEMA = T.StructType(
     + [T.StructField("exposure_count", T.LongType()), T.StructField("exposure_rates", T.DoubleType())]
     + [T.StructField(DAY, T.StringType())]
 )
+SESSION_CLICKS_SCHEMA = T.StructType(
+    [
+        T.StructField("release_session", T.StringType()),
+        T.StructField("matches", T.ArrayType(T.StructType(
+            [T.StructField(c, T.LongType()) for c in ("click_ct", "exposure_ct", "delay_ms")]
+            + [T.StructField(c, T.StringType()) for c in ("sources", "channels")]
+        ))),
+    ]
+)
 SCORES_SCHEMA = T.StructType(
     [T.StructField(DAY, T.StringType()), T.StructField("users", T.StringType()), T.StructField("score", T.LongType())]
 )
@@ -243,6 +283,15 @@ def start_session_state(
     return publish_updates(stream, out, checkpoint, available_now)
 
 
+def start_click_matching(
+    spark: SparkSession, source: str, out: str, checkpoint: str,
+    name_glob: str = "*.parquet", max_files: int | None = None, available_now: bool = True,
+) -> StreamingQuery:
+    """Publish each session's clicks with the exposures that led to them to the changelog ``out``."""
+    stream = session_clicks(_sessions(spark, source, name_glob, max_files))
+    return publish_updates(stream, out, checkpoint, available_now)
+
+
 def start_user_scores(
     spark: SparkSession, source: str, out: str, checkpoint: str,
     name_glob: str = "*.parquet", max_files: int | None = None, available_now: bool = True,
@@ -310,6 +359,10 @@ def current_session_state(spark: SparkSession, out: str) -> DataFrame:
     return state.select("release_session", stages.alias("stages"), "row_count", "last_ct")
 
 
+def current_click_matches(spark: SparkSession, out: str) -> DataFrame:
+    return latest_values(spark, out, SESSION_CLICKS_SCHEMA, ["release_session"]).select("release_session", F.inline("matches"))
+
+
 def current_user_scores(spark: SparkSession, out: str) -> DataFrame:
     scores = latest_values(spark, out, SCORES_SCHEMA, [DAY, "users"])
     return scores.select(F.col("users").alias("user"), "score", DAY)

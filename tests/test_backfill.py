@@ -12,6 +12,7 @@ from admart import jobs
 from admart.model import DAY
 from admart.operators.days import calendar_days, day_range_bounds, filter_day_range
 from admart.plans import backfill, detail, loyalty, marts
+from admart.runtime import table_path
 from admart.sources import read_partitions, read_table, write_partitions
 
 
@@ -130,3 +131,31 @@ def test_late_merge_leaves_base_tables_alone(spark, sf_small):
     assert counts_by_day(read_partitions(spark, path, schema)) == before
     merged = read_partitions(spark, jobs.table_path(spark, sf_small, "with_late_rows/exposure_detail"), schema)
     assert merged.count() > sum(before[d] for d in counts_by_day(merged) if d in before)
+
+
+def test_a_rerun_leaves_no_row_of_a_day_that_left_the_log(spark, sf_small):
+    sessions = read_table(spark, sf_small, "release_session_log")
+    paths = table_paths()
+    begin, end, gone = "2026-03-03", "2026-03-06", "2026-03-04"
+    backfill.backfill_release_marts(spark, sessions, begin, end, paths)
+    before = spark.read.parquet(paths("customer_cube")).where(F.col(DAY) != gone).count()
+    report = backfill.backfill_release_marts(spark, sessions.where(F.col(DAY) != gone), begin, end, paths)
+    assert {r["row_count"] for r in report.where(F.col(DAY) == gone).collect()} == {0}
+    for name in backfill.RELEASE_TABLES:
+        whole = spark.read.parquet(paths(name))
+        assert whole.where(F.col(DAY) == gone).count() == 0 and whole.count() > 0, name
+    assert spark.read.parquet(paths("customer_cube")).count() == before
+
+
+def test_by_default_days_that_left_the_log_are_emptied(spark, sf_small, tmp_path):
+    actions = read_table(spark, sf_small, "user_action_log").where(F.col(DAY) < "2026-03-08")
+    source = f"{tmp_path}/user_action_log.parquet"
+    actions.write.parquet(source)
+    jobs.backfill_user_tiers(spark, str(tmp_path))
+    last = actions.agg(F.max(DAY)).first()[0]
+    kept = actions.where(F.col(DAY) != last).toPandas()
+    spark.createDataFrame(kept, actions.schema).write.mode("overwrite").parquet(source)
+    report = {(r["table_name"], r[DAY]): r["row_count"] for r in jobs.backfill_user_tiers(spark, str(tmp_path)).collect()}
+    assert report[("user_tiers", last)] == 0
+    stored = spark.read.parquet(table_path(spark, str(tmp_path), "user_tiers"))
+    assert stored.where(F.col(DAY) == last).count() == 0 and stored.count() > 0

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from admart.sources import insert_partitions, read_delimited_text, read_partitions, read_table, write_partitions
+from admart.sources import load_table, read_delimited_text, read_partitions, read_table, write_partitions
 
 FIELDS = ["users", "action", "action_target", "ct"]
 SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in FIELDS])
@@ -67,9 +67,9 @@ def test_catalog_insert_replaces_only_its_days_and_aligns_by_name(spark):
     spark.sql(f"CREATE TABLE {table} (k string, v bigint, bdp_day string) USING parquet PARTITIONED BY (bdp_day)")
     try:
         schema = "k string, v long, bdp_day string"
-        insert_partitions(spark.createDataFrame([("a", 1, "2026-03-01"), ("b", 2, "2026-03-02")], schema), table)
+        load_table(spark.createDataFrame([("a", 1, "2026-03-01"), ("b", 2, "2026-03-02")], schema), table)
         # Columns in another order still land by name; only 2026-03-02 is replaced.
-        insert_partitions(spark.createDataFrame([("2026-03-02", 3, "c")], "bdp_day string, v long, k string"), table)
+        load_table(spark.createDataFrame([("2026-03-02", 3, "c")], "bdp_day string, v long, k string"), table)
         got = sorted(map(tuple, spark.table(table).select("k", "v", "bdp_day").collect()))
         assert got == [("a", 1, "2026-03-01"), ("c", 3, "2026-03-02")]
         # The session setting is restored after each insert.

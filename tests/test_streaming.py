@@ -10,6 +10,7 @@ import pytest
 
 from admart import jobs
 from admart.functions import row_digest
+from admart.model import SESSION_LOG_SCHEMA
 from admart.plans import detail, landing, loyalty, marts, quality
 from admart.plans import reference_sql
 from admart.sources import read_table
@@ -163,3 +164,28 @@ def test_channel_rates_survive_restart(spark, sf_small, session_source):
     )
     expected = marts.exposure_rate_by_channel_from_log(read_table(spark, sf_small, "release_session_log"))
     assert_same_rows(streams.current_channel_exposure_rates(spark, out), expected.toPandas())
+
+
+def test_click_matches_survive_restart(spark, sf_small, session_source):
+    out = run_in_two_sittings(
+        lambda src, o, c: streams.start_click_matching(spark, src, o, c, max_files=1), session_source
+    )
+    expected = duckdb_rows(sf_small, reference_sql.load("stream_click_matching"))
+    assert_same_rows(streams.current_click_matches(spark, out), expected)
+
+
+def test_a_late_exposure_corrects_a_published_match(spark, tmp_path):
+    # Made-up rows, each landing in a file of its own; the stream stops after every one.
+    landing_dir, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "checkpoint"))
+
+    def land_and_run(status, at, source):
+        rows = [("s1", status, "d1", "1", source, "101", "{}", at, "2026-03-01")]
+        spark.createDataFrame(rows, SESSION_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(landing_dir)
+        run_to_end(streams.start_click_matching(spark, landing_dir, out, ckpt))
+        return [tuple(r) for r in streams.current_click_matches(spark, out).collect()]
+
+    assert land_and_run("04", 1000, "any") == [("s1", 1000, None, None, None, None)]
+    assert land_and_run("03", 400, "b") == [("s1", 1000, 400, 600, "b", "101")]
+    assert land_and_run("03", 900, "c") == [("s1", 1000, 900, 100, "c", "101")]
+    assert land_and_run("03", 900, "a") == [("s1", 1000, 900, 100, "a", "101")]
+    assert land_and_run("03", 1001, "a") == [("s1", 1000, 900, 100, "a", "101")]
