@@ -19,6 +19,13 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_TEXT = r'"[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1f]*+)*+"'
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+_FIELD = rf"[ \t\r\n]*+{_TEXT}[ \t\r\n]*+:[ \t\r\n]*+(?:{_TEXT}|{_NUMBER}|true|false|null)[ \t\r\n]*+"
+#: A JSON object whose values are texts, numbers, truth values or null: nearly every payload.
+_FLAT_OBJECT = rf"^[ \t\r\n]*+\{{(?:{_FIELD}(?:,{_FIELD})*+|[ \t\r\n]*+)\}}[ \t\r\n]*+\z"
+
+
 def _is_json(e: Column) -> Column:
     """Whether the whole text is one JSON value.
 
@@ -33,9 +40,12 @@ def _is_json(e: Column) -> Column:
 
 
 def is_json_object(exts: str | Column = "exts") -> Column:
-    """True when the text is a JSON object and nothing else, false otherwise (null included)."""
+    """True when the text is a JSON object and nothing else, false otherwise (null included).
+
+    One pattern recognises plain objects; only other texts are parsed to tell.
+    """
     e = _col(exts)
-    return F.coalesce(F.json_object_keys(e).isNotNull() & _is_json(e), F.lit(False))
+    return F.coalesce(e.rlike(_FLAT_OBJECT) | (F.json_object_keys(e).isNotNull() & _is_json(e)), F.lit(False))
 
 
 def payload_field(key: str, exts: str | Column = "exts") -> Column:

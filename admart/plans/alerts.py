@@ -62,9 +62,9 @@ def channel_anomaly_alerts(sessions: DataFrame, threshold: float = 5.0, least_da
     placed = _beside(long, usual, [*key, "weekday"]).withColumn("distance", F.abs(F.col("value") - F.col("usual")))
     spread = placed.groupBy(*key).agg((F.median("distance") * MAD_TO_DEVIATION).alias("spread"))
     placed = _beside(placed, spread, key)
-    # Counts vary by their root; a share varies by that of its binomial variance, with one more event either way.
-    share = (F.col("usual") * F.col("whole") + 1) / (F.col("whole") + 2)
-    chance = F.when(F.col("whole").isNull(), F.sqrt(F.col("usual") + 1)).otherwise(F.sqrt(F.greatest(share * (1 - share), F.lit(0.0)) / F.col("whole")))
+    # A count varies by its root, and a ratio by both of its counts; one more event either way is never unusual.
+    n = F.col("whole")
+    chance = F.sqrt(F.when(n.isNull(), F.col("usual") + 1).otherwise((F.col("usual") * n + 1) * (F.col("usual") + 1) / (n * n)))
     unit = F.greatest("spread", chance, F.col("usual") * LEAST_VARIATION)
     scored = placed.withColumn("deviation", F.col("distance") / unit)
     return scored.where((F.col("n") >= least_days) & (F.col("deviation") > threshold)).select(

@@ -15,9 +15,9 @@ from admart.functions import (
     age_by_year,
     gender_code,
     gender_label,
-    payload_fields,
+    is_json_object,
 )
-from admart.model import DAY, STAGE_EXPOSURE, STAGE_TARGET
+from admart.model import DAY, PAYLOAD_KEYS, STAGE_EXPOSURE, STAGE_TARGET
 from admart.operators import filter_stage
 
 CUSTOMER_DETAIL_COLUMNS = [
@@ -31,8 +31,9 @@ EXPOSURE_DETAIL_COLUMNS = [
 
 
 def with_payload(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Add the payload fields as columns, parsed in their own projection."""
-    return df.select("*", *payload_fields("exts", keys))
+    """Add the payload fields as columns; each payload is checked once, in a projection of its own."""
+    checked = df.withColumn("_payload", F.when(is_json_object("exts"), F.col("exts")))
+    return checked.select(*df.columns, *[F.get_json_object("_payload", f"$.{k}").alias(k) for k in keys or PAYLOAD_KEYS])
 
 
 def customer_detail(

@@ -13,6 +13,7 @@ from admart.functions import (
     gender_code,
     gender_label,
     idcard_class,
+    is_json_object,
     payload_field,
     payload_state,
     rounded_rate,
@@ -121,3 +122,12 @@ def test_tier_boundaries(spark):
 @pytest.mark.parametrize("code,weight", [("01", 1), ("02", 2), ("03", 2), ("04", 3), ("05", 5), ("99", 0), (" 02", 0), ("1", 0), ("", 0), (None, 0)])
 def test_action_weight(spark, code, weight):
     assert one_column(spark, [code], action_weight(F.col("v"))) == [weight]
+
+
+def test_plain_objects_are_recognised_like_parsed_ones(spark):
+    # Made-up payloads on both sides of the pattern for plain objects.
+    plain = ["{}", " { } ", '{"a":"","b":-1.5e+3,"c":null}', '{"a":"\\\\\\"\\u00e9"}\n', '{"k":"' + "x\\n" * 20000 + '"}']
+    nested = ['{"a":{"b":[1,{}]}}', '{"a":[]}']
+    broken = ['{"a":01}', '{"a":"\\x"}', '{"a":1,}', '{"a":1', '{"a" "b"}', "{}{}", '{"a":tru}', "[]", '"a"', ""]
+    assert one_column(spark, plain + nested, is_json_object(F.col("v"))) == [True] * 7
+    assert one_column(spark, broken, is_json_object(F.col("v"))) == [False] * len(broken)
