@@ -7,27 +7,32 @@ slices' totals give each slice its start, so the largest task holds one slice.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
+def _sliced(df: DataFrame, groups: list[str], slice_col: str) -> tuple[DataFrame, WindowSpec, WindowSpec]:
+    """``df`` with ``_slice_key``, the windows over one slice's rows and over the slices before one in its group.
+
+    Group and slice are one column, in which null equals null, so that rows
+    sorted within their slices already lie where the slices' totals are joined.
+    """
+    earlier = Window.partitionBy(*[f"_slice_key.{g}" for g in groups]).orderBy(f"_slice_key.{slice_col}")
+    return df.withColumn("_slice_key", F.struct(*groups, slice_col)), Window.partitionBy("_slice_key"), earlier.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def total_before(df: DataFrame, groups: list[str], slice_col: str, order: list[str], value: Column, name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the rows of the same group that come earlier.
 
     ``slice_col`` must rise with ``order``; rows are ordered by both. Null
     group values form a group of their own. ``value`` must not be null.
     """
-    keys = [*groups, slice_col]
-    within = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    earlier = Window.partitionBy(*groups).orderBy(slice_col).rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        df.groupBy(*keys)
-        .agg(F.sum(value).alias("_total"))
-        .select(*[F.col(k).alias(f"_{k}") for k in keys], F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_start"))
-    )
-    rows = df.withColumn("_within", F.coalesce(F.sum(value).over(within), F.lit(0)))
-    same = [rows[k].eqNullSafe(starts[f"_{k}"]) for k in keys]
-    return rows.join(starts, same).withColumn(name, F.col("_start") + F.col("_within")).drop("_start", "_within", *[f"_{k}" for k in keys])
+    rows, own_slice, earlier = _sliced(df, groups, slice_col)
+    totals = rows.groupBy("_slice_key").agg(F.sum(value).alias("_total"))
+    starts = totals.select("_slice_key", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_start"))
+    within = own_slice.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_within", F.coalesce(F.sum(value).over(within), F.lit(0)))
+    return rows.join(starts, "_slice_key").select(*df.columns, (F.col("_start") + F.col("_within")).alias(name))
 
 
 def last_before(df: DataFrame, groups: list[str], slice_col: str, order: list[str], value: Column, name: str) -> DataFrame:
@@ -36,13 +41,9 @@ def last_before(df: DataFrame, groups: list[str], slice_col: str, order: list[st
     ``slice_col`` must rise with ``order``, which must tell all rows apart.
     A row whose slice holds no value before it takes that of an earlier slice.
     """
-    keys = [*groups, slice_col]
-    rows = df.withColumn("_value", value)
-    within = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier = Window.partitionBy(*groups).orderBy(slice_col).rowsBetween(Window.unboundedPreceding, -1)
-    latest = rows.groupBy(*keys).agg(F.max_by("_value", F.when(F.col("_value").isNotNull(), F.struct(*order))).alias("_latest"))
-    starts = latest.select(*[F.col(k).alias(f"_{k}") for k in keys], F.last("_latest", ignorenulls=True).over(earlier).alias("_start"))
+    rows, own_slice, earlier = _sliced(df.withColumn("_value", value), groups, slice_col)
+    latest = rows.groupBy("_slice_key").agg(F.max_by("_value", F.when(F.col("_value").isNotNull(), F.struct(*order))).alias("_latest"))
+    starts = latest.select("_slice_key", F.last("_latest", ignorenulls=True).over(earlier).alias("_start"))
+    within = own_slice.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn("_within", F.last("_value", ignorenulls=True).over(within))
-    same = [rows[k].eqNullSafe(starts[f"_{k}"]) for k in keys]
-    joined = rows.join(starts, same).withColumn(name, F.coalesce("_within", "_start"))
-    return joined.drop("_value", "_within", "_start", *[f"_{k}" for k in keys])
+    return rows.join(starts, "_slice_key").select(*df.columns, F.coalesce("_within", "_start").alias(name))

@@ -34,11 +34,11 @@ def test_steady_channels_raise_no_alert(spark):
 
 
 def test_planted_breaks_are_found(spark):
-    got = found(spark, log(breaks={("steady", 10, None): 0.0, (None, 17, "04"): 6.0, ("small", 18, "03"): 0.05, (None, 24, "03"): 0.05}))
+    got = found(spark, log(breaks={("steady", 10, None): 0.0, (None, 17, "04"): 6.0, ("small", 18, "03"): 0.05, (None, 25, "03"): 0.05}))
     assert got[("steady", 10, "rows")] == "drop" and got[("steady", 10, "reach")] == "drop"
     assert got[(None, 17, "clicks")] == "surge" and got[(None, 17, "click_ratio")] == "surge"
-    assert got[("small", 18, "exposures")] == "drop" and got[(None, 24, "exposure_ratio")] == "drop"
-    assert {(c, d) for c, d, _ in got} == {("steady", 10), (None, 17), ("small", 18), (None, 24)}
+    assert got[("small", 18, "exposures")] == "drop" and got[(None, 25, "exposure_ratio")] == "drop"
+    assert {(c, d) for c, d, _ in got} == {("steady", 10), (None, 17), ("small", 18), (None, 25)}
 
 
 def test_empty_log(spark):

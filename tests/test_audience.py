@@ -71,9 +71,9 @@ def test_a_device_is_numbered_in_many_tasks(spark):
     result = audience.click_rate_by_frequency(log(spark, exposures + [row(session="s7", status="04", at=7 * 1_800_000)]))
     assert {(r.exposure_number, r.exposures, r.clicked) for r in result.collect()} == {(i + 1, 1, int(i == 7)) for i in range(2 * hours)}
     plan = result._jdf.queryExecution().optimizedPlan().toString()
-    # Every window that orders exposures by their time works on one hour of a device or session.
+    # Every window that orders exposures by their time works on one hour of a device or session, which the slice key names.
     ordered = [spec.split(" ASC")[0] for spec in plan.split("windowspecdefinition(")[1:] if " ct#" in spec.split(" ASC")[0]]
-    assert len(ordered) >= 2 and all("hour#" in spec for spec in ordered)
+    assert len(ordered) >= 2 and all("_slice_key#" in spec for spec in ordered)
 
 
 def test_a_batch_already_in_the_log_restates_nothing(spark, odd_dir):
