@@ -167,7 +167,7 @@ def calibrate(scored: DataFrame) -> float:
 
 
 def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(doc_id, counts..., base_failed, score, kept) for every document.
+    """(doc_id, counts..., base_failed, kept, score) for every document.
 
     ``base_failed`` tells that a text has fewer than ``MIN_WORDS`` words or
     that over ``MAX_REPEAT_PERCENT`` percent of them lie in repeated windows.
@@ -192,4 +192,5 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     scored = counted.select("doc_id", *COUNTS, "base_failed", "rates").mapInArrow(score, f"{fields}, base_failed boolean, score double").checkpoint()
     known = labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("int")).distinct()
     limit = calibrate(scored.where("not base_failed").join(known, "doc_id"))
-    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("score") <= limit))
+    kept = ~F.col("base_failed") & (F.col("score") <= limit)
+    return scored.select("doc_id", *COUNTS, "base_failed", kept.alias("kept"), "score")
