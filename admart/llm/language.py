@@ -9,20 +9,20 @@ document's language is the one with the largest share of its words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admart.llm.spans import PIECE_BYTES, Piece, byte_set, find_spans, hash_spans, mix, pieces
 
 UNKNOWN = "und"
-#: Labelled documents that the model is fitted to, and characters used of each.
+#: Labelled documents that the model is fitted to, and characters used of each, in so many stretches spread over it.
 SAMPLE_DOCS = 1600
 SAMPLE_CHARS = 2000
+STRETCHES = 8
 #: Documents of each language that the sample has room for, however many languages there are.
 LANGUAGE_DOCS = 25
 #: Hashed feature weights per language.
@@ -204,6 +204,15 @@ def _stretches(doc: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(edges[:-1], edges[1:], strict=True))
 
 
+def spread_sample(text: Column) -> Column:
+    """A text of up to ``SAMPLE_CHARS`` characters as it is, else stretches from its start to its end, without the words they cut."""
+    size = SAMPLE_CHARS // STRETCHES
+    step = (F.char_length(text) - size) / (STRETCHES - 1)
+    part = lambda i: F.substring(text, F.floor(i * step).cast("int") + 1, F.lit(size))
+    parts = F.transform(F.sequence(F.lit(0), F.lit(STRETCHES - 1)), lambda i: F.regexp_replace(part(i), r"^\S*\s|\s\S*$", ""))
+    return F.when(F.char_length(text) <= SAMPLE_CHARS, text).otherwise(F.array_join(parts, " "))
+
+
 def learn(labelled: DataFrame) -> Model:
     """Fit a model to a bounded sample of the rows whose ``text`` and ``lang`` are set.
 
@@ -220,7 +229,7 @@ def learn(labelled: DataFrame) -> Model:
     draw = F.xxhash64("text").bitwiseAND((1 << 52) - 1).cast("double") * weight
     drawn = rows.withColumn("draw", draw).where("draw is not null")
     last = drawn.select("draw").distinct().orderBy("draw").limit(max(SAMPLE_DOCS, LANGUAGE_DOCS * len(sizes))).agg(F.max("draw")).first()[0]
-    chosen = drawn.where(F.col("draw") <= last).select(F.left("text", F.lit(SAMPLE_CHARS)).alias("text"), "lang", "draw")
+    chosen = drawn.where(F.col("draw") <= last).select(spread_sample(F.col("text")).alias("text"), "lang", "draw")
     sample = chosen.groupBy("draw").agg(F.min_by("text", "lang").alias("text"), F.min("lang").alias("lang")).orderBy("draw").collect()
     return fit([r.text.encode() for r in sample], [r.lang for r in sample])
 
@@ -229,6 +238,30 @@ def has_letters(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
+def languages(text: Column, model: Model, spark: SparkSession) -> Column:
+    """A struct (lang, score) for each text; only the texts are sent to Python, other columns stay where they are."""
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.arrow_udf("lang string, score double")
+    def label(texts: pa.Array) -> pa.Array:
+        field = shared.value
+        most_bytes = PIECE_BYTES * PIECE_LANGUAGES // max(PIECE_LANGUAGES, len(field.languages))
+        best, score = np.full(len(texts), -1), np.zeros(len(texts))
+        for piece in pieces(texts, most_bytes) if field.languages else ():
+            features, first, doc = word_features(piece)
+            found = marginals(emissions(field.weights, features, first), field.transitions, doc)
+            n = len(piece.bounds) - 1
+            share = np.stack([np.bincount(doc, found[:, j], n) for j in range(len(field.languages))], 1)
+            words = share.sum(1)
+            rows = slice(piece.first_row, piece.first_row + n)
+            best[rows] = np.where(words > 0, share.argmax(1), -1)
+            score[rows] = np.clip(share.max(1) / np.maximum(words, 1e-9), 0, 1)
+        names = pa.array([field.languages[i] if i >= 0 else UNKNOWN for i in best], pa.string())
+        return pa.StructArray.from_arrays([names, pa.array(score)], ["lang", "score"])
+
+    return label(text.cast("string").cast("binary"))
+
+
 def predict(docs: DataFrame, model: Model) -> DataFrame:
     """Add ``lang_pred`` and ``score``, the share of the text's words in that language, to the given columns.
 
@@ -237,31 +270,12 @@ def predict(docs: DataFrame, model: Model) -> DataFrame:
     names that were there before are replaced.
     """
     names = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    given = docs.select(*names, has_letters(F.col("text")).alias("_letters"))
-    schema = docs.select(*names).schema.add("lang_pred", "string", False).add("score", "double", False)
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        field = shared.value
-        most_bytes = PIECE_BYTES * PIECE_LANGUAGES // max(PIECE_LANGUAGES, len(field.languages))
-        for batch in batches:
-            best, score = np.full(batch.num_rows, -1), np.zeros(batch.num_rows)
-            for piece in pieces(batch["text"].cast(pa.binary()), most_bytes) if field.languages else ():
-                features, first, doc = word_features(piece)
-                found = marginals(emissions(field.weights, features, first), field.transitions, doc)
-                n = len(piece.bounds) - 1
-                share = np.stack([np.bincount(doc, found[:, j], n) for j in range(len(field.languages))], 1)
-                words = share.sum(1)
-                rows = slice(piece.first_row, piece.first_row + n)
-                best[rows] = np.where(words > 0, share.argmax(1), -1)
-                score[rows] = np.clip(share.max(1) / np.maximum(words, 1e-9), 0, 1)
-            unread = ~np.asarray(batch["_letters"].to_numpy(zero_copy_only=False), bool)
-            best[unread], score[unread] = -1, 0
-            names_out = [field.languages[i] if i >= 0 else UNKNOWN for i in best]
-            columns = [*batch.columns[:-1], pa.array(names_out, pa.string()), pa.array(score)]
-            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], "lang_pred", "score"])
-
-    return given.mapInArrow(label, schema)
+    found = docs.select(*names, has_letters(F.col("text")).alias("_letters"), languages(F.col("text"), model, docs.sparkSession).alias("_found"))
+    return found.select(
+        *names,
+        F.when(F.col("_letters"), F.col("_found.lang")).otherwise(UNKNOWN).alias("lang_pred"),
+        F.when(F.col("_letters"), F.col("_found.score")).otherwise(0.0).alias("score"),
+    )
 
 
 def held_out(doc_id: Column) -> Column:
@@ -275,6 +289,6 @@ def identify(docs: DataFrame) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, least_share: float = 0.0) -> DataFrame:
-    """Documents with a known language that holds at least ``least_share`` of their words; columns as given."""
-    found = identify(docs)
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_share)).select(*docs.columns)
+    """Documents with a known language that holds at least ``least_share`` of their words; rows and columns as given."""
+    found = languages(F.col("text"), learn(docs.where(~held_out(F.col("doc_id")))), docs.sparkSession)
+    return docs.where(has_letters(F.col("text")) & (found["lang"] != UNKNOWN) & (found["score"] >= least_share))

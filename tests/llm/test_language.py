@@ -95,3 +95,19 @@ def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     assert [(r.lang_pred, r.score) for r in language.identify(docs).collect()] == [("und", 0.0)]
     assert language.identify(docs.where("doc_id > 1")).collect() == []
+
+
+def test_long_texts_are_learned_from_start_to_end(spark):
+    words = [f"w{i:04}" for i in range(3000)]
+    texts = spark.createDataFrame([(" ".join(words),), ("short text",), ("x" * 5000,)], "text string")
+    long, short, single = (r[0] for r in texts.select(language.spread_sample(F.col("text"))).collect())
+    taken = long.split()
+    assert short == "short text" and len(single) > 1900 and set(taken) <= set(words)
+    assert taken == sorted(taken) and taken[0] == "w0000" or taken[0] == "w0001"
+    assert taken[-1] >= "w2998" and {int(w[1:]) // 500 for w in taken} == set(range(6))
+
+
+def test_columns_with_the_names_of_predictions_stay_when_documents_are_kept(spark):
+    rows, _ = made_up_documents()
+    docs = spark.createDataFrame([(i, t, x, "mine") for i, t, x, _ in rows], "doc_id long, text string, lang string, lang_pred string")
+    assert {r.lang_pred for r in language.keep_identified(docs).collect()} == {"mine"}
