@@ -17,7 +17,8 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from admart.llm.spans import Piece, byte_set, find_spans, hash_spans, pieces, window_hashes
@@ -33,6 +34,8 @@ ITEMS_AT_ONCE = 20_000
 FILTER_BITS = 22
 #: Windows fingerprinted at once.
 WINDOWS_AT_ONCE = 4096
+#: Pairs of a window and an item looked at at once.
+PAIRS_AT_ONCE = 1 << 20
 
 _WORD = byte_set(b"0123456789" + bytes(range(65, 91)) + bytes(range(97, 123)) + bytes(range(128, 256)))
 
@@ -126,13 +129,16 @@ class Index:
         def compare(items: Items, start: np.ndarray, length: int) -> None:
             """Note the items that the windows of ``length`` words from ``start`` are similar to."""
             own, span = length - SHINGLE_WORDS + 1, items.shingles.shape[1]
-            windows = hashes[start[:, None] + np.arange(own)]
-            for w, i in zip(*items.candidates(window_fingerprints(windows)), strict=True):
-                both = (Counter(windows[w].tolist()) & Counter(items.shingles[i].tolist())).total()
-                alike = both / (own + span - both)
-                key, place = (int(doc[start[w]]), int(items.rows[i])), (alike, -int(word[start[w]]), length)
-                if alike >= self.similarity - 1e-9 and place > best.get(key, (0.0, 0, 0)):
-                    best[key] = place
+            # Windows are taken in portions, so that their meetings with the items need no more room for a longer text.
+            portion = max(1, PAIRS_AT_ONCE // len(items.rows))
+            for part in (start[at : at + portion] for at in range(0, len(start), portion)):
+                windows = hashes[part[:, None] + np.arange(own)]
+                for w, i in zip(*items.candidates(window_fingerprints(windows)), strict=True):
+                    both = (Counter(windows[w].tolist()) & Counter(items.shingles[i].tolist())).total()
+                    alike = both / (own + span - both)
+                    key, place = (int(doc[part[w]]), int(items.rows[i])), (alike, -int(word[part[w]]), length)
+                    if alike >= self.similarity - 1e-9 and place > best.get(key, (0.0, 0, 0)):
+                        best[key] = place
 
         for length, items in self.by_length.items():
             span = length - SHINGLE_WORDS + 1
@@ -149,6 +155,19 @@ class Index:
         return [(d, i, -first, length, alike) for (d, i), (alike, first, length) in best.items()]
 
 
+def _passes(items: DataFrame, similarity: float) -> Iterator[tuple[list[int], Broadcast[Index]]]:
+    """(item ids, index) for every pass over the documents, each with at most about ``ITEMS_AT_ONCE`` items."""
+    items = items.select(F.col("item_id").cast("long"), _searched(F.col("text")).alias("text")).where("text is not null")
+    passes = -(-items.count() // ITEMS_AT_ONCE)
+    for number in range(passes):
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).toArrow()
+        yield part["item_id"].to_pylist(), items.sparkSession.sparkContext.broadcast(Index(part["text"].to_pylist(), similarity))
+
+
+def _searched(text: Column) -> Column:
+    return F.lower(text.cast("string")).cast("binary")
+
+
 def contained_items(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, item_id, first_word, n_words, similarity): each benchmark item that a document holds, at its best place.
 
@@ -157,20 +176,14 @@ def contained_items(docs: DataFrame, items: DataFrame, similarity: float = SIMIL
     Items of fewer than five words have no shingle and are never found; null
     texts hold nothing. Repeated documents or items give repeated rows.
     """
-    items = items.select(F.col("item_id").cast("long"), F.lower(F.col("text").cast("string")).cast("binary").alias("text")).where("text is not null")
-    passes = -(-items.count() // ITEMS_AT_ONCE)
-    given = docs.select(F.col("doc_id").cast("long"), F.lower(F.col("text").cast("string")).cast("binary").alias("text"))
+    given = docs.select(F.col("doc_id").cast("long"), _searched(F.col("text")).alias("text"))
     schema = "doc_id long, item_id long, first_word long, n_words long, similarity double"
 
-    def one_pass(number: int) -> DataFrame:
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).toArrow()
-        ids = part["item_id"].to_pylist()
-        shared = docs.sparkSession.sparkContext.broadcast(Index(part["text"].to_pylist(), similarity))
-
+    def one_pass(ids: list[int], index: Broadcast[Index]) -> DataFrame:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for piece in pieces(batch["text"]):
-                    found = shared.value.search(piece)
+                    found = index.value.search(piece)
                     rows = [(batch["doc_id"][piece.first_row + d].as_py(), ids[i], *place) for d, i, *place in found]
                     if rows:
                         columns = [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 4 + [pa.float64()])]
@@ -178,10 +191,25 @@ def contained_items(docs: DataFrame, items: DataFrame, similarity: float = SIMIL
 
         return given.mapInArrow(search, schema)
 
-    empty = given.select(*[F.lit(None).cast(t).alias(n) for n, t in (c.split() for c in schema.split(", "))]).limit(0)
-    return reduce(DataFrame.union, [one_pass(n) for n in range(passes)]) if passes else empty
+    found = [one_pass(*p) for p in _passes(items, similarity)]
+    return reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], schema)
+
+
+def holds_item(text: Column, index: Broadcast[Index]) -> Column:
+    """Whether a text holds any item of an index; only the texts are sent to Python."""
+
+    @F.arrow_udf("boolean")
+    def search(texts: pa.Array) -> pa.Array:
+        found = np.zeros(len(texts), bool)
+        for piece in pieces(texts):
+            found[[piece.first_row + d for d, *_ in index.value.search(piece)]] = True
+        return pa.array(found)
+
+    return search(_searched(text))
 
 
 def without_items(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Documents that hold no benchmark item, with all columns. Rows with a null ``doc_id`` cannot be named and stay."""
-    return docs.join(contained_items(docs, items, similarity).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Documents that hold no benchmark item, each row judged by its own text; rows and columns as given."""
+    for _, index in _passes(items, similarity):
+        docs = docs.where(~holds_item(F.col("text"), index))
+    return docs

@@ -54,3 +54,23 @@ def test_many_items_take_several_passes_and_empty_tables_none(spark, monkeypatch
     assert {(r.doc_id, r.item_id) for r in contamination.contained_items(docs, bench).collect()} == {(i, i) for i in range(5)}
     assert contamination.contained_items(docs, bench.limit(0)).collect() == []
     assert contamination.contained_items(docs.limit(0), bench).collect() == []
+
+
+def test_rows_are_judged_by_their_own_text(spark):
+    item = "this made up item has exactly nine words here"
+    rows = [(1, f"before {item} after", "kept"), (1, "a clean text under the same id", "kept"), (None, item, "kept"), (None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, similarity string")
+    bench = spark.createDataFrame([(7, item)], "item_id long, text string")
+    clean = contamination.without_items(docs, bench)
+    assert clean.columns == docs.columns and sorted(map(repr, (tuple(r) for r in clean.collect()))) == sorted(map(repr, [rows[1], rows[3]]))
+    assert contamination.without_items(docs, bench.limit(0)).count() == 4
+
+
+def test_portions_of_windows_change_nothing(monkeypatch):
+    items = [" ".join(f"w{i}x{j}" for j in range(12)).encode() for i in range(40)]
+    text = b" ".join(items * 5)
+    piece = contamination.Piece(0, contamination.np.frombuffer(text, "u1"), contamination.np.array([0, len(text)]))
+    index = contamination.Index(items, 0.8)
+    whole = index.search(piece)
+    monkeypatch.setattr(contamination, "PAIRS_AT_ONCE", 100)
+    assert index.search(piece) == whole and len(whole) == 40
