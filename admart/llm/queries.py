@@ -52,10 +52,12 @@ def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return token_index(spark, table(spark, data_dir, "documents"), tokenizer_dir)
 
 
-def token_index(spark: SparkSession, docs: DataFrame, tokenizer_dir: str | None = None, order: list[str] | None = None) -> DataFrame:
+def token_index(
+    spark: SparkSession, docs: DataFrame, tokenizer_dir: str | None = None, order: list[str] | None = None, known_words: int = tokens.KNOWN_WORDS
+) -> DataFrame:
     """Token files of the given documents in a new folder below the shared one, read back as an index with checksums."""
     path = f"{shared_dir(spark)}/token-files/{uuid.uuid4().hex}"
-    tokens.write_tokens(docs, path, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER), END_ID, order)
+    tokens.write_tokens(docs, path, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER), END_ID, order, known_words)
     return tokens.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

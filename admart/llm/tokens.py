@@ -30,6 +30,7 @@ BLOCK = 1 << 16
 #: Bytes of an id, and so planes of a block.
 PLANES = 4
 #: Words whose ids a worker remembers, the first it meets; others are encoded again for each piece of text.
+#: They take about 200 bytes each.
 KNOWN_WORDS = 800_000
 
 CHUNK_SCHEMA = "part int, start_in_part long, n_ids long, doc_ids array<long>, lengths array<long>, planes array<binary>"
@@ -42,8 +43,9 @@ class WordEncoder:
     words across it, so that a text's ids are those of its words in a row.
     """
 
-    def __init__(self, tokenizer_json: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+    def __init__(self, tokenizer_json: str, most_known: int = KNOWN_WORDS):
+        self.tokenizer, self.most_known = Tokenizer.from_str(tokenizer_json), most_known
+        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
 
     def ids(self, words: list[bytes]) -> dict[bytes, bytes]:
@@ -59,11 +61,16 @@ class WordEncoder:
             found.update((w, ids[a:b]) for w, a, b in zip(line, cuts, cuts[1:]))
         return found
 
+    def words(self, text: bytes) -> list[bytes]:
+        """A text's words in lower case; where a special token may stand, its case tells, so it is kept."""
+        lower = text.lower()
+        return (text if any(s in lower for s in self.special) else lower).split()
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Each text's ids as little-endian 32-bit integers."""
-        words = [t.lower().split() for t in texts]
+        words = list(map(self.words, texts))
         new = self.ids(list(set().union(*words).difference(self.known)))
-        if len(self.known) + len(new) <= KNOWN_WORDS:
+        if len(self.known) + len(new) <= self.most_known:
             self.known.update(new)
             new = {}
         known = self.known
@@ -71,9 +78,9 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def word_encoder(tokenizer_json: str) -> WordEncoder:
+def word_encoder(tokenizer_json: str, most_known: int) -> WordEncoder:
     """One encoder per worker, so that its words stay known from task to task."""
-    return WordEncoder(tokenizer_json)
+    return WordEncoder(tokenizer_json, most_known)
 
 
 def pack(ids: bytes) -> list[bytes]:
@@ -90,11 +97,12 @@ def unpack(planes: list[bytes]) -> bytes:
     return b"".join(b.tobytes() for b in blocks)
 
 
-def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, order: list[str] | None = None) -> None:
+def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, order: list[str] | None = None, known_words: int = KNOWN_WORDS) -> None:
     """Encode every document, append ``end_id`` and write the ids in the order of ``order`` (``doc_id`` if not given).
 
     A null text counts as empty, a null id comes first, and repeated ids are
-    ordered by text. ``path`` must not exist yet.
+    ordered by text. ``path`` must not exist yet. Fewer ``known_words`` save
+    memory in every worker and take more time.
     """
     order = order or ["doc_id"]
     with open(tokenizer_file, encoding="utf-8") as file:
@@ -102,7 +110,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, o
     end = np.array([end_id], "<u4").tobytes()
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, start = word_encoder(shared.value), TaskContext.get().partitionId(), 0
+        encoder, part, start = word_encoder(shared.value, known_words), TaskContext.get().partitionId(), 0
         for batch in batches:
             for piece in pieces(batch["text"]):
                 data, bounds = piece.data.tobytes(), piece.bounds.tolist()

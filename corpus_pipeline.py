@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from admart.llm import contamination, language, mixing, queries, simhash
 from admart.runtime import shared_dir
 
+#: Words that the token stage remembers: fewer than on its own, because its workers share executors with what earlier stages hold.
+KNOWN_WORDS = 200_000
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language is found."""
@@ -47,7 +50,7 @@ def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
         order = ["_file", "_row"]
     except AnalysisException:
         order = ["doc_id"]
-    return queries.token_index(spark, docs, order=order)
+    return queries.token_index(spark, docs, order=order, known_words=KNOWN_WORDS)
 
 
 STAGES = [

@@ -105,3 +105,12 @@ def test_token_files_round_trip(spark, tmp_path):
         start += len(ids)
     tokens.write_tokens(docs.limit(0), str(tmp_path / "none"), str(tmp_path / "t.json"), end_id=2)
     assert tokens.read_tokens(spark, str(tmp_path / "none")).collect() == []
+
+
+def test_special_tokens_are_told_by_their_case(tmp_path):
+    tokenizer = small_tokenizer(tmp_path / "t.json")
+    tokenizer.add_special_tokens(["<|end|>"])
+    encoder = tokens.WordEncoder(tokenizer.to_str())
+    texts = ["The end<|end|> of THE <|END|> text", "<|End|>", "the <|end|>", "The"]
+    want = [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert encoder.encode([t.encode() for t in texts]) == want and want[1] != want[2][-4:]
