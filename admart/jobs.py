@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from admart import functions as functions_mod
 from admart import operators
 from admart.model import DAY, PAYLOAD_KEYS
-from admart.plans import alerts, approx, attribution, audience, backfill, detail, identity, landing, late, loyalty, marts, models, quality, reports, sharing, visits
+from admart.plans import accounts, alerts, approx, attribution, audience, backfill, detail, devices, identity, landing, late, loyalty, marts, models, quality, reports, sharing, visits
 from admart.runtime import shared_dir, table_path
 from admart.sources import load_table, read_partitions, read_table, stored_days, write_partitions
 from admart.sources.tables import scan_project as scan_project_exprs
@@ -276,6 +276,27 @@ def shareable_customer_detail(spark: SparkSession, data_dir: str, secret: str |
     return sharing.shareable_customer_detail(_cd(spark, data_dir), own)
 
 
+def registration_delay_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after their first ad devices register, fair to those first seen lately."""
+    return devices.registration_delay_curve(sessions(spark, data_dir))
+
+
+def device_profile(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+    """One row per device with its latest known attributes, from a stored table that each run brings up to date.
+
+    With ``day`` only that day's rows are read and merged into the table,
+    without it the whole log; a day merged again changes nothing.
+    """
+    log = sessions(spark, data_dir)
+    state = devices.profile_state(detail.customer_detail(operators.filter_day(log, day) if day else log))
+    path = table_path(spark, data_dir, "device_profile")
+    if _exists(spark, path):
+        # Materialised before the write, because the write replaces what it reads.
+        state = devices.merge_profiles(spark.read.schema(state.schema).parquet(path), state).checkpoint()
+    state.write.mode("overwrite").parquet(path)
+    return devices.profiles(spark.read.schema(state.schema).parquet(path))
+
+
 # Quality ----------------------------------------------------------------------
 
 def idcard_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -390,6 +411,21 @@ def user_tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return loyalty.user_tier_transitions(loyalty.user_tiers(_scores(spark, data_dir)))
 
 
+def tier_upgrade_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users whose tier rose, fell or stayed against their previous active day, with the score change."""
+    return loyalty.tier_upgrade_report(_scores(spark, data_dir))
+
+
+def exposures_by_user_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's exposures by the loyalty tier that the device's user held at that moment."""
+    return accounts.exposures_by_user_tier(sessions(spark, data_dir), read_table(spark, data_dir, "user_devices"), _scores(spark, data_dir))
+
+
+def registration_tiers_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registrations of each source and channel by the highest loyalty tier reached afterwards."""
+    return accounts.registration_tiers_by_source(sessions(spark, data_dir), read_table(spark, data_dir, "user_devices"), _scores(spark, data_dir))
+
+
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: users with a score, and approximate 50th, 90th and 99th percentile scores."""
     return approx.approx_score_quantiles(_scores(spark, data_dir))

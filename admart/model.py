@@ -72,6 +72,15 @@ AGE_RANGES_SCHEMA = T.StructType(
     ]
 )
 
+# Accounts signed in on devices.
+USER_DEVICES_SCHEMA = T.StructType(
+    [
+        T.StructField("device_num", T.StringType()),
+        T.StructField("users", T.StringType()),
+        T.StructField("bound_ct", T.LongType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "release_session_log": SESSION_LOG_SCHEMA,
     "release_session_late": LATE_BATCH_SCHEMA,
@@ -79,6 +88,7 @@ TABLE_SCHEMAS = {
     "action_log_lines": ACTION_LINES_SCHEMA,
     "release_stages": STAGES_SCHEMA,
     "age_ranges": AGE_RANGES_SCHEMA,
+    "user_devices": USER_DEVICES_SCHEMA,
 }
 
 # Channel key: where a customer or exposure came from.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from admart.functions import action_weight, tier_of
-from admart.model import DAY, TIER_BASIC
+from admart.model import DAY, TIER_BASIC, TIER_THRESHOLDS
 
 USER_ACTION_COUNTS_COLUMNS = ["users", "action", "action_count", DAY]
 USER_SCORES_COLUMNS = ["user", "score", DAY]
@@ -160,3 +160,20 @@ def user_tier_transitions(tiers: DataFrame) -> DataFrame:
         DAY, F.coalesce(F.lag("ulevel").over(w), F.lit("new")).alias("from_level"), F.col("ulevel").alias("to_level")
     )
     return moves.groupBy(DAY, "from_level", "to_level").agg(F.count(F.lit(1)).alias("users"))
+
+
+def tier_upgrade_report(scores: DataFrame) -> DataFrame:
+    """Per user and active day but the first: the tier before and now, whether it rose, fell or stayed, and the score change."""
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("user").orderBy(DAY)
+    days = scores.where(F.col("user").isNotNull()).select(
+        DAY, "user", "score", F.lag(DAY).over(w).alias("previous_day"), F.lag("score").over(w).alias("previous_score")
+    )
+    # A tier is higher when its score reaches more thresholds.
+    rank = lambda score: sum(((F.col(score) >= bound).cast("int") for bound, _ in TIER_THRESHOLDS), F.lit(0))
+    movement = F.when(rank("score") > rank("previous_score"), "rose").when(rank("score") < rank("previous_score"), "fell").otherwise("stayed")
+    return days.where("previous_day is not null").select(
+        DAY, "user", "previous_day", tier_of("previous_score").alias("from_level"), tier_of("score").alias("to_level"),
+        movement.alias("movement"), (F.col("score") - F.col("previous_score")).alias("score_change"),
+    )

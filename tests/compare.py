@@ -16,6 +16,7 @@ INPUT_TABLES = [
     "action_log_lines",
     "release_stages",
     "age_ranges",
+    "user_devices",
 ]
 
 
