@@ -656,6 +656,13 @@ def stream_click_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.current_click_matches(spark, out)
 
 
+def stream_frequency_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices that have seen an ad as often as allowed, kept current by a stream over the session log."""
+    out, ckpt = _stream_paths(spark, data_dir, "stream_frequency_cap")
+    run_to_end(streams.start_frequency_cap(spark, data_dir, out, ckpt, SESSION_FILES))
+    return streams.current_capped_devices(spark, out)
+
+
 def stream_dedup_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session log streamed onward with exact repeats removed."""
     out, ckpt = _stream_paths(spark, data_dir, "stream_dedup_sessions")

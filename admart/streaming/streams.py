@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from admart.functions import action_weight, row_digest
+from admart.functions import action_weight, payload_field, row_digest
 from admart.model import (
     ACTION_LINES_SCHEMA,
     ACTION_LOG_SCHEMA,
@@ -148,6 +148,26 @@ def session_clicks(sessions: DataFrame) -> DataFrame:
     return state.where(F.size("clicks") > 0).select("release_session", F.transform("clicks", match).alias("matches"))
 
 
+#: Times a device may see an ad before bidding stops showing it.
+FREQUENCY_CAP = 3
+
+
+def hourly_ad_views(sessions: DataFrame, cap: int = FREQUENCY_CAP) -> DataFrame:
+    """Running number of distinct exposures per device, ad and hour, with the hour's first ``cap`` times.
+
+    A device that sees an ad very often has its state spread over its hours;
+    the first times of all hours hold the one at which the cap is reached.
+    """
+    rows = sessions.where(F.col("release_status") == STAGE_EXPOSURE).select(
+        "device_num", payload_field("aid").alias("aid"), "release_session", "ct"
+    )
+    seen = rows.dropna().groupBy("device_num", "aid", F.floor(F.col("ct") / 3600000).alias("hour")).agg(
+        F.collect_set(F.struct("ct", "release_session")).alias("seen")
+    )
+    times = F.transform(F.slice(F.sort_array("seen"), 1, cap), lambda s: s["ct"])
+    return seen.select("device_num", "aid", "hour", F.size("seen").cast("long").alias("exposures"), times.alias("first_times"))
+
+
 def _stage_flag(code: str) -> str:
     return f"stage_{code}"
 
@@ -204,6 +224,15 @@ SESSION_CLICKS_SCHEMA = T.StructType(
         ))),
     ]
 )
+AD_VIEWS_SCHEMA = T.StructType(
+    [
+        T.StructField("device_num", T.StringType()),
+        T.StructField("aid", T.StringType()),
+        T.StructField("hour", T.LongType()),
+        T.StructField("exposures", T.LongType()),
+        T.StructField("first_times", T.ArrayType(T.LongType())),
+    ]
+)
 SCORES_SCHEMA = T.StructType(
     [T.StructField(DAY, T.StringType()), T.StructField("users", T.StringType()), T.StructField("score", T.LongType())]
 )
@@ -292,6 +321,15 @@ def start_click_matching(
     return publish_updates(stream, out, checkpoint, available_now)
 
 
+def start_frequency_cap(
+    spark: SparkSession, source: str, out: str, checkpoint: str,
+    name_glob: str = "*.parquet", max_files: int | None = None, available_now: bool = True, cap: int = FREQUENCY_CAP,
+) -> StreamingQuery:
+    """Publish how often devices have seen each ad to the changelog ``out``."""
+    stream = hourly_ad_views(_sessions(spark, source, name_glob, max_files), cap)
+    return publish_updates(stream, out, checkpoint, available_now)
+
+
 def start_user_scores(
     spark: SparkSession, source: str, out: str, checkpoint: str,
     name_glob: str = "*.parquet", max_files: int | None = None, available_now: bool = True,
@@ -363,6 +401,14 @@ def current_click_matches(spark: SparkSession, out: str) -> DataFrame:
     return latest_values(spark, out, SESSION_CLICKS_SCHEMA, ["release_session"]).select("release_session", F.inline("matches"))
 
 
+def current_capped_devices(spark: SparkSession, out: str, cap: int = FREQUENCY_CAP) -> DataFrame:
+    """Devices and ads at or over the cap, which must be the one that the stream was started with."""
+    hours = latest_values(spark, out, AD_VIEWS_SCHEMA, ["device_num", "aid", "hour"])
+    times = F.sort_array(F.flatten(F.collect_list("first_times")))
+    views = hours.groupBy("device_num", "aid").agg(F.sum("exposures").alias("exposures"), F.get(times, F.lit(cap - 1)).alias("capped_ct"))
+    return views.where(F.col("exposures") >= cap)
+
+
 def current_user_scores(spark: SparkSession, out: str) -> DataFrame:
     scores = latest_values(spark, out, SCORES_SCHEMA, [DAY, "users"])
     return scores.select(F.col("users").alias("user"), "score", DAY)

@@ -189,3 +189,20 @@ def test_a_late_exposure_corrects_a_published_match(spark, tmp_path):
     assert land_and_run("03", 900, "c") == [("s1", 1000, 900, 100, "c", "101")]
     assert land_and_run("03", 900, "a") == [("s1", 1000, 900, 100, "a", "101")]
     assert land_and_run("03", 1001, "a") == [("s1", 1000, 900, 100, "a", "101")]
+
+
+def test_late_exposures_move_the_time_a_cap_is_reached(spark, tmp_path):
+    # Made-up exposures of one device and ad, hours apart; each batch lands after the stream has stopped.
+    landing_dir, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "checkpoint"))
+    hour = 3_600_000
+
+    def land_and_run(*times):
+        rows = [(f"s{t}", "03", "d1", "1", "a", "101", '{"aid":"x"}', t, "2026-03-01") for t in times]
+        spark.createDataFrame(rows, SESSION_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(landing_dir)
+        run_to_end(streams.start_frequency_cap(spark, landing_dir, out, ckpt))
+        return [tuple(r) for r in streams.current_capped_devices(spark, out).collect()]
+
+    assert land_and_run(10 * hour, 20 * hour) == []
+    assert land_and_run(10 * hour) == []
+    assert land_and_run(30 * hour) == [("d1", "x", 3, 30 * hour)]
+    assert land_and_run(5 * hour, 5 * hour + 1) == [("d1", "x", 5, 10 * hour)]
