@@ -10,6 +10,7 @@ the returned rows are exactly what was stored.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import os
 import secrets
 
@@ -19,13 +20,15 @@ from pyspark.sql import functions as F
 from admart import functions as functions_mod
 from admart import operators
 from admart.model import DAY, PAYLOAD_KEYS
-from admart.plans import accounts, alerts, approx, attribution, audience, backfill, detail, devices, identity, landing, late, loyalty, marts, models, quality, reports, sharing, visits
+from admart.plans import accounts, alerts, approx, attribution, audience, backfill, detail, devices, erasure, identity, landing, late, loyalty, marts, models, quality, reports, sharing, visits
 from admart.runtime import shared_dir, table_path
-from admart.sources import load_table, read_partitions, read_table, stored_days, write_partitions
+from admart.sources import create_table, empty_days, load_table, read_partitions, read_table, stored_days, write_partitions
 from admart.sources.tables import scan_project as scan_project_exprs
 from admart.streaming import streams
 from admart.streaming.sources import run_to_end
 
+log = logging.getLogger(__name__)
+
 
 def sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session log of ``data_dir``, read by its declared columns."""
@@ -287,8 +290,8 @@ def device_profile(spark: SparkSession, data_dir: str, day: str | None = None) -
     With ``day`` only that day's rows are read and merged into the table,
     without it the whole log; a day merged again changes nothing.
     """
-    log = sessions(spark, data_dir)
-    state = devices.profile_state(detail.customer_detail(operators.filter_day(log, day) if day else log))
+    rows = sessions(spark, data_dir)
+    state = devices.profile_state(detail.customer_detail(operators.filter_day(rows, day) if day else rows))
     path = table_path(spark, data_dir, "device_profile")
     if _exists(spark, path):
         # Materialised before the write, because the write replaces what it reads.
@@ -488,15 +491,53 @@ def load_action_log_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(landing.typed_actions(lines), spark, data_dir, "action_log_typed")
 
 
+def session_log_table(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """Name and place of the table that holds the session log of an input folder."""
+    path = table_path(spark, data_dir, "session_log_table")
+    return f"session_log_{os.path.basename(os.path.dirname(path))}", path
+
+
 def session_log_table_load(spark: SparkSession, data_dir: str, table: str | None = None, mode: str = "overwrite") -> DataFrame:
     """Load the session log into a named table partitioned by day, and return the whole table, read by its name.
 
     ``mode`` is 'overwrite' (replace the days that the log holds) or 'append'.
     Without a name, every input folder has a table of its own.
     """
-    path = table_path(spark, data_dir, "session_log_table")
-    name = table or f"session_log_{os.path.basename(os.path.dirname(path))}"
-    return load_table(sessions(spark, data_dir), name, mode, None if table else path)
+    name, path = (table, None) if table else session_log_table(spark, data_dir)
+    return load_table(sessions(spark, data_dir), name, mode, path)
+
+
+def erase_person_sessions(spark: SparkSession, data_dir: str, idcards: list[str] | None = None) -> DataFrame:
+    """Erase the sessions of people, found by id card, from the stored session log and its tables; returns the log afterwards.
+
+    The log is the table that ``session_log_table_load`` keeps for the folder;
+    it is loaded first if it isn't there yet. The seven release tables are
+    rebuilt for the touched days before the log itself is rewritten, so a run
+    that was stopped finds the same rows again and completes the erasure. The
+    number of erased rows per day is logged, never an id card.
+    """
+    name, path = session_log_table(spark, data_dir)
+    if not spark.catalog.tableExists(name):
+        if stored_days(spark, path):
+            create_table(sessions(spark, data_dir), name, path)
+        else:
+            session_log_table_load(spark, data_dir)
+    stored = spark.table(name)
+    if not idcards:
+        return stored
+    marked = erasure.mark_erased(stored, erasure.IdCards(idcards))
+    erased = {r[DAY]: r["n"] for r in marked.where("erased").groupBy(DAY).agg(F.count(F.lit(1)).alias("n")).collect()}
+    if erased:
+        # Materialised before the write, because the write replaces the partitions it reads.
+        kept = marked.where(~F.col("erased") & F.col(DAY).isin(list(erased))).drop("erased").checkpoint()
+        backfill.refresh_release_days(spark, kept, list(erased), lambda t: table_path(spark, data_dir, t))
+        load_table(kept, name)
+        left = {r[DAY] for r in kept.select(DAY).distinct().collect()}
+        empty_days(kept, path, sorted(set(erased) - left))
+        spark.catalog.refreshTable(name)
+    for day, n in sorted(erased.items()):
+        log.info("erased %d session rows of %s", n, day)
+    return spark.table(name)
 
 
 def late_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:

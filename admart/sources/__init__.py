@@ -1,6 +1,6 @@
 """Reading the input tables and writing day-partitioned outputs."""
 
-from admart.sources.sinks import empty_days, load_table, read_partitions, stored_days, write_partitions
+from admart.sources.sinks import create_table, empty_days, load_table, read_partitions, stored_days, write_partitions
 from admart.sources.tables import (
     read_delimited_text,
     read_table,
@@ -9,6 +9,7 @@ from admart.sources.tables import (
 )
 
 __all__ = [
+    "create_table",
     "empty_days",
     "load_table",
     "read_delimited_text",

@@ -63,7 +63,7 @@ def empty_days(df: DataFrame, path: str, days: list[str]) -> None:
 WRITE_MODES = ("overwrite", "append")
 
 
-def _create_table(df: DataFrame, table: str, location: str | None) -> None:
+def create_table(df: DataFrame, table: str, location: str | None) -> None:
     """Create a catalog table partitioned by day; days that lie at ``location`` already are part of it."""
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
     place = " LOCATION '{}'".format(location.replace("\\", "\\\\").replace("'", "\\'")) if location else ""
@@ -89,7 +89,7 @@ def load_table(df: DataFrame, table: str, mode: str = "overwrite", location: str
             raise ValueError(f"{table} is not partitioned by {DAY}")
         validate_columns(df.schema, spark.table(table).schema, table)
     else:
-        _create_table(df, table, location)
+        create_table(df, table, location)
     rows = df.select(*spark.table(table).columns).hint("rebalance", DAY)
     key = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(key, None)
