@@ -3,9 +3,9 @@
 Large-star and small-star steps alternate until the edges form one star per
 component, which takes a number of rounds that grows with the logarithm of
 the longest chain, not with its length. Each step is an aggregation with
-map-side minimums and an equi-join whose hot keys adaptive execution splits;
-the edges are checkpointed every round, so nothing reaches the driver but a
-row count and a checksum.
+map-side minimums and an equi-join by node, in which a very large component
+lies in one task; the edges are checkpointed every round, so nothing reaches
+the driver but a row count and a checksum.
 """
 
 from __future__ import annotations
