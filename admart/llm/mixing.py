@@ -4,8 +4,9 @@ Sources are cut into blocks of equal amounts of text. A source with weight w
 is due one block every 1/w slots: its k-th block may not run before slot k/w
 and must have run by slot (k+1)/w. Taking, slot by slot, the released block
 with the earliest deadline meets all deadlines, so at any time each source has
-had its share to within one block. The pattern repeats, so one cycle is
-computed per set of sources still running and blocks look their slot up.
+had its share to within one block, however long the order is. Weights are exact
+fractions, and stretches of slots are computed side by side: each finds out
+which blocks wait at its start by playing a few slots before it.
 
 Only the largest sources have blocks of their own. The smaller ones are pooled
 with others that run out at about the same time, a pool weighs as much as its
@@ -19,15 +20,22 @@ pool, its neighbours there take over first. Every document is placed exactly onc
 from __future__ import annotations
 
 import heapq
+import math
+from collections import Counter
+from collections.abc import Iterator
+from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admart.operators.running import total_before
 
-#: Slots of one cycle; weights are met to a thousandth.
-CYCLE = 1000
-#: Sources with blocks of their own; it bounds the table of patterns.
+#: Slots that are given out together by one task.
+STRETCH = 1 << 16
+#: Blocks up to which the table of slots is broadcast; it takes some 40 bytes a block.
+FEW_BLOCKS = 1 << 18
+#: Sources with blocks of their own; it bounds the blocks that wait at a time.
 MOST_SOURCES = 64
 #: The stream of all sources without a weight, and the first letter of the pools' names.
 OTHERS = "*"
@@ -36,51 +44,95 @@ BLOCK_BYTES = 1 << 16
 SLICES = 1024
 
 
-def cycle(weights: dict[str, float], slots: int = CYCLE) -> list[str]:
-    """The source of each slot of one cycle, by earliest deadline among released blocks."""
-    total = sum(weights.values())
-    share = {s: w * slots / total for s, w in weights.items()}
-    count = {s: max(1, int(x)) for s, x in share.items()}
-    by_rest = sorted(share, key=lambda s: (count[s] - share[s], s))
-    for i in range(slots - sum(count.values())):
-        count[by_rest[i % len(by_rest)]] += 1
-    length = sum(count.values())
-    waiting, ready, order = [(0, s, 0) for s in sorted(count)], [], []
-    for slot in range(length):
-        while waiting and waiting[0][0] <= slot:
-            _, s, k = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(k + 1) * length // count[s]), s, k))
-        _, s, k = heapq.heappop(ready)
-        order.append(s)
-        if k + 1 < count[s]:
-            heapq.heappush(waiting, ((k + 1) * length // count[s], s, k + 1))
-    return order
-
-
-def phases(weights: dict[str, float], blocks: dict[str, int]) -> list[tuple[str, int, int, int, list[int]]]:
-    """(source, first block, first slot, cycle length, slots in the cycle) for each stretch between sources running out."""
-    left = {s: n for s, n in blocks.items() if n > 0}
-    done, slot, found = dict.fromkeys(left, 0), 0, []
+class Run:
+    """The order of the blocks of streams that run together, from slot 0 until the first of them has no blocks left."""
+
+    def __init__(self, weights: list[float], blocks: list[int]):
+        exact = [Fraction(w) for w in weights]
+        unit = math.lcm(*[w.denominator for w in exact])
+        self.shares = [int(w * unit) for w in exact]
+        self.total, self.blocks = sum(self.shares), blocks
+        self.length = min(-(-n * self.total // a) for a, n in zip(self.shares, blocks, strict=True))
+
+    def _released(self, slot: int) -> list[int]:
+        """Blocks of each stream that may run before a slot."""
+        return [min(n, -(-slot * a // self.total)) for a, n in zip(self.shares, self.blocks, strict=True)]
+
+    def _job(self, s: int, k: int) -> tuple[int, int, int]:
+        return -(-(k + 1) * self.total // self.shares[s]), s, k
+
+    def _play(self, first: int, last: int, *queues: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
+        """Run slots on each queue of waiting blocks; gives what the first queue runs."""
+        coming = [(k * self.total // self.shares[s], s, k) for s, k in enumerate(self._released(first)) if k < self.blocks[s]]
+        heapq.heapify(coming)
+        for slot in range(first, last):
+            while coming and coming[0][0] <= slot:
+                _, s, k = heapq.heappop(coming)
+                for queue in queues:
+                    heapq.heappush(queue, self._job(s, k))
+                if k + 1 < self.blocks[s]:
+                    heapq.heappush(coming, ((k + 1) * self.total // self.shares[s], s, k + 1))
+            ran = [heapq.heappop(queue) for queue in queues]
+            yield ran[0]
+
+    def waiting(self, slot: int) -> list[tuple[int, int, int]]:
+        """The released blocks that have not run before a slot.
+
+        At an earlier slot it is known how many blocks wait and which ones
+        may. Playing from there with the earliest and with the latest deadlines
+        encloses every case between, so once both leave the same blocks, these
+        are the right ones. Slot 0, where nothing waits, ends the search.
+        """
+        back = 64
+        while True:
+            first = max(0, slot - back)
+            may = sorted(self._job(s, first * a // self.total) for s, a in enumerate(self.shares) if first * a % self.total)
+            n = sum(self._released(first)) - first
+            early, late = may[:n], may[len(may) - n :]
+            for _ in self._play(first, slot, early, late):
+                pass
+            if sorted(early) == sorted(late):
+                return early
+            back *= 4
+
+    def order(self, first: int, last: int) -> Iterator[tuple[int, int]]:
+        """(stream, block) for each slot of a stretch."""
+        return ((s, k) for _, s, k in self._play(first, last, self.waiting(first)))
+
+    def counts(self) -> list[int]:
+        """Blocks of each stream that have run at the end."""
+        left = Counter(s for _, s, _ in self.waiting(self.length))
+        return [n - left[s] for s, n in enumerate(self._released(self.length))]
+
+
+def phases(weights: dict[str, float], blocks: dict[str, int]) -> list[tuple[int, list[str], list[int], Run]]:
+    """(first slot, streams, blocks they have behind them, run) for each stretch between streams running out."""
+    left = {s: n for s, n in sorted(blocks.items()) if n > 0}
+    slot, found = 0, []
     while left:
-        order = cycle({s: weights[s] for s in left})
-        places = {s: [i for i, x in enumerate(order) if x == s] for s in left}
-        found += [(s, done[s], slot, len(order), places[s]) for s in left]
-        rounds = min(n // len(places[s]) for s, n in left.items())
-        for s in left:
-            left[s] -= rounds * len(places[s])
-            done[s] += rounds * len(places[s])
-        slot += rounds * len(order)
-        if all(left.values()):
-            for s in order:
-                left[s] -= 1
-                done[s] += 1
-                slot += 1
-                if not left[s]:
-                    break
-        left = {s: n for s, n in left.items() if n}
+        run = Run([weights[s] for s in left], list(left.values()))
+        found.append((slot, list(left), [blocks[s] - n for s, n in left.items()], run))
+        slot += run.length
+        left = {s: n - ran for (s, n), ran in zip(left.items(), run.counts(), strict=True) if n > ran}
     return found
 
 
+def slots(spark: SparkSession, found: list[tuple[int, list[str], list[int], Run]]) -> DataFrame:
+    """(stream, block, slot) for every block, computed in stretches."""
+
+    def give_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first in (i for batch in batches for i in batch.column(0).to_pylist()):
+            for start, streams, done, run in found:
+                a, b = max(first, start), min(first + STRETCH, start + run.length)
+                if a < b:
+                    order = list(run.order(a - start, b - start))
+                    columns = [[streams[s] for s, _ in order], [done[s] + k for s, k in order], range(a, b)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.string(), pa.int64(), pa.int64()], strict=True)], ["stream", "block", "slot"])
+
+    total = found[-1][0] + found[-1][3].length if found else 0
+    return spark.range(0, total, STRETCH).mapInArrow(give_out, "stream string, block long, slot long")
+
+
 def text_bytes(text: Column) -> Column:
     """UTF-8 bytes of a text plus one for the end of the document; 1 for null."""
     return F.coalesce(F.octet_length(text.cast("string")), F.lit(0)).cast("long") + 1
@@ -140,19 +192,13 @@ def schedule(docs: DataFrame, weights: dict[str, float] | DataFrame, block_bytes
     own = rows.where(alone).select("*", F.when(source.isin(list(largest)), source).otherwise(OTHERS).alias("stream"), F.col("_mark").alias("_order"))
     rows = own.union(_in_pools(rows.where(~alone), pooled)) if pools else own
     rows = rows.withColumn("_slice", slice_of(F.col("_order")))
-    found = phases(weights, {s: -(-n // block_bytes) for s, n in sizes.items()})
-    table = spark.createDataFrame(
-        [(s, [p[1:] for p in found if p[0] == s]) for s in sizes],
-        "stream string, phases array<struct<first:long, slot:long, length:long, places:array<long>>>",
-    )
+    blocks = {s: -(-n // block_bytes) for s, n in sizes.items()}
+    table = slots(spark, phases(weights, blocks))
+    if sum(blocks.values()) <= FEW_BLOCKS:
+        table = F.broadcast(table)
     placed = total_before(rows, ["stream"], "_slice", ["_order", "_mark", "doc_id", "_size"], F.col("_size"), "start")
     placed = placed.withColumn("block", F.floor(F.col("start") / block_bytes))
-    phase = F.element_at(F.filter("phases", lambda p: p["first"] <= F.col("block")), -1)
-    # The patterns are bounded by a phase of CYCLE slots for each large source and pool.
-    placed = placed.join(F.broadcast(table), "stream").withColumn("_phase", phase)
-    turn, per_cycle = F.col("block") - F.col("_phase.first"), F.size("_phase.places")
-    slot = F.col("_phase.slot") + F.floor(turn / per_cycle) * F.col("_phase.length") + F.get("_phase.places", (turn % per_cycle).cast("int"))
-    return placed.select(*docs.columns, "stream", "block", slot.alias("slot"), "start")
+    return placed.join(table, ["stream", "block"]).select(*docs.columns, "stream", "block", "slot", "start")
 
 
 def mixed(docs: DataFrame, weights: dict[str, float] | DataFrame | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 import zlib
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -37,17 +38,44 @@ def test_shards_are_even_gapless_and_narrow(spark):
     assert sharding.shards(df.limit(0), axes, ["doc_id", "size"], 7).collect() == []
 
 
-@pytest.mark.parametrize("weights", [{"a": 1}, {"a": 5, "b": 3, "c": 1.5, "d": 0.5}, {"a": 1, "b": 1, "c": 1}, {str(i): i + 1 for i in range(40)}])
-def test_a_cycle_stays_within_a_block_of_the_weights(weights):
-    order = mixing.cycle(weights)
-    count, seen = Counter(order), Counter()
-    assert all(abs(count[s] - w * len(order) / sum(weights.values())) <= max(1, len(weights) / 20) for s, w in weights.items())
-    for slot, s in enumerate(order, 1):
-        seen[s] += 1
-        assert all(abs(seen[x] - slot * count[x] / len(order)) < 1 for x in count)
-
-
-def test_every_document_is_placed_once_and_sources_follow_their_weights(spark):
+WEIGHTS = [
+    {"a": 1},
+    {"a": 1, "b": 1, "c": 1},
+    {"a": 0.7, "b": 0.2999, "c": 0.0001},
+    {str(i): random.Random(i).paretovariate(0.7) for i in range(64)},
+]
+
+
+@pytest.mark.parametrize("weights", WEIGHTS)
+def test_no_source_is_ever_a_block_off_its_weight(weights):
+    slots, total = 50_000, sum(map(Fraction, weights.values()))
+    run = mixing.Run(list(weights.values()), [slots] * len(weights))
+    due = [float(Fraction(w) / total) for w in weights.values()]
+    count = np.zeros((slots + 1, len(weights)))
+    whole = list(run.order(0, slots))
+    for slot, (s, k) in enumerate(whole):
+        count[slot + 1] = count[slot]
+        assert count[slot, s] == k
+        count[slot + 1, s] += 1
+    assert np.abs(count - np.arange(slots + 1)[:, None] * due).max() < 1
+    # Stretches that are computed on their own fit together.
+    assert all(list(run.order(i, i + 50)) == whole[i : i + 50] for i in (1, 63, 64, 777, 30_000, 49_950))
+
+
+def test_slots_go_on_when_sources_run_out(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "STRETCH", 100)
+    rng = random.Random(4)
+    for n in (1, 2, 3, 12):
+        blocks = {str(i): rng.choice([0, 1, 7, 90, 300]) for i in range(n)} | {"last": 500}
+        weights = {s: rng.choice([1, 1, 0.3, 9]) for s in blocks}
+        rows = mixing.slots(spark, mixing.phases(weights, blocks)).orderBy("slot").collect()
+        assert [r.slot for r in rows] == list(range(sum(blocks.values())))
+        assert all([r.block for r in rows if r.stream == s] == list(range(k)) for s, k in blocks.items())
+
+
+@pytest.mark.parametrize("few_blocks", [0, mixing.FEW_BLOCKS])
+def test_every_document_is_placed_once_and_sources_follow_their_weights(spark, monkeypatch, few_blocks):
+    monkeypatch.setattr(mixing, "FEW_BLOCKS", few_blocks)
     rng = random.Random(2)
     rows = [(i, "x" * 99, "big" if i % 3 else rng.choice(["u", "v", None])) for i in range(6000)]
     rows += [(6000, None, "u"), (6001, "", None), (6002, "y" * 5000, "v"), (5, rows[5][1], rows[5][2])]
@@ -74,8 +102,7 @@ def test_each_of_many_small_sources_keeps_its_share(spark):
     for n, r in enumerate(placed, 1):
         seen[r.source] += 100
         if n % 50 == 0:
-            # A block, and a thousandth of the text because a cycle has as many slots.
-            assert all(abs(seen[s] - 100 * n * w / total) < 1000 + n / 10 for s, w in weights.items())
+            assert all(abs(seen[s] - 100 * n * w / total) < 1000 for s, w in weights.items())
     tempered = mixing.schedule(docs, mixing.tempered_weights(docs), block_bytes=1000)
     assert tempered.count() == len(names)
 
