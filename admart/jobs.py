@@ -259,6 +259,12 @@ def source_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.source_audience_overlap(sessions(spark, data_dir))
 
 
+def reach_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which order to book sources and channels so that each adds the most devices not yet reached."""
+    shared_dir(spark)
+    return audience.reach_plan(sessions(spark, data_dir))
+
+
 def retargeting_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices that clicked in the last seven days and never registered, with their last click."""
     return audience.retargeting_audience(sessions(spark, data_dir))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from admart.operators import filter_stage
 from admart.operators.running import last_before, total_before
 
 HOUR_MS = 3600 * 1000
+#: Different sets of placements that the driver may hold to finish a reach plan.
+FEW_SETS = 100_000
 
 
 def click_rate_by_frequency(sessions: DataFrame) -> DataFrame:
@@ -67,6 +71,52 @@ def source_audience_overlap(sessions: DataFrame) -> DataFrame:
     )
 
 
+def reach_plan(sessions: DataFrame, few_sets: int = FEW_SETS) -> DataFrame:
+    """The order in which to book placements so that each adds the most devices not yet reached.
+
+    A placement is a source and channel; null is a value of its own. Devices
+    are reduced to the set of placements that reached them, and equal sets are
+    counted. Each step takes the placement with the most devices left, ties
+    by source and channel, and drops the sets that hold it. Spark takes the
+    steps until at most ``few_sets`` different sets are left. The result has
+    one row per chosen placement, and there are only as many placements as
+    sources and channels make.
+    """
+    placement = F.struct("sources", "channels")
+    exposed = filter_stage(sessions, STAGE_EXPOSURE).where("device_num is not null")
+    sets = exposed.groupBy("device_num").agg(F.array_sort(F.collect_set(placement)).alias("places"))
+    sets = sets.groupBy("places").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+
+    def devices(left: DataFrame) -> Counter:
+        return Counter({tuple(r.place): r.n for r in left.select(F.explode("places").alias("place"), "n").groupBy("place").agg(F.sum("n").alias("n")).collect()})
+
+    def best(gains: Counter) -> tuple[str | None, str | None]:
+        return min(gains, key=lambda p: (-gains[p], [(x is not None, x or "") for x in p]))
+
+    reach = gains = devices(sets)
+    chosen = []
+    while sets.count() > few_sets:
+        place = best(gains)
+        chosen.append((place, gains[place]))
+        reached = F.filter("places", lambda p: p["sources"].eqNullSafe(place[0]) & p["channels"].eqNullSafe(place[1]))
+        sets = sets.where(F.size(reached) == 0).checkpoint()
+        gains = devices(sets)
+    gains, left = Counter(gains), [({tuple(p) for p in r.places}, r.n) for r in sets.collect()]
+    while left:
+        place = best(gains)
+        chosen.append((place, gains[place]))
+        for places, n in left:
+            if place in places:
+                gains.subtract(dict.fromkeys(places, n))
+        left = [x for x in left if place not in x[0]]
+    total, rows, everyone = 0, [], sum(n for _, n in chosen)
+    for step, (place, new) in enumerate(chosen, 1):
+        total += new
+        rows.append((step, *place, reach[place], new, total, total / everyone))
+    schema = "step int, sources string, channels string, reach long, new_devices long, total_reach long, total_share double"
+    return sessions.sparkSession.createDataFrame(rows, schema)
+
+
 def retargeting_audience(sessions: DataFrame, days: int = 7) -> DataFrame:
     """Devices with a click in the log's last ``days`` days and no registration on any day, with their last click.
 

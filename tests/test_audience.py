@@ -52,6 +52,24 @@ def test_overlap_equals_a_count_of_devices_in_both(spark):
     assert all((r.reach_a, r.share_b) == (len(reached[r.source_a]), r.shared_devices / len(reached[r.source_b])) for r in got)
 
 
+def test_reach_plan_takes_the_placement_with_most_new_devices(spark):
+    rng = random.Random(7)
+    seen = [(f"d{int(rng.paretovariate(0.5)) % 80}", rng.choice(["A", "a", "é", "", None]), rng.choice(["1", "2", None])) for _ in range(260)]
+    reached = {p: {d for d, *x in seen if tuple(x) == p} for p in {(s, c) for _, s, c in seen}}
+    wanted, have = [], set()
+    while True:
+        place = min(reached, key=lambda p: (-len(reached[p] - have), [(x is not None, x or "") for x in p]))
+        new = reached[place] - have
+        if not new:
+            break
+        have |= new
+        wanted.append((len(wanted) + 1, *place, len(reached[place]), len(new), len(have), len(have) / len({d for d, *_ in seen})))
+    sessions = log(spark, [row(device=d, source=s, channel=c) for d, s, c in seen + seen[:9]] + [row(device=None), row(status="3", device="z")])
+    for few_sets in (0, 20, audience.FEW_SETS):
+        assert [tuple(r) for r in audience.reach_plan(sessions, few_sets).orderBy("step").collect()] == wanted
+    assert audience.reach_plan(log(spark, [])).collect() == []
+
+
 def test_running_values_over_sliced_groups(spark):
     rng = random.Random(6)
     rows = [(rng.choice(["hot", "hot", "hot", None]), i, i // 7, rng.choice([None, None, i])) for i in range(500)]
