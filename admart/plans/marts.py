@@ -49,11 +49,11 @@ def customer_cube(customer_detail: DataFrame) -> DataFrame:
 
     Rows are first reduced to one per day, segment and device with the row
     count ``n`` (null-device rows kept with n = 0 so that all-null cells still
-    appear). Devices seen in a single segment that day are then counted per
-    segment and summed up the cube; only devices seen in several segments
-    that day are expanded into the cube and counted distinctly (see
-    ``exact_distinct_cube``), which keeps the 64-way expansion bounded by the
-    segment dimensions instead of by the number of devices.
+    appear). Devices are then counted per segment, each at its first row in a
+    cell, and these counts are summed up the cube; only devices seen in very
+    many segments that day are expanded into the cube and counted distinctly
+    (see ``exact_distinct_cube``), which keeps the 64-way expansion bounded by
+    the segment dimensions instead of by the number of devices.
     """
     seg = segment_rows(customer_detail)
     per_device = seg.groupBy(DAY, *SEGMENT_KEY, "device_num").agg(F.count("device_num").alias("n"))
@@ -202,8 +202,7 @@ def customer_cube_by_week(customer_detail: DataFrame) -> DataFrame:
 
     A device is counted once per week and cell, however many days it shows
     up; segments come from each row as in the daily cube. Rows are reduced to
-    one per week, segment and device first, and the cube splits single- and
-    multi-segment devices as the daily cube does.
+    one per week, segment and device first, and counted as in the daily cube.
     """
     week = F.date_format(F.date_trunc("week", F.try_to_date(F.col(DAY), "yyyy-MM-dd")), "yyyy-MM-dd")
     seg = segment_rows(customer_detail).withColumn("week_start", week)

@@ -8,6 +8,7 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from admart.operators import exact_distinct_cube
+from admart.operators.cube import cell_counts
 
 
 def brute_force(rows, columns):
@@ -51,3 +52,25 @@ def test_cube_matches_brute_force(spark):
         for r in cube.select("bdp_day", F.col("grouping_id").cast("int").alias("grouping_id"), "a", "b", "c", "n", "w").collect()
     }
     assert got == brute_force(grouped, ["a", "b", "c"])
+
+
+def test_items_in_many_cells_are_counted_once_per_cell(spark):
+    columns = ["a", "b", "c", "d", "e", "f"]
+    rng = random.Random(8)
+    rows = {("2026-03-01", *[rng.choice(["x", "y", None]) for _ in columns], rng.choice(["wide", "i1", "i2", "i3", None]), 1) for _ in range(300)}
+    rows |= {("2026-03-01", "x", "x", "x", "x", "x", v, f"j{i}", 1) for i in range(20) for v in "xyz"}
+    df = spark.createDataFrame(list(rows), "bdp_day string, " + ", ".join(f"{c} string" for c in columns) + ", item string, w long")
+    cube = exact_distinct_cube(df, columns, "item", weight="w", distinct_name="n", weight_name="w")
+    got = {(r["bdp_day"], r["grouping_id"], *[r[c] for c in columns]): (r["n"], r["w"]) for r in cube.collect()}
+    assert cube.count() == len(got)
+    assert got == brute_force(rows, columns)
+
+
+def test_what_is_summed_up_the_cube_does_not_grow_with_the_items(spark):
+    def counted(n_items):
+        rows = [("2026-03-01", a, "1", f"i{i}", 1) for i in range(n_items) for a in ("x", "y")]
+        counts, many = cell_counts(spark.createDataFrame(rows, "bdp_day string, a string, b string, item string, _w long"), ["a", "b"], "item", 32)
+        assert many.count() == 0
+        return counts.count()
+
+    assert counted(200) == counted(5) == 2
