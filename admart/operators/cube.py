@@ -81,10 +81,10 @@ def cell_counts(rows: DataFrame, columns: list[str], item: str, few: int, day: s
     # Rows of a null item are spread by their cell, so they never gather in one task.
     spread = F.when(F.col(item).isNull(), F.xxhash64(*columns))
     of_item = Window.partitionBy(day, item, "_spread").orderBy(*columns)
-    cells = F.count(F.lit(1)).over(of_item.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    # Both parts read the same rows with the same columns, so the shuffle under the window runs once.
+    cells = F.count(item).over(of_item.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    # Null items have 0 cells. Only the count tells the parts, so they share the shuffle under the window.
     marked = rows.withColumn("_spread", spread).withColumn("_cells", cells)
-    in_few = F.col(item).isNull() | (F.col("_cells") <= few)
+    in_few = F.col("_cells") <= few
     many = marked.where(~in_few).select(day, *columns, item, "_w")
     seen = F.lit(0).cast("long")
     if few > 1:

@@ -73,3 +73,11 @@ def test_day_range_prunes_partitions(spark, sessions):
     text = plan_text(stored)
     assert "PartitionFilters: [isnotnull(bdp_day" in text
     assert "2026-03-03" in text.split("PartitionFilters:")[1].splitlines()[0]
+
+
+def test_payload_fields_are_read_together_and_repeated_keys_give_the_first_value(spark):
+    # Payloads made up for the test.
+    texts = ['{"idcard":"a","aid":1.50}', '{"idcard":"a","idcard":"b"}', '{"idcard":null,"idcard":"b"}', '{"\\u0069dcard":"a","idcard":"b"}', "{}", '{"idcard":', None]
+    read = detail.with_payload(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "n int, exts string"), ["idcard", "aid"])
+    assert [(r.idcard, r.aid) for r in read.orderBy("n").collect()] == [("a", "1.5"), ("a", None), ("b", None), ("a", None), (None, None), (None, None), (None, None)]
+    assert "json_tuple" in read._jdf.queryExecution().executedPlan().toString()
