@@ -13,7 +13,7 @@ from admart.functions.identity import (
     idcard_class,
     register_age_band,
 )
-from admart.functions.rows import row_digest
+from admart.functions.rows import row_digest, text_row_digest
 from admart.functions.payload import is_json_object, payload_field, payload_fields, payload_state
 from admart.functions.scoring import action_weight, rounded_rate, tier_of
 
@@ -32,5 +32,6 @@ __all__ = [
     "register_age_band",
     "rounded_rate",
     "row_digest",
+    "text_row_digest",
     "tier_of",
 ]

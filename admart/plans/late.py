@@ -4,7 +4,9 @@ Rows compare on all nine log columns with null equal to null, through a
 SHA-256 digest of the row, so the comparison shuffles 32-byte digests of
 the log rather than whole rows with their payloads. The log is restricted
 to the batch's days before comparing, so the work is bounded by the days a
-batch touches rather than by the whole log.
+batch touches rather than by the whole log. Of its digests only those that
+the batch holds too are kept, so a small batch is sent to the log and the
+log is not shuffled at all.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from admart.functions import rounded_rate, row_digest
+from admart.functions import rounded_rate, text_row_digest
 from admart.model import CHANNEL_KEY, DAY, SESSION_COLUMNS, STAGE_EXPOSURE, STAGE_TARGET
 from admart.operators import filter_stage
 
@@ -22,20 +24,20 @@ DIGEST = "_row_digest"
 
 
 def log_digests_on_batch_days(log: DataFrame, batch: DataFrame) -> DataFrame:
-    """Distinct row digests of the log rows on the days present in the batch.
+    """Row digests of the log rows on the days present in the batch.
 
     The batch's day list is small, so adaptive execution turns the semi-join
     into a broadcast after measuring it; a Parquet log partitioned by day is
     also pruned to those days by dynamic partition pruning.
     """
     days = batch.select(DAY).distinct()
-    return log.join(days, DAY, "left_semi").select(row_digest(SESSION_COLUMNS).alias(DIGEST)).distinct()
+    return log.join(days, DAY, "left_semi").select(text_row_digest(SESSION_COLUMNS).alias(DIGEST))
 
 
 def mark_present(log: DataFrame, batch: DataFrame) -> DataFrame:
     """Batch rows with their digest and ``present``: true when some log row equals the row in all nine columns."""
-    known = log_digests_on_batch_days(log, batch).withColumn("_present", F.lit(True))
-    rows = batch.withColumn(DIGEST, row_digest(SESSION_COLUMNS))
+    rows = batch.withColumn(DIGEST, text_row_digest(SESSION_COLUMNS))
+    known = log_digests_on_batch_days(log, batch).join(rows.select(DIGEST), DIGEST, "left_semi").distinct().withColumn("_present", F.lit(True))
     joined = rows.join(known, DIGEST, "left")
     return joined.select(*batch.columns, DIGEST, F.coalesce(F.col("_present"), F.lit(False)).alias("present"))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from admart.functions import text_row_digest
 from admart.model import SESSION_COLUMNS
 from admart.plans import late
 from admart.sources import read_table
@@ -39,3 +40,17 @@ def test_made_up_batch(spark):
     added = sorted(map(tuple, late.new_late_rows(log, batch).collect()), key=repr)
     assert added == sorted([("s1", "04", "d1", "1", "a", "101", "{}", 3, "2026-03-01"),
                             ("s2", "05", None, None, None, None, None, None, "2026-03-02")], key=repr)
+
+
+def test_only_digests_of_the_batch_are_kept_from_the_log(spark, sf_small):
+    log = read_table(spark, sf_small, "release_session_log")
+    batch = read_table(spark, sf_small, "release_session_late")
+    plan = late.new_late_rows(log, batch)._jdf.queryExecution().optimizedPlan().toString()
+    assert any("Join LeftSemi" in line and late.DIGEST in line for line in plan.splitlines())
+
+
+def test_digests_tell_nulls_and_shifted_texts_apart(spark):
+    # Texts made up for the test; no two rows are equal.
+    rows = [("ab", "c", 1), ("a", "bc", 1), ("", "abc", 1), (None, "abc", 1), ("-", "abc", 1), ("abc", None, 1), ("1:a", "b", 1), ("a", "1:b", 1), ("a", "bc", None), (None, None, None)]
+    digests = spark.createDataFrame(rows, "x string, y string, n bigint").select(text_row_digest(["x", "y", "n"]).alias("d")).collect()
+    assert len({bytes(r.d) for r in digests}) == len(rows) and {len(r.d) for r in digests} == {32}
