@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from admart.functions import age_band, rounded_rate
+from admart.functions import age_band, age_by_year, gender_code, rounded_rate
 from admart.model import CHANNEL_KEY, DAY, SEGMENT_KEY, STAGE_EXPOSURE, STAGE_TARGET
 from admart.operators import exact_distinct_cube, filter_stage
 
@@ -160,7 +160,23 @@ def exposure_rate_by_segment(
     full-detail rows (grouping_id 0) matched by plain equality, so a segment
     with any null key gets a null rate.
     """
-    pairs = exposure_segment_pairs(sessions, customer_detail)
+    return _segment_rates(exposure_segment_pairs(sessions, customer_detail), cube)
+
+
+def exposure_rate_by_segment_from_enriched(enriched: DataFrame, cube: DataFrame) -> DataFrame:
+    """``exposure_rate_by_segment`` from the stored enriched exposures, which already are the joined pairs.
+
+    Their age and gender follow other rules than the segments, so both are
+    derived from the id card as in the customer detail.
+    """
+    pairs = enriched.select(
+        DAY, *CHANNEL_KEY, age_band(age_by_year("idcard")).alias("age_range"), gender_code("idcard").alias("gender"), "area_code", "device_num"
+    )
+    return _segment_rates(pairs, cube)
+
+
+def _segment_rates(pairs: DataFrame, cube: DataFrame) -> DataFrame:
+    """Distinct devices of ``pairs`` per day and full segment, over the segment's devices in the cube."""
     reach = pairs.groupBy(DAY, *SEGMENT_KEY).agg(F.count_distinct("device_num").alias("exposure_count"))
     leaf = cube.where(F.col("grouping_id") == 0).select(DAY, *SEGMENT_KEY, "user_count")
     joined = reach.join(leaf, [DAY, *SEGMENT_KEY], "left")

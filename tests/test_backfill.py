@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
@@ -159,3 +160,12 @@ def test_by_default_days_that_left_the_log_are_emptied(spark, sf_small, tmp_path
     assert report[("user_tiers", last)] == 0
     stored = spark.read.parquet(table_path(spark, str(tmp_path), "user_tiers"))
     assert stored.where(F.col(DAY) == last).count() == 0 and stored.count() > 0
+
+
+def test_files_of_a_day_do_not_grow_with_the_tasks_that_read_the_log(spark, sf_small):
+    sessions = read_table(spark, sf_small, "release_session_log").repartition(8)
+    paths = table_paths()
+    backfill.backfill_release_marts(spark, sessions, "2026-03-03", "2026-03-05", paths)
+    for name in backfill.RELEASE_TABLES:
+        for day in ("2026-03-03", "2026-03-04"):
+            assert len(glob.glob(f"{paths(name)}/{DAY}={day}/*.parquet")) == 1, (name, day)
