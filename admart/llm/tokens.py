@@ -12,6 +12,8 @@ makes a failed or repeated task harmless and works in any store.
 
 from __future__ import annotations
 
+import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -33,6 +35,11 @@ PLANES = 4
 #: They take about 200 bytes each.
 KNOWN_WORDS = 800_000
 
+#: Small letters that never combine with each other, and marks that may follow a word.
+LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^`{|}~"
+PLAIN_WORD = re.compile(f"([{LETTERS}]*)([{re.escape(MARKS)}]*)")
+
 CHUNK_SCHEMA = "part int, start_in_part long, n_ids long, doc_ids array<long>, lengths array<long>, planes array<binary>"
 
 
@@ -41,14 +48,47 @@ class WordEncoder:
 
     For tokenizers that lower-case texts, drop white space and never join
     words across it, so that a text's ids are those of its words in a row.
+    If the tokenizer also keeps letters in a row together and apart from marks
+    after them, words of letters go straight to its model, which takes less
+    than half the time.
     """
 
     def __init__(self, tokenizer_json: str, most_known: int = KNOWN_WORDS):
         self.tokenizer, self.most_known = Tokenizer.from_str(tokenizer_json), most_known
+        self.model = self.tokenizer.model
         self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
+        self.letters = {ord(c): "".join(self.model_input(c)) for c in LETTERS}
+        self.direct = (
+            self.model_input(LETTERS) == [LETTERS.translate(self.letters)]
+            and all(self.model_input(f"a{m}") == self.model_input("a") + self.model_input(m) for m in MARKS)
+            and not any(PLAIN_WORD.fullmatch(s.decode()) for s in self.special)
+        )
+
+    def model_input(self, text: str) -> list[str]:
+        """The strings that the tokenizer makes of a text for its model."""
+        normalizer, parts = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [p for p, _ in parts.pre_tokenize_str(text)] if parts else [text]
 
     def ids(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Ids of distinct words."""
+        if not self.direct:
+            return self.line_ids(words)
+        parts = {w: PLAIN_WORD.fullmatch(w.decode()) for w in words}
+        found = self.line_ids(list({m[2].encode() if m else w for w, m in parts.items()} - {b""}))
+        for word, match in parts.items():
+            if match:
+                stem = match[1].encode()
+                ids = self.known.get(stem) or found.get(stem)
+                if ids is None:
+                    coded = [t.id for t in self.model.tokenize(match[1].translate(self.letters))]
+                    ids = found[stem] = struct.pack(f"<{len(coded)}I", *coded)
+                if match[2]:
+                    found[word] = ids + found[match[2].encode()]
+        return found
+
+    def line_ids(self, words: list[bytes]) -> dict[bytes, bytes]:
         """Ids of distinct words, encoded as lines of many words and parted where the words start."""
         found = {}
         lines = [words[at : at + 500] for at in range(0, len(words), 500)]

@@ -141,3 +141,27 @@ def test_special_tokens_are_told_by_their_case(tmp_path):
     texts = ["The end<|end|> of THE <|END|> text", "<|End|>", "the <|end|>", "The"]
     want = [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
     assert encoder.encode([t.encode() for t in texts]) == want and want[1] != want[2][-4:]
+
+
+class Recorder:
+    """A tokenizer that notes the words of the lines it encodes."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.words = tokenizer, set()
+
+    def encode_batch(self, lines, **options):
+        self.words.update(" ".join(lines).split())
+        return self.tokenizer.encode_batch(lines, **options)
+
+
+@pytest.mark.parametrize("together", [True, False])
+def test_words_of_letters_go_straight_to_the_model(tmp_path, together):
+    tokenizer = small_tokenizer(tmp_path / "t.json")
+    if not together:
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.Whitespace(), pre_tokenizers.Split("h", "isolated")])
+    encoder = tokens.WordEncoder(tokenizer.to_str())
+    encoder.tokenizer = lines = Recorder(encoder.tokenizer)
+    texts = ["The theme, th! the...", "th3 é thé, it's the'", "É e\u0301 the.the ?! theme", ""]
+    want = [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert encoder.encode([t.encode() for t in texts]) == want
+    assert lines.words.isdisjoint({"the", "theme", "theme,", "th!", "thé,"}) == together and "th3" in lines.words
