@@ -26,11 +26,12 @@ DIGEST = "_row_digest"
 def log_digests_on_batch_days(log: DataFrame, batch: DataFrame) -> DataFrame:
     """Row digests of the log rows on the days present in the batch.
 
-    The batch's day list is small, so adaptive execution turns the semi-join
-    into a broadcast after measuring it; a Parquet log partitioned by day is
-    also pruned to those days by dynamic partition pruning.
+    The day list is bounded by the calendar however large the batch is, so it
+    is always sent to the log; otherwise the log would be shuffled by day. A
+    Parquet log partitioned by day is also pruned to those days by dynamic
+    partition pruning.
     """
-    days = batch.select(DAY).distinct()
+    days = F.broadcast(batch.select(DAY).distinct())
     return log.join(days, DAY, "left_semi").select(text_row_digest(SESSION_COLUMNS).alias(DIGEST))
 
 

@@ -134,6 +134,18 @@ def test_late_merge_leaves_base_tables_alone(spark, sf_small):
     assert merged.count() > sum(before[d] for d in counts_by_day(merged) if d in before)
 
 
+def test_refreshed_days_are_counted_only_on_request(spark, sf_small, caplog):
+    sessions = read_table(spark, sf_small, "release_session_log")
+    full, gone = "2026-03-03", "2026-03-04"
+    report = backfill.refresh_release_days(spark, sessions.where(F.col(DAY) == full), [full, gone], table_paths())
+    for name in backfill.RELEASE_TABLES:
+        assert f"no rows for {name} on {gone}" in caplog.text and f"no rows for {name} on {full}" not in caplog.text
+    # The counts still depend on the stored tables, so nothing has read them yet.
+    assert report.inputFiles()
+    counts = {(r["table_name"], r[DAY]): r["row_count"] for r in report.collect()}
+    assert {n for (_, d), n in counts.items() if d == gone} == {0} and all(counts[name, full] > 0 for name in backfill.RELEASE_TABLES)
+
+
 def test_a_rerun_leaves_no_row_of_a_day_that_left_the_log(spark, sf_small):
     sessions = read_table(spark, sf_small, "release_session_log")
     paths = table_paths()

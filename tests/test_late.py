@@ -49,6 +49,18 @@ def test_only_digests_of_the_batch_are_kept_from_the_log(spark, sf_small):
     assert any("Join LeftSemi" in line and late.DIGEST in line for line in plan.splitlines())
 
 
+def test_the_log_is_not_shuffled_to_find_the_days_of_a_batch(spark, sf_small):
+    log = read_table(spark, sf_small, "release_session_log")
+    batch = read_table(spark, sf_small, "release_session_late")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # As for a batch too large to be sent whole.
+    try:
+        plan = late.log_digests_on_batch_days(log, batch)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_digests_tell_nulls_and_shifted_texts_apart(spark):
     # Texts made up for the test; no two rows are equal.
     rows = [("ab", "c", 1), ("a", "bc", 1), ("", "abc", 1), (None, "abc", 1), ("-", "abc", 1), ("abc", None, 1), ("1:a", "b", 1), ("a", "1:b", 1), ("a", "bc", None), (None, None, None)]
