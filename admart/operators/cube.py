@@ -133,7 +133,8 @@ def exact_distinct_cube(
     to_come = F.call_function("shiftrightunsigned", F.col("_seen"), F.col("_out")).bitwiseAND((1 << n_second) - 1)
     halved = _leave_out(counts, first, len(second)).withColumn("_seen", to_come if few > 1 else F.col("_seen"))
     # Each row becomes many in the second step, so partitions are not merged by their size before it.
-    partitions = int(per_item.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # They are summed up to the end where they lie, so there are twice as many as usual to keep tasks small.
+    partitions = 2 * int(per_item.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     halved = (
         halved.withColumnRenamed("_out", "_first")
         .repartition(partitions, day, *first, "_first")
@@ -141,8 +142,9 @@ def exact_distinct_cube(
         .agg(F.sum("_n").alias("_n"), F.sum("_w").alias("_w"))
     )
     is_new = F.getbit("_seen", F.col("_out")) == 0 if few > 1 else F.lit(True)
+    # A union keeps the columns of its first part. With a day of its own, the parts' common steps stay alike and run once.
     summed = _leave_out(halved, second).select(
-        day, *columns, "_first", "_out", F.when(is_new, F.col("_n")).otherwise(0).alias("_n"), "_w"
+        F.col(day).alias(day), *columns, "_first", "_out", F.when(is_new, F.col("_n")).otherwise(0).alias("_n"), "_w"
     )
 
     for part, place, out in [(first, len(second), "_first"), (second, 0, "_out")]:
@@ -150,6 +152,8 @@ def exact_distinct_cube(
         keys = [c for c in many.columns if c != "_w"]
         many = many.groupBy(*keys).agg(F.sum("_w").alias("_w"))
     many = many.groupBy(day, *columns, "_first", "_out").agg(F.count(item).alias("_n"), F.sum("_w").alias("_w"))
+    # Laid out as the summed counts, so the last sum needs no shuffle of all cells.
+    many = many.repartition(partitions, day, *first, "_first")
 
     aggs = [F.sum("_n").cast("long").alias(distinct_name)]
     if weight:

@@ -7,8 +7,10 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
+from admart.model import CHANNEL_KEY, DAY
 from admart.operators import exact_distinct_cube
 from admart.operators.cube import cell_counts
+from admart.sources import read_table
 
 
 def brute_force(rows, columns):
@@ -74,3 +76,15 @@ def test_what_is_summed_up_the_cube_does_not_grow_with_the_items(spark):
         return counts.count()
 
     assert counted(200) == counted(5) == 2
+
+
+def test_rows_are_read_once_and_all_cells_are_summed_where_they_lie(spark, sf_small):
+    per_item = read_table(spark, sf_small, "release_session_log").select(DAY, *CHANNEL_KEY, "device_num").distinct()
+    # Without adaptive execution the plan shows which shuffles are used twice before it runs.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = exact_distinct_cube(per_item, CHANNEL_KEY, "device_num")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("FileScan") == 1
+    assert "Exchange" not in plan.split("Union")[0]
