exposures_by_user_tier: find the account behind each exposure once

Symptom: The job shuffled 348 MB for 0.10 GB of input and read the session log three times.
Evidence: The accounts found were used twice, once to look up tiers and once to count, each time with other columns. The plan therefore repeated the whole search for accounts, its largest part.
Fix: The accounts are stored in the shared checkpoint folder after the search, one row per day, source, device and user, and both uses read them from there (18 MB here).
Effect: at 1 GB of input CPU 801 -> 684 s, shuffle 3.73 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.65 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3178 -> 2238 s, shuffle 22.58 -> 15.10 GB, spill 0.00 -> 0.00 GB, read 5.57 -> 3.87 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 621 -> 621 MB; with hot keys, at 1 GB of input CPU 807 -> 674 s, shuffle 3.42 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.61 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -427,6 +427,7 @@ def tier_upgrade_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exposures_by_user_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's exposures by the loyalty tier that the device's user held at that moment."""
+    shared_dir(spark)
     return accounts.exposures_by_user_tier(sessions(spark, data_dir), read_table(spark, data_dir, "user_devices"), _scores(spark, data_dir))
 
 

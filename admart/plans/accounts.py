@@ -54,6 +54,8 @@ def exposures_by_user_tier(sessions: DataFrame, sign_ins: DataFrame, scores: Dat
     shown = filter_stage(sessions, STAGE_EXPOSURE).where("device_num is not null and ct is not null")
     shown = shown.groupBy(DAY, "sources", "device_num", "ct").agg(F.count(F.lit(1)).alias("n"))
     people = with_account(shown, sign_ins).groupBy(DAY, "sources", "device_num", "users").agg(F.sum("n").alias("n"))
+    # Used twice below, each time with other columns, so Spark would find every exposure's account twice.
+    people = people.checkpoint()
     tiers = _score_beside(people.where("users is not null").select("users", DAY), scores, later=False)
     level = F.when(F.col("users").isNull(), NO_USER).when(F.col("score").isNull(), INACTIVE).otherwise(tier_of("score"))
     return (

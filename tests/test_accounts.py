@@ -36,6 +36,19 @@ def test_only_earlier_days_decide_the_tier_of_an_exposure(spark):
     assert {(r[DAY], r.ulevel) for r in got.collect()} == {("2026-03-01", "no user"), ("2026-03-02", "inactive"), ("2026-03-03", level)}
 
 
+def test_accounts_of_exposures_are_found_once(spark):
+    # Made-up rows: one exposure without a source and one of a device that nobody signed in on, each there twice.
+    shown = [("s", "03", "d", "1", None, "1", None, START + DAY_MS, "2026-03-02"), ("s", "03", "e", "1", "a", "1", None, START, "2026-03-02")] * 2
+    scores = spark.createDataFrame([("u", 0, "2026-03-01"), (None, 5, "2026-03-01")], f"user string, score long, {DAY} string")
+    sign_ins = spark.createDataFrame([("d", "u", START)] * 2, "device_num string, users string, bound_ct long")
+    got = accounts.exposures_by_user_tier(spark.createDataFrame(shown, SESSION_LOG_SCHEMA), sign_ins, scores)
+    level = spark.range(1).select(loyalty.tier_of(accounts.F.lit(0))).first()[0]
+    assert {tuple(r) for r in got.collect()} == {("2026-03-02", None, level, 2, 1), ("2026-03-02", "a", "no user", 2, 1)}
+    # What is left to do starts from the accounts found, not from the session log or the sign-ins.
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "release_status" not in plan and "bound_ct" not in plan
+
+
 def test_profiles_are_the_same_for_any_order_of_days(spark, odd_dir):
     customers = detail.customer_detail(read_table(spark, odd_dir, "release_session_log"))
     half = devices.profile_state(customers.where(f"{DAY} < '2026-03-12'")), devices.profile_state(customers.where(f"{DAY} >= '2026-03-12'"))
